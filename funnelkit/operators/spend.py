@@ -98,3 +98,40 @@ def spend_overlap_profile(rows: DataFrame) -> DataFrame:
         F.countDistinct("source_file").alias("files"),
         F.countDistinct("spend").alias("amounts"),
     )
+
+
+def listed_file_names(index_snapshots: DataFrame) -> DataFrame:
+    """(file_name): names listed by the newest index snapshot.
+
+    A JSON array lists its string elements; an object lists the strings of its
+    ``files`` array; anything else lists nothing.
+    """
+    newest = index_snapshots.agg(F.max_by("body", "fetched_at").alias("body"))
+    v = J.parse(F.col("body"))
+    as_array = F.try_variant_get(v, "$", "array<variant>")
+    from_object = F.when(J.starts_as_object(F.col("body")), F.try_variant_get(v, "$.files", "array<variant>"))
+    elements = F.coalesce(F.when(J.starts_as_object(F.col("body")), from_object).otherwise(as_array),
+                          F.array().cast("array<variant>"))
+    names = newest.select(F.explode(elements).alias("e")).filter(F.schema_of_variant(F.col("e")) == "STRING")
+    return names.select(F.try_variant_get(F.col("e"), "$", "string").alias("file_name")).distinct()
+
+
+def spend_file_key(day) -> "F.Column":
+    """Raw key of a day's spend file."""
+    d = F.date_format(day, "yyyy-MM-dd")
+    return F.concat(F.lit("raw/ad_spend/dt="), d, F.lit("/spend_data_"), d, F.lit(".json"))
+
+
+def spend_pull_plan(days: DataFrame, landed_files: DataFrame, index_snapshots: DataFrame) -> DataFrame:
+    """(day, status, file_name): already_ingested, not_yet_available or ingested, first match wins."""
+    planned = days.select("day", F.concat(F.lit("spend_data_"), F.date_format("day", "yyyy-MM-dd"),
+                                          F.lit(".json")).alias("file_name"), spend_file_key(F.col("day")).alias("_key"))
+    landed = landed_files.select(F.col("source_file").alias("_key")).distinct().withColumn("_landed", F.lit(True))
+    listed = listed_file_names(index_snapshots).withColumn("_listed", F.lit(True))
+    joined = planned.join(landed, "_key", "left").join(listed, "file_name", "left")
+    status = (
+        F.when(F.col("_landed"), F.lit("already_ingested"))
+        .when(F.col("_listed").isNull(), F.lit("not_yet_available"))
+        .otherwise(F.lit("ingested"))
+    )
+    return joined.select("day", status.alias("status"), "file_name")

@@ -237,3 +237,65 @@ def marts_rebuild_job(spark: SparkSession, tables: str) -> DataFrame:
                                 read_table(spark, tables, "channel_map"), out)
     spend = rebuild_spend(spark, read_table(spark, tables, "spend_files"), out)
     return rebuild_marts(spark, bookings, spend, read_table(spark, tables, "stored_leads"), f"{out}/marts")
+
+
+# Diagnostics and spend pull ----------------------------------------------------------
+
+
+def channel_map_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mapped event types without bookings and unmapped ones with their meeting names."""
+    from funnelkit.plans.diagnostics import channel_map_coverage
+
+    return channel_map_coverage(_bookings(spark, tables), read_table(spark, tables, "channel_map"))
+
+
+def utm_quality_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+    """What the campaign tag on bookings holds."""
+    from funnelkit.plans.diagnostics import utm_quality_profile
+
+    return utm_quality_profile(_bookings(spark, tables))
+
+
+def mart_count_reconciliation_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Bookings per source in the marts against the base table."""
+    from funnelkit.plans.diagnostics import mart_count_reconciliation
+
+    out = new_work_dir(spark, "reconcile")
+    bookings = rebuild_bookings(spark, read_table(spark, tables, "booking_files"),
+                                read_table(spark, tables, "channel_map"), out)
+    spend = _spend(spark, tables)
+    return mart_count_reconciliation(bookings, M.daily_calls_booked_by_source(bookings),
+                                     M.channel_attribution(bookings, spend),
+                                     M.cost_per_booking_by_channel(spend, bookings))
+
+
+def spend_pull_plan_for(spark: SparkSession, landed: DataFrame, index_snapshots: DataFrame,
+                        first_day: str, last_day: str) -> DataFrame:
+    """The pull status of every day from ``first_day`` to ``last_day`` (inclusive)."""
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).alias("day"))
+    return S.spend_pull_plan(days, landed, index_snapshots)
+
+
+def run_spend_pull(spark: SparkSession, landed: DataFrame, index_snapshots: DataFrame, raw_root: str,
+                   first_day: str, last_day: str, published: DataFrame | None = None) -> DataFrame:
+    """Plan the pull and land each 'ingested' day's published file body unmodified.
+
+    ``published`` holds the provider's files as (file_name, body); without it the plan
+    is written and nothing is landed. An unreadable index counts as nothing published.
+    """
+    plan = spend_pull_plan_for(spark, landed, index_snapshots, first_day, last_day)
+    plan.write.mode("overwrite").parquet(f"{raw_root}/_pull_plan")
+    written = spark.read.parquet(f"{raw_root}/_pull_plan")
+    if published is not None:
+        fetch = written.filter(F.col("status") == "ingested").join(published, "file_name")
+        fetch.select(S.spend_file_key(F.col("day")).alias("source_file"), F.current_timestamp().alias("landed_at"),
+                     "body").write.mode("append").parquet(f"{raw_root}/spend_files")
+    return written
+
+
+def spend_pull_run_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Pull status of each day from 2025-03-02 to 2026-02-28 against the landed files and the index."""
+    root = new_work_dir(spark, "spend-pull")
+    return run_spend_pull(spark, read_table(spark, tables, "spend_files"), read_table(spark, tables, "spend_index"),
+                          root, "2025-03-02", "2026-02-28")

@@ -1,0 +1,12 @@
+SELECT d.source AS channel, d.booking_date, d.bookings, CAST(coalesce(l.n, 0) AS BIGINT) AS leads_created
+FROM (
+  SELECT CAST(booked_at AS DATE) AS booking_date, coalesce(channel, 'organic_unknown') AS source,
+         CAST(count(booking_id) AS BIGINT) AS bookings
+  FROM bookings GROUP BY 1, 2
+) d
+LEFT JOIN (
+  SELECT try_cast(substr(date_created, 1, 10) AS DATE) AS day, count(*) AS n FROM stored_leads
+  WHERE date_created IS NOT NULL AND regexp_full_match(substr(date_created, 1, 10), '\d{4}-\d{2}-\d{2}')
+    AND try_cast(substr(date_created, 1, 10) AS DATE) IS NOT NULL
+  GROUP BY 1
+) l ON l.day = d.booking_date

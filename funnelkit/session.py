@@ -19,6 +19,7 @@ def build_session(master: str = "local[*]", app: str = "funnelkit", shuffle_part
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs expect; the web UI stays off."""
     builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
