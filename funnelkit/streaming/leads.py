@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from funnelkit.functions.times import timestamp_literal
 from funnelkit.operators import deliveries as DL
 from funnelkit.operators import leads as L
-from funnelkit.streaming.common import run_until_caught_up
+from funnelkit.sources.landing import LANDING_SCHEMA
+from funnelkit.streaming.common import read_or_empty, run_until_caught_up
 
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -35,7 +36,7 @@ def release_due(spark: SparkSession, root: str, stored_leads: DataFrame, owner_r
     leads and every other part, so repeating a label rebuilds the same rows.
     """
     p = _paths(root)
-    writes = spark.read.parquet(p["landing"]).select("raw_key", "endpoint", "delivery_id", "received_at", "body")
+    writes = read_or_empty(spark, p["landing"], LANDING_SCHEMA)
     messages = spark.read.parquet(p["pending"]).drop("part")
     if seen_until is not None:
         messages = messages.filter(F.col("due_at") <= timestamp_literal(seen_until))
@@ -65,7 +66,7 @@ def enrich_stream(spark: SparkSession, deliveries_stream: DataFrame, root: str,
             DL.crm_messages(t).drop("body").write.mode("overwrite").parquet(f"{p['pending']}/part=b{batch_id:012d}")
         finally:
             t.unpersist()
-        micros = spark.read.parquet(p["landing"]).agg(F.max(F.unix_micros("received_at"))).first()[0]
+        micros = read_or_empty(spark, p["landing"], LANDING_SCHEMA).agg(F.max(F.unix_micros("received_at"))).first()[0]
         seen = None if micros is None else _EPOCH + timedelta(microseconds=micros)
         release_due(spark, root, stored_leads, owner_records, f"b{batch_id:012d}", clock(), seen_until=seen)
 
