@@ -188,13 +188,18 @@ def run_lead_enrichment(spark: SparkSession, deliveries: DataFrame, owner_record
     """
     run = "run=" + L.processed_at_text(as_of).replace(":", "").replace("+", "p")
     existing = spark.read.parquet(lead_table).filter(F.col("run") != run[4:]).select("lead_id")
-    messages = _messages(deliveries)
-    new_leads = L.enrich_new_leads(messages, _crm_writes(deliveries), existing, owner_records, as_of)
-    new_leads.write.mode("overwrite").parquet(f"{lead_table}/{run}")
+    crm = triaged(deliveries.filter(F.col("endpoint") == DL.CRM)).filter(F.col("outcome") == DL.ACCEPTED)
+    crm = crm.drop("v").persist()
+    try:
+        messages = DL.crm_messages(crm)
+        new_leads = L.enrich_new_leads(messages, DL.accepted_writes(crm, DL.CRM), existing, owner_records, as_of)
+        new_leads.write.mode("overwrite").parquet(f"{lead_table}/{run}")
+        L.delayed_lead_release(messages, as_of).filter(~F.col("released")).drop("released") \
+            .write.mode("overwrite").parquet(f"{pending}/{run}")
+    finally:
+        crm.unpersist()
     written = spark.read.parquet(f"{lead_table}/{run}")
     L.lead_alert_outbox(written, alerts_enabled).write.mode("overwrite").parquet(f"{outbox}/{run}")
-    L.delayed_lead_release(messages, as_of).filter(~F.col("released")).drop("released") \
-        .write.mode("overwrite").parquet(f"{pending}/{run}")
     return written, spark.read.parquet(f"{outbox}/{run}")
 
 

@@ -10,14 +10,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast when it provably holds at most ``max_rows`` rows.
+# Largest estimated size of a side that is broadcast explicitly.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned
-    unmarked so the planner falls back to a shuffled join.
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (an upper bound for file scans and their filters)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def small_side(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its estimated size is at most ``limit_bytes``.
+
+    The check reads plan statistics only, no data. Larger inputs are returned
+    unmarked, so the planner falls back to a shuffled join (and adaptive execution
+    may still broadcast it once the real size is known).
     """
     from pyspark.sql import functions as F
 
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= limit_bytes:
         return F.broadcast(df)
     return df
