@@ -73,3 +73,13 @@ def json_text_of(variant: Column, path: str) -> Column:
 def non_empty(col: Column) -> Column:
     """``col`` with empty text turned into null, like Python's truthiness test on strings."""
     return F.nullif(col, F.lit(""))
+
+
+def with_parsed(df, text_col: str, out_col: str = "v"):
+    """``df`` plus the Variant of ``text_col`` as ``out_col``, parsed exactly once per row.
+
+    The Variant is produced by a generator, so later filters on it (such as the object
+    check) are not inlined below the parse and the text is not parsed a second time.
+    """
+    keep = [c for c in df.columns]
+    return df.select(*keep, F.inline(F.array(F.struct(parse(F.col(text_col)).alias(out_col)))))

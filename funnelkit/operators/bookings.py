@@ -46,7 +46,7 @@ def claimed_channel(v: Column, channels: tuple[str, ...] = TRACKED_CHANNELS) ->
 
 def parse_booking_documents(docs: DataFrame) -> DataFrame:
     """Booking documents that are JSON objects, with their parsed Variant as ``v``."""
-    parsed = docs.select("source_file", "body", J.parse(F.col("body")).alias("v"))
+    parsed = J.with_parsed(docs.select("source_file", "body"), "body")
     return parsed.filter(J.is_object_text(F.col("body"), F.col("v"))).drop("body")
 
 

@@ -107,7 +107,7 @@ def invitee_id_of(v: Column) -> Column:
 
 
 def _parsed_objects(deliveries: DataFrame, endpoint: str) -> DataFrame:
-    d = _decoded(deliveries.filter(F.col("endpoint") == endpoint)).withColumn("v", J.parse(F.col("body_text")))
+    d = J.with_parsed(_decoded(deliveries.filter(F.col("endpoint") == endpoint)), "body_text")
     return d.filter(J.is_object_text(F.col("body_text"), F.col("v")))
 
 
@@ -141,7 +141,7 @@ def triage(deliveries: DataFrame, crm_key: bytes, booking_key: bytes, check_sign
     -> rejected_signature (401); not a JSON object -> invalid_payload (400); no id ->
     ignored (200); else accepted (200). Raw keys use the UTC day of receipt.
     """
-    d = _decoded(deliveries).withColumn("v", J.parse(F.col("body_text")))
+    d = J.with_parsed(_decoded(deliveries), "body_text")
     endpoint = F.col("endpoint")
     body = F.col("body_text")
     signed = (

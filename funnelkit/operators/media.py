@@ -22,7 +22,7 @@ METADATA_COLUMNS = ["media_id", "hashed_id", "name", "type", "duration", "create
 
 
 def _objects(df: DataFrame, text_col: str) -> DataFrame:
-    parsed = df.withColumn("v", J.parse(F.col(text_col)))
+    parsed = J.with_parsed(df, text_col)
     return parsed.filter(J.is_object_text(F.col(text_col), F.col("v")))
 
 

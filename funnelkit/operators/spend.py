@@ -26,7 +26,7 @@ def flatten_spend(files: DataFrame) -> DataFrame:
     A file is usable when its body is a JSON array whose elements are all objects;
     otherwise the whole file is skipped.
     """
-    parsed = files.select("source_file", J.parse(F.col("body")).alias("v"))
+    parsed = J.with_parsed(files.select("source_file", "body"), "body").drop("body")
     usable = parsed.filter(array_of_objects(F.col("v")))
     elements = usable.select(
         "source_file",
