@@ -146,12 +146,30 @@ def webhook_to_daily_bookings_job(spark: SparkSession, tables: str) -> DataFrame
 # Leads -------------------------------------------------------------------------------
 
 
+def _crm_only(deliveries: DataFrame) -> DataFrame:
+    """CRM requests only; the filter reaches the scan and booking requests are never decoded."""
+    return deliveries.filter(F.col("endpoint") == DL.CRM)
+
+
 def _messages(deliveries: DataFrame) -> DataFrame:
-    return DL.crm_messages(triaged(deliveries))
+    return DL.crm_messages(triaged(_crm_only(deliveries)))
 
 
 def _crm_writes(deliveries: DataFrame) -> DataFrame:
-    return DL.accepted_writes(triaged(deliveries), DL.CRM)
+    return DL.accepted_writes(triaged(_crm_only(deliveries)), DL.CRM)
+
+
+def land_crm(spark: SparkSession, deliveries: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Triage CRM requests once and write the accepted ones to ``{root}/crm_accepted``.
+
+    Returns the delayed messages and the raw-area writes, both projections of that
+    written table, so later steps read narrow columns from Parquet instead of
+    decoding and verifying requests again.
+    """
+    crm = triaged(_crm_only(deliveries)).filter(F.col("outcome") == DL.ACCEPTED).drop("v")
+    crm.write.mode("overwrite").parquet(f"{root}/crm_accepted")
+    accepted = spark.read.parquet(f"{root}/crm_accepted")
+    return DL.crm_messages(accepted).drop("body"), DL.accepted_writes(accepted, DL.CRM)
 
 
 def delayed_lead_release_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -161,8 +179,8 @@ def delayed_lead_release_job(spark: SparkSession, tables: str, as_of: str = DEFA
 
 def message_payload_join_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each released lead message with the raw event its key held at release time."""
-    d = _deliveries(spark, tables)
-    return L.message_payload_join(L.released(_messages(d), as_of), _crm_writes(d))
+    messages, writes = land_crm(spark, _deliveries(spark, tables), new_work_dir(spark, "payload"))
+    return L.message_payload_join(L.released(messages, as_of), writes)
 
 
 def unprocessed_leads_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -188,16 +206,11 @@ def run_lead_enrichment(spark: SparkSession, deliveries: DataFrame, owner_record
     """
     run = "run=" + L.processed_at_text(as_of).replace(":", "").replace("+", "p")
     existing = spark.read.parquet(lead_table).filter(F.col("run") != run[4:]).select("lead_id")
-    crm = triaged(deliveries.filter(F.col("endpoint") == DL.CRM)).filter(F.col("outcome") == DL.ACCEPTED)
-    crm = crm.drop("v").persist()
-    try:
-        messages = DL.crm_messages(crm)
-        new_leads = L.enrich_new_leads(messages, DL.accepted_writes(crm, DL.CRM), existing, owner_records, as_of)
-        new_leads.write.mode("overwrite").parquet(f"{lead_table}/{run}")
-        L.delayed_lead_release(messages, as_of).filter(~F.col("released")).drop("released") \
-            .write.mode("overwrite").parquet(f"{pending}/{run}")
-    finally:
-        crm.unpersist()
+    messages, writes = land_crm(spark, deliveries, f"{pending}/_landed/{run}")
+    new_leads = L.enrich_new_leads(messages, writes, existing, owner_records, as_of)
+    new_leads.write.mode("overwrite").parquet(f"{lead_table}/{run}")
+    L.delayed_lead_release(messages, as_of).filter(~F.col("released")).drop("released") \
+        .write.mode("overwrite").parquet(f"{pending}/{run}")
     written = spark.read.parquet(f"{lead_table}/{run}")
     L.lead_alert_outbox(written, alerts_enabled).write.mode("overwrite").parquet(f"{outbox}/{run}")
     return written, spark.read.parquet(f"{outbox}/{run}")

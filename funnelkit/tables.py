@@ -5,9 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Tables whose rows are whole documents that every job parses.
+DOCUMENT_TABLES = frozenset({"booking_files", "spend_files", "deliveries", "video_events", "video_snapshots"})
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The table ``name`` stored as ``{folder}/{name}.parquet``; document tables are spread."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in DOCUMENT_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan has fewer splits than the cluster has cores.
+
+    A small file with one row group is one split, so parsing its documents would run
+    in a single task. Large inputs already have more splits than cores and pass
+    through untouched, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 # Largest estimated size of a side that is broadcast explicitly.
