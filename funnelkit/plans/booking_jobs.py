@@ -70,7 +70,12 @@ def rebuild_spend(spark: SparkSession, files: DataFrame, out_root: str, keep: st
         stats = S.spend_dedup_stats(rows).first()
         log.info("spend dedup: %s -> %s rows (%s removed)", stats["rows_before"], stats["rows_after"], stats["rows_removed"])
         table = f"{out_root}/processed/spend"
-        overwrite_if_not_empty(S.dedup_spend(rows, keep=keep), table)
+        deduped = S.dedup_spend(rows, keep=keep)
+        if not overwrite_if_not_empty(deduped, table):
+            try:
+                return spark.read.parquet(table)
+            except Exception:
+                return spark.createDataFrame([], deduped.schema)
     finally:
         rows.unpersist()
     return spark.read.parquet(table)

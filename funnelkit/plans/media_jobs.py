@@ -114,6 +114,8 @@ def run_video_pull(spark: SparkSession, events: DataFrame, cursors: DataFrame, r
     cursors are written only after the files, and the per-media counts are reported.
     Returns the landed events with their raw keys.
     """
+    if not isinstance(k, int) or k < 1:
+        raise ValueError("a pull lands a bounded number of events per media; k must be a positive integer")
     moment = as_utc(as_of)
     day, stamp = moment.strftime("%Y-%m-%d"), moment.strftime("%H%M%S")
     new = MD.new_events(events, cursors).persist()

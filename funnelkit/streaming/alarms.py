@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelkit.operators import leads as L
-from funnelkit.streaming.common import latest_version, run_until_caught_up
+from funnelkit.streaming.common import latest_version, run_until_caught_up, version_ids
 
 _ATTEMPT_COLUMNS = ["message_id", "attempted_at", "succeeded", "error"]
 
@@ -50,5 +50,5 @@ def alarm_stream(spark: SparkSession, attempts_stream: DataFrame, root: str, min
 
 def current_alarm(spark: SparkSession, root: str) -> DataFrame:
     """The alarm table after the newest processed batch."""
-    newest = spark.read.parquet(f"{root}/alarm").agg(F.max("batch")).first()[0]
+    newest = max(version_ids(spark, f"{root}/alarm"))
     return spark.read.parquet(f"{root}/alarm/batch={newest}")

@@ -1,10 +1,13 @@
 """Lead enrichment as a stream over webhook deliveries, exactly once per lead.
 
-Each micro-batch lands its accepted CRM events and pending messages, then releases
-every pending message that is due. A message is due once the processing clock has
-passed ``due_at`` and the stream has seen deliveries up to ``due_at`` (deliveries
-arrive in receipt order), so its payload is the same the batch job would pick.
-``release_due`` releases on the clock alone and is what an idle-time trigger calls.
+Each micro-batch lands its accepted CRM events in a log partitioned by receipt day
+and adds its messages to the pending state. It then releases every pending message
+that is due. A message is due once the processing clock has passed ``due_at`` and the
+stream has seen deliveries up to ``due_at`` (deliveries arrive in receipt order), so
+its payload is the one the batch job would pick. Unreleased messages stay in the
+pending state, versioned per batch id in the checkpoint folder, so a batch's work
+grows with its input and the pending messages, not with the stream's history.
+``release_due`` releases on the clock alone; an idle-time trigger calls it.
 """
 
 from __future__ import annotations
@@ -13,46 +16,77 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelkit.functions.times import timestamp_literal
 from funnelkit.operators import deliveries as DL
 from funnelkit.operators import leads as L
 from funnelkit.sources.landing import LANDING_SCHEMA
-from funnelkit.streaming.common import read_or_empty, run_until_caught_up
-
+from funnelkit.streaming.common import latest_version, read_or_empty, run_until_caught_up
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+PENDING_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("lead_id", T.StringType()),
+    T.StructField("raw_key", T.StringType()),
+    T.StructField("ingestion_date", T.DateType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("due_at", T.TimestampType()),
+])
+
 
 def _paths(root: str) -> dict[str, str]:
-    return {name: f"{root}/{name}" for name in ("landing", "pending", "leads", "outbox", "_checkpoint")}
+    names = ("landing", "leads", "outbox", "_checkpoint")
+    paths = {name: f"{root}/{name}" for name in names}
+    paths["pending"] = f"{root}/_checkpoint/pending"
+    paths["clock"] = f"{root}/_checkpoint/clock"
+    return paths
 
 
-def release_due(spark: SparkSession, root: str, stored_leads: DataFrame, owner_records: DataFrame,
-                label: str, as_of: datetime, seen_until: datetime | None = None) -> None:
-    """Enrich new leads whose messages are due at ``as_of`` (and received by ``seen_until``).
+def _writes_for(spark: SparkSession, landing: str, due: DataFrame) -> DataFrame:
+    """Landed writes on the receipt days of the due messages (a raw key embeds its day)."""
+    days = sorted({r[0] for r in due.select(F.date_format("ingestion_date", "yyyy-MM-dd")).distinct().collect()
+                   if r[0] is not None})
+    log = read_or_empty(spark, landing, T.StructType(LANDING_SCHEMA.fields + [T.StructField("dt", T.StringType())]))
+    return log.filter(F.col("dt").isin(days)).select(*LANDING_SCHEMA.fieldNames())
 
-    Writes ``leads/part=<label>`` and ``outbox/part=<label>``, comparing against stored
-    leads and every other part, so repeating a label rebuilds the same rows.
-    """
-    p = _paths(root)
-    writes = read_or_empty(spark, p["landing"], LANDING_SCHEMA)
-    messages = spark.read.parquet(p["pending"]).drop("part")
-    if seen_until is not None:
-        messages = messages.filter(F.col("due_at") <= timestamp_literal(seen_until))
+
+def _existing_leads(spark: SparkSession, leads: str, stored_leads: DataFrame, label: str) -> DataFrame:
     try:
-        earlier = spark.read.parquet(p["leads"]).filter(F.col("part") != label).select("lead_id")
-        existing = stored_leads.select("lead_id").unionByName(earlier)
+        earlier = spark.read.parquet(leads).filter(F.col("part") != label).select("lead_id")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-        existing = stored_leads.select("lead_id")
-    new = L.enrich_new_leads(messages, writes, existing, owner_records, as_of)
+        return stored_leads.select("lead_id")
+    return stored_leads.select("lead_id").unionByName(earlier)
+
+
+def _enrich(spark: SparkSession, root: str, due: DataFrame, stored_leads: DataFrame, owner_records: DataFrame,
+            label: str, as_of: datetime) -> None:
+    p = _paths(root)
+    writes = _writes_for(spark, p["landing"], due)
+    existing = _existing_leads(spark, p["leads"], stored_leads, label)
+    new = L.enrich_new_leads(due, writes, existing, owner_records, as_of)
     new.write.mode("overwrite").parquet(f"{p['leads']}/part={label}")
     written = spark.read.parquet(f"{p['leads']}/part={label}")
     L.lead_alert_outbox(written).write.mode("overwrite").parquet(f"{p['outbox']}/part={label}")
 
 
+def release_due(spark: SparkSession, root: str, stored_leads: DataFrame, owner_records: DataFrame,
+                label: str, as_of: datetime) -> None:
+    """Release every pending message due at ``as_of``, whatever the stream has seen.
+
+    Writes ``leads/part=<label>`` and ``outbox/part=<label>``; leads stored by other parts
+    are skipped, so repeating a label rebuilds the same rows and a later batch that
+    releases the same messages adds nothing.
+    """
+    pending = latest_version(spark, _paths(root)["pending"], 1 << 62)
+    if pending is None:
+        return
+    _enrich(spark, root, L.released(pending, as_of), stored_leads, owner_records, label, as_of)
+
+
 def enrich_stream(spark: SparkSession, deliveries_stream: DataFrame, root: str, stored_leads: DataFrame,
                   owner_records: DataFrame, crm_key: bytes, booking_key: bytes,
                   clock=lambda: datetime.now(timezone.utc)) -> None:
@@ -60,17 +94,34 @@ def enrich_stream(spark: SparkSession, deliveries_stream: DataFrame, root: str,
     p = _paths(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        t = DL.triage(batch, crm_key, booking_key).filter(F.col("endpoint") == DL.CRM).persist()
+        label = f"b{batch_id:012d}"
+        t = DL.triage(batch, crm_key, booking_key).persist()
         try:
-            DL.accepted_writes(t, DL.CRM).write.mode("overwrite").parquet(f"{p['landing']}/part=b{batch_id:012d}")
-            DL.crm_messages(t).drop("body").write.mode("overwrite").parquet(f"{p['pending']}/part=b{batch_id:012d}")
+            crm = t.filter(F.col("endpoint") == DL.CRM)
+            (DL.accepted_writes(crm, DL.CRM).withColumn("dt", F.date_format("received_at", "yyyy-MM-dd"))
+             .write.mode("overwrite").partitionBy("dt").parquet(f"{p['landing']}/part={label}"))
+            incoming = DL.crm_messages(crm).select(*PENDING_SCHEMA.fieldNames())
+            incoming.write.mode("overwrite").parquet(f"{p['pending']}/_incoming/batch={batch_id}")
+            batch_seen = t.agg(F.max(F.unix_micros("received_at"))).first()[0]
         finally:
             t.unpersist()
-        micros = read_or_empty(spark, p["landing"], LANDING_SCHEMA).agg(F.max(F.unix_micros("received_at"))).first()[0]
-        seen = None if micros is None else _EPOCH + timedelta(microseconds=micros)
-        release_due(spark, root, stored_leads, owner_records, f"b{batch_id:012d}", clock(), seen_until=seen)
-
-    run_until_caught_up(deliveries_stream, handle, p["_checkpoint"])
+        previous_clock = latest_version(spark, p["clock"], batch_id)
+        seen = max(x for x in [batch_seen, None if previous_clock is None else previous_clock.first()[0], -1]
+                   if x is not None)
+        spark.createDataFrame([(seen,)], "seen_micros bigint").write.mode("overwrite") \
+            .parquet(f"{p['clock']}/batch={batch_id}")
+
+        previous = latest_version(spark, p["pending"], batch_id)
+        candidates = spark.read.parquet(f"{p['pending']}/_incoming/batch={batch_id}")
+        if previous is not None:
+            candidates = candidates.unionByName(previous.select(*PENDING_SCHEMA.fieldNames()))
+        bound = min(clock(), _EPOCH + timedelta(microseconds=max(seen, 0)))
+        due = candidates.filter(F.col("due_at") <= timestamp_literal(bound))
+        candidates.filter(F.col("due_at") > timestamp_literal(bound)).write.mode("overwrite") \
+            .parquet(f"{p['pending']}/batch={batch_id}")
+        _enrich(spark, root, due, stored_leads, owner_records, label, clock())
+
+    run_until_caught_up(deliveries_stream, handle, p["_checkpoint"] + "/query")
 
 
 def enriched_leads(spark: SparkSession, root: str) -> DataFrame:
