@@ -1,54 +1,96 @@
 """Dead-letter alarm as a stream over the message attempt log.
 
-State is each message's first three distinct attempts (at most three rows per
-message), versioned per batch id in the checkpoint folder. After every batch the
-alarm table is rebuilt from that state: five-minute windows holding dead letters.
+Per message, Spark's state store keeps the first three distinct attempts (never more),
+through ``applyInPandasWithState``. The moment a message's first three attempts are
+known to have failed it emits one dead letter with the third attempt's time. Each
+micro-batch then adds its dead letters' five-minute window counts to the alarm table,
+stored as a version per batch id, so the work per batch follows the batch's input.
+The attempt log is read in attempt order, as it is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from funnelkit.operators import leads as L
 from funnelkit.streaming.common import latest_version, run_until_caught_up, version_ids
 
 _ATTEMPT_COLUMNS = ["message_id", "attempted_at", "succeeded", "error"]
 
+DEAD_LETTER_SCHEMA = T.StructType([
+    T.StructField("message_id", T.StringType()),
+    T.StructField("dead_at", T.TimestampType()),
+])
 
-def first_attempts(attempts: DataFrame, n: int = L.DEAD_AFTER_FAILURES) -> DataFrame:
-    """The first ``n`` distinct attempts of each message by attempted_at."""
-    order = Window.partitionBy("message_id").orderBy("attempted_at", "succeeded", "error")
-    return (attempts.select(*_ATTEMPT_COLUMNS).dropDuplicates()
-            .withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= n).drop("_rn"))
+STATE_SCHEMA = T.StructType([
+    T.StructField("at_micros", T.ArrayType(T.LongType())),
+    T.StructField("succeeded", T.ArrayType(T.BooleanType())),
+    T.StructField("error", T.ArrayType(T.StringType())),
+    T.StructField("emitted", T.BooleanType()),
+])
 
 
-def dead_at_from_first_attempts(first: DataFrame) -> DataFrame:
-    """(message_id, dead_at) for messages whose first three attempts all failed."""
-    agg = first.groupBy("message_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("succeeded")).alias("_f"), F.max("attempted_at").alias("dead_at"))
-    dead = (F.col("_n") == L.DEAD_AFTER_FAILURES) & (F.col("_f") == L.DEAD_AFTER_FAILURES)
-    return agg.filter(dead).select("message_id", "dead_at")
+def dead_letter_step(n: int = L.DEAD_AFTER_FAILURES):
+    """The per-message state function: keep the first ``n`` attempts, emit a dead letter once.
+
+    Built as a closure that uses only pandas, so Spark ships it to the Python workers
+    by value and they need nothing of this package installed.
+    """
+    def step(key, batches, state):
+        import pandas as pd
+
+        frames = [b[["attempted_at", "succeeded", "error"]] for b in batches]
+        rows = pd.concat(frames, ignore_index=True)
+        attempts = pd.DataFrame({
+            "at": pd.to_datetime(rows["attempted_at"], utc=True).astype("int64") // 1000,
+            "succeeded": rows["succeeded"].astype(bool),
+            "error": rows["error"].astype(object).where(rows["error"].notna(), None),
+        })
+        emitted = False
+        if state.exists:
+            at, ok, err, emitted = state.get
+            stored = pd.DataFrame({"at": list(at), "succeeded": list(ok), "error": list(err)})
+            attempts = pd.concat([stored, attempts], ignore_index=True)
+        attempts = attempts.drop_duplicates()
+        attempts = attempts.assign(_e=attempts["error"].notna()).sort_values(
+            ["at", "succeeded", "_e", "error"], na_position="first", kind="mergesort").head(n)
+        dead = (not emitted) and len(attempts) == n and not attempts["succeeded"].any()
+        state.update((attempts["at"].tolist(), attempts["succeeded"].tolist(), attempts["error"].tolist(),
+                      bool(emitted or dead)))
+        if dead:
+            dead_at = pd.to_datetime(int(attempts["at"].iloc[-1]) * 1000, utc=True).tz_localize(None)
+            yield pd.DataFrame({"message_id": [key[0]], "dead_at": [dead_at]})
+
+    return step
+
+
+def dead_letters(attempts_stream: DataFrame) -> DataFrame:
+    """A stream of (message_id, dead_at): one row per message, when it becomes a dead letter."""
+    return attempts_stream.select(*_ATTEMPT_COLUMNS).groupBy("message_id").applyInPandasWithState(
+        dead_letter_step(), DEAD_LETTER_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def alarm_stream(spark: SparkSession, attempts_stream: DataFrame, root: str, minutes: int = 5) -> None:
-    """Keep first attempts as state and rebuild ``root/alarm/batch=<id>`` after each batch."""
-    state_dir = f"{root}/_checkpoint/first_attempts"
+    """Add each batch's dead letters to ``root/alarm/batch=<id>``, window by window."""
+    alarm_dir = f"{root}/alarm"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_version(spark, state_dir, batch_id)
-        merged = batch.select(*_ATTEMPT_COLUMNS)
+        counts = L.dead_letters_per_window(batch, minutes)
+        previous = latest_version(spark, alarm_dir, batch_id)
         if previous is not None:
-            merged = merged.unionByName(previous.select(*_ATTEMPT_COLUMNS))
-        first_attempts(merged).write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
-        state = spark.read.parquet(f"{state_dir}/batch={batch_id}")
-        L.dead_letters_per_window(dead_at_from_first_attempts(state), minutes) \
-            .write.mode("overwrite").parquet(f"{root}/alarm/batch={batch_id}")
+            counts = counts.unionByName(previous.select("window_start", "window_end", "dead_letters"))
+        merged = counts.groupBy("window_start", "window_end").agg(F.sum("dead_letters").cast("bigint").alias("dead_letters"))
+        merged.write.mode("overwrite").parquet(f"{alarm_dir}/batch={batch_id}")
 
-    run_until_caught_up(attempts_stream, handle, f"{root}/_checkpoint/query")
+    run_until_caught_up(dead_letters(attempts_stream), handle, f"{root}/_checkpoint/query")
 
 
 def current_alarm(spark: SparkSession, root: str) -> DataFrame:
     """The alarm table after the newest processed batch."""
-    newest = max(version_ids(spark, f"{root}/alarm"))
-    return spark.read.parquet(f"{root}/alarm/batch={newest}")
+    ids = version_ids(spark, f"{root}/alarm")
+    if not ids:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, dead_letters bigint")
+    return spark.read.parquet(f"{root}/alarm/batch={max(ids)}")
