@@ -49,26 +49,44 @@ def media_metadata(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _fields_with_text(variant, text):
+    """An object's fields as (key, struct(value: Variant, raw: JSON text)), paired by key.
+
+    The Variant gives each value's kind; the text, from Spark's JSON reader, keeps
+    numbers as the document spells them (``1.0`` stays ``1.0``).
+    """
+    values = F.try_variant_get(variant, "$", "map<string,variant>")
+    texts = F.from_json(text, "map<string,string>")
+    return F.map_zip_with(values, texts, lambda _k, value, raw: F.struct(value.alias("value"), raw.alias("raw")))
+
+
+def _leaf_json(value, raw):
+    """JSON text of a leaf: strings quoted from the Variant, other values as written, null as 'null'."""
+    return F.when(J.kind(value) == "STRING", F.to_json(value)).otherwise(F.coalesce(raw, F.lit("null")))
+
+
 def engagement_leaf_values(snapshots: DataFrame) -> DataFrame:
     """(source_file, media_id, path, value_json): one row per leaf of each engagement object.
 
-    Objects are entered level by level with ``explode`` over the Variant's fields; arrays
-    are leaves, empty objects vanish and JSON null is the leaf 'null'. The loop runs as
+    Objects are entered level by level with ``explode`` over their fields; arrays are
+    leaves, empty objects vanish and JSON null is the leaf 'null'. The loop runs as
     many levels as the deepest document has, checked with a cheap emptiness probe.
     """
     docs = _objects(snapshots_of_kind(snapshots, "engagement"), "body")
-    fields = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
-    frontier = docs.select("source_file", "media_id", F.explode(fields).alias("path", "value"))
+    frontier = docs.select(
+        "source_file", "media_id", F.explode(_fields_with_text(F.col("v"), F.col("body"))).alias("path", "f")
+    ).select("source_file", "media_id", "path", F.col("f.value").alias("value"), F.col("f.raw").alias("raw"))
     is_object = F.coalesce(F.schema_of_variant(F.col("value")).startswith("OBJECT"), F.lit(False))
     leaves = None
     while True:
         level = frontier.filter(~is_object).select(
-            "source_file", "media_id", "path", F.to_json(F.col("value")).alias("value_json"))
+            "source_file", "media_id", "path", _leaf_json(F.col("value"), F.col("raw")).alias("value_json"))
         leaves = level if leaves is None else leaves.unionByName(level)
         deeper = frontier.filter(is_object).select(
             "source_file", "media_id", F.col("path").alias("_parent"),
-            F.explode(F.try_variant_get(F.col("value"), "$", "map<string,variant>")).alias("_key", "value"),
-        ).select("source_file", "media_id", F.concat_ws(".", "_parent", "_key").alias("path"), "value")
+            F.explode(_fields_with_text(F.col("value"), F.col("raw"))).alias("_key", "f"),
+        ).select("source_file", "media_id", F.concat_ws(".", "_parent", "_key").alias("path"),
+                 F.col("f.value").alias("value"), F.col("f.raw").alias("raw"))
         if deeper.isEmpty():
             return leaves
         frontier = deeper
