@@ -98,17 +98,32 @@ def parse_events(events: DataFrame) -> DataFrame:
     return parsed.withColumn("received_at", parse_instant(J.string_of(F.col("v"), "$.received_at")))
 
 
+def _nested_json(variant, path: str, raw):
+    """JSON text of a field: absent -> null; strings quoted; null -> 'null'; others as written."""
+    value = J.field(variant, path)
+    return (
+        F.when(value.isNull(), F.lit(None))
+        .when(J.kind(value) == "STRING", F.to_json(value))
+        .otherwise(F.coalesce(raw, F.lit("null")))
+    )
+
+
 def media_event_fields(events: DataFrame) -> DataFrame:
-    """Typed event rows; nested values kept as JSON text, media id from the pull, no dedup."""
-    e = parse_events(events)
+    """Typed event rows; nested values kept as JSON text, media id from the pull, no dedup.
+
+    Nested values are taken as text by Spark's JSON reader, which keeps numbers as
+    the document spells them; the Variant decides presence and kind.
+    """
+    e = parse_events(events).withColumn(
+        "_raw", F.from_json(F.col("event"), "struct<conversion_data:string, tags:string>"))
     v = F.col("v")
     return e.select(
         "media_id", "pulled_at", "received_at",
         J.string_of(v, "$.event_key").alias("event_key"),
         J.string_of(v, "$.visitor_key").alias("visitor_key"),
         J.number_of(v, "$.percent_viewed").alias("percent_viewed"),
-        J.json_text_of(v, "$.conversion_data").alias("conversion_data"),
-        J.json_text_of(v, "$.tags").alias("tags"),
+        _nested_json(v, "$.conversion_data", F.col("_raw.conversion_data")).alias("conversion_data"),
+        _nested_json(v, "$.tags", F.col("_raw.tags")).alias("tags"),
     )
 
 

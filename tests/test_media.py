@@ -23,7 +23,8 @@ def test_scan_kinds_and_metadata(spark):
         ("raw/video_stats/media_id=m1/dt=2025-01-02/metadata_backup.json", '{"hashedId": "h2", "duration": "7"}'),
         ("raw/video_stats/media_id=m1/dt=2025-01-02/metadata.json.tmp", "{}"),
         ("raw/video_stats/media_id=m1/dt=2025-01-02/notes.txt", "x"),
-        ("raw/video_stats/legacy/dt=2025-01-02/engagement.json", '{"stats": {"play_count": 3, "by": {}}, "e": null, "arr": [1, {"a": 1}]}'),
+        ("raw/video_stats/legacy/dt=2025-01-02/engagement.json",
+         '{"stats": {"play_count": 3, "by": {}, "rate": 1.0}, "e": null, "arr": [1, {"a": 1}], "s": "1.0", "f": [0.0, 2.5]}'),
         ("raw/video_stats/media_id=m2/dt=2025-01-02/events_120000.json", "[]"),
     ], "source_file string, body string")
     kinds = {r[0].rsplit("/", 1)[1]: (r[1], r[2]) for r in scan_by_kind(snaps).collect()}
@@ -32,19 +33,27 @@ def test_scan_kinds_and_metadata(spark):
     meta = {r["source_file"].rsplit("/", 1)[1]: r for r in MD.media_metadata(snaps).collect()}
     assert meta["metadata.json"]["hashed_id"] == "h1" and meta["metadata.json"]["duration"] == 5.0
     assert meta["metadata.json"]["created"] is None and meta["metadata_backup.json"]["duration"] is None
-    leaves = {r["path"]: json.loads(r["value_json"]) for r in MD.engagement_leaf_values(snaps).collect()}
-    assert leaves == {"stats.play_count": 3, "e": None, "arr": [1, {"a": 1}]}
+    texts = {r["path"]: r["value_json"] for r in MD.engagement_leaf_values(snaps).collect()}
+    leaves = {path: json.loads(text) for path, text in texts.items()}
+    assert leaves == {"stats.play_count": 3, "stats.rate": 1.0, "e": None, "arr": [1, {"a": 1}], "s": "1.0",
+                      "f": [0.0, 2.5]}
+    assert texts["stats.rate"] == "1.0" and texts["s"] == '"1.0"' and json.dumps(json.loads(texts["f"])) == "[0.0, 2.5]"
 
 
 def test_event_fields_keep_empty_objects(spark):
     df = spark.createDataFrame([
         ("m1", datetime(2025, 1, 1), '{"received_at": "2025-01-01T00:00:00Z", "event_key": 5, "conversion_data": {}, "tags": [], "media_id": "other"}'),
+        ("m2", datetime(2025, 1, 1), '{"event_key": "k", "conversion_data": {"score": 1.0}, "tags": "{x}"}'),
+        ("m3", datetime(2025, 1, 1), '{"event_key": "k", "conversion_data": null}'),
         ("m1", datetime(2025, 1, 1), "not json"),
     ], EV)
-    rows = MD.media_event_fields(df).collect()
-    assert len(rows) == 1
-    r = rows[0]
+    rows = {r["media_id"]: r for r in MD.media_event_fields(df).collect()}
+    assert len(rows) == 3
+    r = rows["m1"]
     assert r["media_id"] == "m1" and r["event_key"] is None and r["conversion_data"] == "{}" and r["tags"] == "[]"
+    assert json.dumps(json.loads(rows["m2"]["conversion_data"])) == '{"score": 1.0}'
+    assert rows["m2"]["tags"] == '"{x}"'
+    assert rows["m3"]["conversion_data"] == "null" and rows["m3"]["tags"] is None
 
 
 def test_cursor_ties_dropped_and_cursor_advances(spark):
