@@ -64,12 +64,6 @@ def number_of(variant: Column, path: str) -> Column:
     return F.when(kind(value) == "NUMBER", F.try_variant_get(value, "$", "double"))
 
 
-def json_text_of(variant: Column, path: str) -> Column:
-    """The value at ``path`` as compact JSON text ('{}', '[]' and 'null' kept); null when absent."""
-    value = field(variant, path)
-    return F.when(value.isNotNull(), F.to_json(value))
-
-
 def non_empty(col: Column) -> Column:
     """``col`` with empty text turned into null, like Python's truthiness test on strings."""
     return F.nullif(col, F.lit(""))

@@ -7,7 +7,7 @@ Each landed file is a JSON array covering the 30 days up to its day, so one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions import json as J
@@ -108,15 +108,14 @@ def listed_file_names(index_snapshots: DataFrame) -> DataFrame:
     """
     newest = index_snapshots.agg(F.max_by("body", "fetched_at").alias("body"))
     v = J.parse(F.col("body"))
-    as_array = F.try_variant_get(v, "$", "array<variant>")
-    from_object = F.when(J.starts_as_object(F.col("body")), F.try_variant_get(v, "$.files", "array<variant>"))
-    elements = F.coalesce(F.when(J.starts_as_object(F.col("body")), from_object).otherwise(as_array),
-                          F.array().cast("array<variant>"))
+    listed = F.when(J.starts_as_object(F.col("body")), F.try_variant_get(v, "$.files", "array<variant>")) \
+        .otherwise(F.try_variant_get(v, "$", "array<variant>"))
+    elements = F.coalesce(listed, F.array().cast("array<variant>"))
     names = newest.select(F.explode(elements).alias("e")).filter(F.schema_of_variant(F.col("e")) == "STRING")
     return names.select(F.try_variant_get(F.col("e"), "$", "string").alias("file_name")).distinct()
 
 
-def spend_file_key(day) -> "F.Column":
+def spend_file_key(day: Column) -> Column:
     """Raw key of a day's spend file."""
     d = F.date_format(day, "yyyy-MM-dd")
     return F.concat(F.lit("raw/ad_spend/dt="), d, F.lit("/spend_data_"), d, F.lit(".json"))

@@ -29,14 +29,6 @@ def overwrite_if_not_empty(df: DataFrame, path: str) -> bool:
     return True
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to the Parquet table at ``path``, many rows per file."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def publish(spark: SparkSession, builders: list[tuple[str, Callable[[], DataFrame]]], root: str) -> DataFrame:
     """Fully replace each named table under ``root`` (even when empty) and register it by name.
 
