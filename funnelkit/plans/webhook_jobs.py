@@ -94,12 +94,10 @@ def land_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, endpo
     if endpoint is not None:
         t = t.filter(F.col("endpoint") == endpoint)
     DL.triage_report(t).write.mode("overwrite").parquet(f"{root}/triage")
-    report = spark.read.parquet(f"{root}/triage")
     hints = DL.ingest_channel_hint(deliveries.filter(F.col("endpoint") == DL.BOOKING))
     hints.write.mode("overwrite").parquet(f"{root}/channel_hints")
     accepted = DL.accepted_writes(t)
     landing.append_writes(accepted, f"{root}/landing")
-    log.info("triaged %d requests", report.count())
     return spark.read.parquet(f"{root}/landing")
 
 

@@ -36,6 +36,7 @@ def test_as_of_payload_matches_brute_force(spark):
 
 
 def test_enrichment_takes_first_message_and_skips_stored(spark):
+    # Lead events, owners and emails are made up for the test; one owner record is truncated on purpose.
     t0 = datetime(2025, 3, 1, 10, 0, 0)
     lead_body = '{"event": {"object_type": "lead", "data": {"display_name": "Ann", "status_label": "New", "date_created": "2025-03-01"}}}'
     note_body = '{"event": {"object_type": "note", "lead_id": "L2"}}'
@@ -67,6 +68,7 @@ def test_enrichment_takes_first_message_and_skips_stored(spark):
 
 
 def test_dead_letter_routing_and_windows(spark):
+    # An attempt log made up for the test.
     t = datetime(2025, 3, 1, 10, 0, 0)
     rows = [
         ("dead", t, False, "e"), ("dead", t, False, "e"),  # exact repeat counts once

@@ -18,6 +18,7 @@ def ev(media, pulled, received, key, **extra):
 
 
 def test_scan_kinds_and_metadata(spark):
+    # Snapshot paths and bodies are made up for the test, junk values included.
     snaps = spark.createDataFrame([
         ("raw/video_stats/media_id=m1/dt=2025-01-01/metadata.json", '{"hashedId": "", "hashed_id": "h1", "duration": 5, "created": "junk"}'),
         ("raw/video_stats/media_id=m1/dt=2025-01-02/metadata_backup.json", '{"hashedId": "h2", "duration": "7"}'),
@@ -41,6 +42,7 @@ def test_scan_kinds_and_metadata(spark):
 
 
 def test_event_fields_keep_empty_objects(spark):
+    # Events made up for the test, one of them deliberately not JSON.
     df = spark.createDataFrame([
         ("m1", datetime(2025, 1, 1), '{"received_at": "2025-01-01T00:00:00Z", "event_key": 5, "conversion_data": {}, "tags": [], "media_id": "other"}'),
         ("m2", datetime(2025, 1, 1), '{"event_key": "k", "conversion_data": {"score": 1.0}, "tags": "{x}"}'),

@@ -8,6 +8,7 @@ from funnelkit.operators import spend as S
 from funnelkit.sources.raw_files import scan_raw_json
 from tests.conftest import rows_of
 
+# Spend files made up for the test, including deliberately truncated and malformed bodies.
 FILES = [
     ("raw/ad_spend/dt=2025-01-02/spend_data_2025-01-02.json", json.dumps([
         {"date": "2025-01-01", "channel": "fb", "spend": 10.5}, {"date": "2025-01-02", "channel": "fb", "spend": None}])),
