@@ -7,7 +7,8 @@ stream has seen deliveries up to ``due_at`` (deliveries arrive in receipt order)
 its payload is the one the batch job would pick. Unreleased messages stay in the
 pending state, versioned per batch id in the checkpoint folder, so a batch's work
 grows with its input and the pending messages, not with the stream's history.
-``release_due`` releases on the clock alone; an idle-time trigger calls it.
+``release_due`` releases on the clock alone; the stream can call it once it has caught
+up (``release_when_idle``), and a scheduler can call it while no input arrives.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from funnelkit.functions.times import timestamp_literal
 from funnelkit.operators import deliveries as DL
 from funnelkit.operators import leads as L
 from funnelkit.sources.landing import LANDING_SCHEMA
-from funnelkit.streaming.common import latest_version, read_or_empty, run_until_caught_up
+from funnelkit.streaming.common import latest_version, read_or_empty, run_until_caught_up, version_ids
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -89,8 +90,14 @@ def release_due(spark: SparkSession, root: str, stored_leads: DataFrame, owner_r
 
 def enrich_stream(spark: SparkSession, deliveries_stream: DataFrame, root: str, stored_leads: DataFrame,
                   owner_records: DataFrame, crm_key: bytes, booking_key: bytes,
-                  clock=lambda: datetime.now(timezone.utc)) -> None:
-    """Run the enrichment stream until it has caught up with the available deliveries."""
+                  clock=lambda: datetime.now(timezone.utc), release_when_idle: bool = False) -> None:
+    """Run the enrichment stream until it has caught up with the available deliveries.
+
+    With ``release_when_idle``, messages whose due time has passed on the clock are then
+    released although no later delivery has arrived. Use it where the clock tracks the
+    deliveries' receipt times (live capture); a replay of older deliveries leaves it off
+    until its input is complete, so no message is released before its key's later writes.
+    """
     p = _paths(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -122,6 +129,9 @@ def enrich_stream(spark: SparkSession, deliveries_stream: DataFrame, root: str,
         _enrich(spark, root, due, stored_leads, owner_records, label, clock())
 
     run_until_caught_up(deliveries_stream, handle, p["_checkpoint"] + "/query")
+    ids = version_ids(spark, p["pending"]) if release_when_idle else []
+    if ids:
+        release_due(spark, root, stored_leads, owner_records, f"idle{max(ids):012d}", clock())
 
 
 def enriched_leads(spark: SparkSession, root: str) -> DataFrame:
