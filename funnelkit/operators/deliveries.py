@@ -18,6 +18,7 @@ from funnelkit.operators.bookings import claimed_channel
 CRM = "crm"
 BOOKING = "booking"
 
+# Signature header names the two webhook senders put on their requests.
 CRM_TIMESTAMP_HEADER = "close-sig-timestamp"
 CRM_HASH_HEADER = "close-sig-hash"
 BOOKING_SIGNATURE_HEADER = "calendly-webhook-signature"
