@@ -8,7 +8,7 @@ day alone. Corrected variants are separate functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.channels import source_of
@@ -26,6 +26,16 @@ MART_NAMES = (
 )
 
 
+# Money is summed as an exact decimal and only then turned into a double, so the
+# result does not depend on the order in which partitions add up.
+MONEY = "decimal(28,9)"
+
+
+def money_sum(amount: Column) -> Column:
+    """Exact sum of amounts, returned as a double; null when every amount is null."""
+    return F.sum(amount.cast(MONEY)).cast("double")
+
+
 def _with_day_and_source(bookings: DataFrame) -> DataFrame:
     return bookings.withColumn("booking_date", utc_day(F.col("booked_at"))).withColumn(
         "source", source_of(F.col("channel"))
@@ -62,7 +72,8 @@ def cost_per_booking_by_channel(spend: DataFrame, bookings: DataFrame) -> DataFr
         per_day, (spend["channel"] == per_day["_b_channel"]) & (spend["date"] == per_day["_day"]), "left"
     )
     totals = weighted.groupBy("channel").agg(
-        F.sum(F.col("spend") * F.coalesce(F.col("_n"), F.lit(1))).alias("total_spend")
+        F.sum(F.col("spend").cast(MONEY) * F.coalesce(F.col("_n"), F.lit(1)).cast("int")).cast("double")
+        .alias("total_spend")
     )
     distinct_ids = _bookings_on_spend_days(spend, keyed)
     out = totals.join(distinct_ids, totals["channel"].eqNullSafe(distinct_ids["_d_channel"]), "left")
@@ -84,7 +95,7 @@ def _bookings_on_spend_days(spend: DataFrame, keyed_bookings: DataFrame) -> Data
 def cost_per_booking_true_spend(spend: DataFrame, bookings: DataFrame) -> DataFrame:
     """Channel cost with each spend row counted once; bookings as in the channel cost mart."""
     keyed = bookings.filter(F.col("channel").isNotNull()).withColumn("_day", utc_day(F.col("booked_at")))
-    totals = spend.groupBy("channel").agg(F.sum("spend").alias("total_spend"))
+    totals = spend.groupBy("channel").agg(money_sum(F.col("spend")).alias("total_spend"))
     distinct_ids = _bookings_on_spend_days(spend, keyed)
     out = totals.join(distinct_ids, totals["channel"].eqNullSafe(distinct_ids["_d_channel"]), "left")
     n = F.coalesce(F.col("_ids"), F.lit(0)).cast("bigint")
@@ -117,7 +128,7 @@ def channel_attribution(bookings: DataFrame, spend: DataFrame) -> DataFrame:
     joined = b.join(s, (b["channel"] == s["_s_channel"]) & (b["booking_date"] == s["_s_date"]), "left")
     agg = joined.groupBy("source", F.col("campaign_raw").alias("campaign")).agg(
         F.count("booking_id").alias("bookings"),
-        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("total_spend"),
+        F.coalesce(money_sum(F.col("spend")), F.lit(0.0)).alias("total_spend"),
     )
     return agg.select(
         "source", "campaign", "bookings", F.col("total_spend").cast("double"),
@@ -138,12 +149,12 @@ def channel_attribution_split_spend(bookings: DataFrame, spend: DataFrame) -> Da
         s, (per_day["channel"] == s["_s_channel"]) & (per_day["booking_date"] == s["_s_date"]), "inner"
     ).select(
         F.col("channel").alias("_c"), F.col("booking_date").alias("_d"),
-        (F.coalesce(F.col("spend"), F.lit(0.0)) / F.col("_rows")).alias("_share"),
+        (F.coalesce(F.col("spend").cast(MONEY), F.lit(0).cast(MONEY)) / F.col("_rows").cast("int")).alias("_share"),
     )
     joined = b.join(shares, (b["channel"] == shares["_c"]) & (b["booking_date"] == shares["_d"]), "left")
     agg = joined.groupBy("source", F.col("campaign_raw").alias("campaign")).agg(
         F.count("booking_id").alias("bookings"),
-        F.coalesce(F.sum("_share"), F.lit(0.0)).alias("total_spend"),
+        F.coalesce(F.sum("_share").cast("double"), F.lit(0.0)).alias("total_spend"),
     )
     return agg.select(
         "source", "campaign", "bookings", F.col("total_spend").cast("double"),

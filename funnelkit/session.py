@@ -6,12 +6,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC day boundaries and adaptive re-planning.
+# Settings every job relies on: UTC day boundaries, adaptive re-planning, and JSON
+# objects with a repeated key read as the last value (as common JSON parsers do).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 

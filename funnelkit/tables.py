@@ -10,7 +10,14 @@ DOCUMENT_TABLES = frozenset({"booking_files", "spend_files", "deliveries", "vide
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``{folder}/{name}.parquet``; document tables are spread."""
+    """The table ``name`` stored as ``{folder}/{name}.parquet``; document tables are spread.
+
+    Also applies the session settings the jobs rely on (UTC days among them), so a job
+    started from any session computes the same days.
+    """
+    from funnelkit.session import configure
+
+    configure(spark)
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return spread(df) if name in DOCUMENT_TABLES else df
 

@@ -101,3 +101,19 @@ def test_timeslot_weekday_is_iso_and_weeks_ignore_year(tables):
         [("a@team.example", "A", 4, 1, 4.0), ("b@team.example", "B", 2, 1, 2.0)])
     assert rows_of(M.meeting_load_per_employee(bookings, year_aware=True)) == rows_of(
         [("a@team.example", "A", 4, 2, 2.0), ("b@team.example", "B", 2, 1, 2.0)])
+
+
+def test_money_sums_do_not_depend_on_partitioning(spark, data_root):
+    from funnelkit.operators import spend as S
+    from funnelkit.tables import read_table
+
+    tables = f"{data_root}/sf0.01"
+    bookings = flatten_bookings(read_table(spark, tables, "booking_files"), read_table(spark, tables, "channel_map"))
+    spend = S.dedup_spend(S.flatten_spend(read_table(spark, tables, "spend_files")))
+    results = []
+    for parts in (1, 5, 13):
+        b = bookings.repartition(parts)
+        s = spend.repartition(parts)
+        results.append((sorted(M.channel_attribution(b, s).collect(), key=str),
+                        sorted(M.cost_per_booking_by_channel(s, b).collect(), key=str)))
+    assert results[0] == results[1] == results[2]  # exact equality, not a tolerance

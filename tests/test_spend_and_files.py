@@ -53,3 +53,16 @@ def test_raw_scan_round_trips_files(spark, scratch):
     got = {r[0]: r[1] for r in scan_raw_json(spark, root).collect()}
     assert got == {k: v for k, v in docs.items() if k.endswith(".json")}
     assert scan_raw_json(spark, os.path.join(root, "missing")).count() == 0
+
+
+def test_repeated_keys_take_the_last_value(spark):
+    # A document made up for the test with a repeated key, as common JSON parsers read it.
+    from funnelkit.operators.bookings import flatten_bookings
+
+    docs = spark.createDataFrame([("a.json", '{"payload": {"name": "first", "name": "last"}}')],
+                                 "source_file string, body string")
+    channel_map = spark.createDataFrame([], "event_type_id string, channel string")
+    rows = flatten_bookings(docs, channel_map).collect()
+    assert [r["invitee_name"] for r in rows] == ["last"]
+    status = D.split_status(docs, "bookings", D.object_document(docs["body"])).first()
+    assert status["status"] == "good"
