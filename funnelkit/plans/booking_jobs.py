@@ -36,6 +36,18 @@ def _spend_rows(spark: SparkSession, tables: str) -> DataFrame:
     return S.flatten_spend(read_table(spark, tables, "spend_files"))
 
 
+def _written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once under a fresh work folder and read back.
+
+    A mart that reads one input in two branches would otherwise parse its documents
+    in each branch, because the branches prune different columns and share no
+    exchange. The written copy is parsed once and starts a short lineage.
+    """
+    path = new_work_dir(spark, name)
+    frame.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Processed tables -----------------------------------------------------------------
 
 
@@ -169,12 +181,13 @@ def daily_calls_booked_by_source_job(spark: SparkSession, tables: str) -> DataFr
 
 def cost_per_booking_by_channel_job(spark: SparkSession, tables: str) -> DataFrame:
     """Spend, distinct bookings and cost per booking per spend channel."""
-    return M.cost_per_booking_by_channel(_spend(spark, tables), _bookings(spark, tables))
+    bookings = _written(spark, _bookings(spark, tables).select("channel", "booked_at", "booking_id"), "channel-cost")
+    return M.cost_per_booking_by_channel(_written(spark, _spend(spark, tables), "channel-cost-spend"), bookings)
 
 
 def cost_per_booking_true_spend_job(spark: SparkSession, tables: str) -> DataFrame:
     """Channel cost with each day's spend counted once."""
-    return M.cost_per_booking_true_spend(_spend(spark, tables), _bookings(spark, tables))
+    return M.cost_per_booking_true_spend(_written(spark, _spend(spark, tables), "true-spend"), _bookings(spark, tables))
 
 
 def bookings_trend_over_time_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -189,7 +202,8 @@ def channel_attribution_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def channel_attribution_split_spend_job(spark: SparkSession, tables: str) -> DataFrame:
     """Campaign attribution with each day's spend split across its bookings."""
-    return M.channel_attribution_split_spend(_bookings(spark, tables), _spend(spark, tables))
+    bookings = _bookings(spark, tables).select("channel", "booked_at", "booking_id", "campaign_raw")
+    return M.channel_attribution_split_spend(_written(spark, bookings, "split-spend"), _spend(spark, tables))
 
 
 def booking_volume_by_timeslot_job(spark: SparkSession, tables: str) -> DataFrame:
