@@ -49,39 +49,61 @@ def flatten_spend(files: DataFrame) -> DataFrame:
     )
 
 
-def dedup_spend(rows: DataFrame, keep: str = "first") -> DataFrame:
-    """One row per (channel, date), null keys grouping together.
-
-    ``keep="first"`` keeps the element of the lexicographically smallest file, then
-    smallest position, so the oldest amount wins even over a revision or when null;
-    ``keep="last"`` keeps the newest file's element instead.
+def key_summary(rows: DataFrame, keep: str = "first") -> DataFrame:
+    """(channel, date, copies, distinct_amounts, k): one grouped pass over the spend rows.
+
+    ``k`` is the chosen element as a (source_file, pos, spend) struct: ``keep="first"``
+    takes the lexicographically smallest file, then smallest position, so the oldest
+    amount wins even over a revision or when null; ``keep="last"`` takes the newest
+    file's element. Null keys group together. The rebuild derives the deduplicated
+    table, the conflicts and the row counts from this one summary; unused columns are
+    pruned when only one of them is wanted.
     """
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
     pick = F.min if keep == "first" else F.max
-    chosen = rows.groupBy("channel", "date").agg(
-        pick(F.struct("source_file", "pos", "spend")).alias("k")
+    return rows.groupBy("channel", "date").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.countDistinct("spend").alias("distinct_amounts"),
+        pick(F.struct("source_file", "pos", "spend")).alias("k"),
     )
-    return chosen.select("date", "channel", F.col("k.spend").alias("spend"), F.col("k.source_file").alias("source_file"))
 
 
-def spend_conflicts(rows: DataFrame) -> DataFrame:
-    """(channel, date, distinct_amounts) for keys whose files disagree on a non-null amount."""
-    keyed = rows.filter(F.col("channel").isNotNull() & F.col("date").isNotNull())
-    counted = keyed.groupBy("channel", "date").agg(F.countDistinct("spend").alias("distinct_amounts"))
-    return counted.filter(F.col("distinct_amounts") > 1)
+def chosen_of(summary: DataFrame) -> DataFrame:
+    """(date, channel, spend, source_file): the kept element of every key."""
+    return summary.select("date", "channel", F.col("k.spend").alias("spend"), F.col("k.source_file").alias("source_file"))
 
 
-def spend_dedup_stats(rows: DataFrame) -> DataFrame:
+def conflicts_of(summary: DataFrame) -> DataFrame:
+    """(channel, date, distinct_amounts) for non-null keys whose files disagree on a non-null amount."""
+    keyed = summary.filter(F.col("channel").isNotNull() & F.col("date").isNotNull())
+    return keyed.filter(F.col("distinct_amounts") > 1).select("channel", "date", "distinct_amounts")
+
+
+def stats_of(summary: DataFrame) -> DataFrame:
     """One row: rows before deduplication, distinct keys after it, and rows removed."""
-    per_key = rows.groupBy("channel", "date").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_before"),
+    totals = summary.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_before"),
         F.count(F.lit(1)).cast("bigint").alias("rows_after"),
     )
     return totals.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
+def dedup_spend(rows: DataFrame, keep: str = "first") -> DataFrame:
+    """One row per (channel, date), null keys grouping together; see ``key_summary`` for ``keep``."""
+    return chosen_of(key_summary(rows, keep))
+
+
+def spend_conflicts(rows: DataFrame) -> DataFrame:
+    """(channel, date, distinct_amounts) for keys whose files disagree on a non-null amount."""
+    return conflicts_of(key_summary(rows))
+
+
+def spend_dedup_stats(rows: DataFrame) -> DataFrame:
+    """One row: rows before deduplication, distinct keys after it, and rows removed."""
+    return stats_of(key_summary(rows))
+
+
 def spend_conflict_sample(conflicts: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` conflicting keys by (channel, date), each with the total conflict count."""
     first = conflicts.select("channel", "date").orderBy("channel", "date").limit(n)

@@ -73,23 +73,24 @@ def rebuild_spend(spark: SparkSession, files: DataFrame, out_root: str, keep: st
     """Flatten usable spend files, warn about conflicting amounts, deduplicate and overwrite the table."""
     status = D.split_status(files, "spend", D.array_of_objects_document(F.col("body")))
     D.quarantine_rows(status, files).write.mode("overwrite").parquet(f"{out_root}/quarantine/spend")
-    rows = S.flatten_spend(files).persist()
+    # One row per (channel, date): small next to the rows, and every report below is read from it.
+    summary = S.key_summary(S.flatten_spend(files), keep=keep).persist()
     try:
-        sample = S.spend_conflict_sample(S.spend_conflicts(rows)).collect()
+        sample = S.spend_conflict_sample(S.conflicts_of(summary)).collect()
         if sample:
             log.warning("%d (channel, date) keys have differing spend across files; first: %s",
                         sample[0]["total_conflicts"], [(r["channel"], str(r["date"])) for r in sample])
-        stats = S.spend_dedup_stats(rows).first()
+        stats = S.stats_of(summary).first()
         log.info("spend dedup: %s -> %s rows (%s removed)", stats["rows_before"], stats["rows_after"], stats["rows_removed"])
         table = f"{out_root}/processed/spend"
-        deduped = S.dedup_spend(rows, keep=keep)
+        deduped = S.chosen_of(summary)
         if not overwrite_if_not_empty(deduped, table):
             try:
                 return spark.read.parquet(table)
             except Exception:
                 return spark.createDataFrame([], deduped.schema)
     finally:
-        rows.unpersist()
+        summary.unpersist()
     return spark.read.parquet(table)
 
 
