@@ -18,6 +18,7 @@ from funnelkit.operators import leads as L
 from funnelkit.plans import marts as M
 from funnelkit.session import new_work_dir
 from funnelkit.sources import landing
+from funnelkit.sources.drift import read_drifting_parquet
 from funnelkit.sources.sinks import overwrite_if_not_empty
 from funnelkit.tables import read_table
 
@@ -196,11 +197,12 @@ def run_lead_enrichment(spark: SparkSession, deliveries: DataFrame, owner_record
 
     The lead table and outbox are folders of ``run=...`` parts. A run compares against
     the other runs' parts only and overwrites its own part, so rerunning with the same
-    ``as_of`` rebuilds identical rows and adds no lead or alert. Returns this run's new
+    ``as_of`` rebuilds identical rows and adds no lead or alert. Parts written by other
+    tools may differ in column types; they are read as one table. Returns this run's new
     leads and alerts as written.
     """
     run = "run=" + L.processed_at_text(as_of).replace(":", "").replace("+", "p")
-    existing = spark.read.parquet(lead_table).filter(F.col("run") != run[4:]).select("lead_id")
+    existing = read_drifting_parquet(spark, lead_table).filter(F.col("run") != run[4:]).select("lead_id")
     messages, writes = land_crm(spark, deliveries, f"{pending}/_landed/{run}")
     new_leads = L.enrich_new_leads(messages, writes, existing, owner_records, as_of)
     new_leads.write.mode("overwrite").parquet(f"{lead_table}/{run}")

@@ -92,3 +92,26 @@ def test_owner_missing_rate(spark):
                                "lead_id string, lead_owner string, lead_email string")
     r = L.lead_owner_missing_rate(df).first()
     assert (r["leads"], r["without_owner"], r["without_email"]) == (3, 2, 1)
+
+
+def test_enrichment_skips_leads_stored_by_another_tool(spark, data_root, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from funnelkit.plans import webhook_jobs as wj
+    from funnelkit.tables import read_table
+
+    tables, root = f"{data_root}/sf0.01", str(tmp_path)
+    wj.seed_lead_table(read_table(spark, tables, "stored_leads"), f"{root}/leads")
+    args = (spark, read_table(spark, tables, "deliveries"), read_table(spark, tables, "owner_records"),
+            f"{root}/leads", f"{root}/outbox", f"{root}/pending", wj.DEFAULT_AS_OF)
+    first, _ = wj.run_lead_enrichment(*args)
+    ids = sorted(r.lead_id for r in first.select("lead_id").collect())
+    assert ids
+    assert sorted(r.lead_id for r in wj.run_lead_enrichment(*args)[0].collect()) == ids
+    # The same leads imported by another tool, its all-null owner column stored with a placeholder type.
+    (tmp_path / "leads" / "run=imported").mkdir()
+    pq.write_table(pa.table({"lead_id": pa.array(ids), "lead_owner": pa.nulls(len(ids))}),
+                   f"{root}/leads/run=imported/part-0.parquet")
+    again, alerts = wj.run_lead_enrichment(*args)
+    assert again.count() == 0 and alerts.count() == 0
