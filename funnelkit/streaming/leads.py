@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from funnelkit.functions.times import timestamp_literal
 from funnelkit.operators import deliveries as DL
 from funnelkit.operators import leads as L
+from funnelkit.sources.drift import read_drifting_parquet
 from funnelkit.sources.landing import LANDING_SCHEMA
 from funnelkit.streaming.common import latest_version, read_or_empty, run_until_caught_up, version_ids
 
@@ -55,7 +56,7 @@ def _writes_for(spark: SparkSession, landing: str, due: DataFrame) -> DataFrame:
 
 def _existing_leads(spark: SparkSession, leads: str, stored_leads: DataFrame, label: str) -> DataFrame:
     try:
-        earlier = spark.read.parquet(leads).filter(F.col("part") != label).select("lead_id")
+        earlier = read_drifting_parquet(spark, leads).filter(F.col("part") != label).select("lead_id")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
