@@ -154,7 +154,6 @@ def _messages(deliveries: DataFrame) -> DataFrame:
     return DL.crm_messages(triaged(_crm_only(deliveries)))
 
 
-
 def land_crm(spark: SparkSession, deliveries: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Triage CRM requests once and write the accepted ones to ``{root}/crm_accepted``.
 
