@@ -37,7 +37,12 @@ def split_status(docs: DataFrame, dataset: str, is_good: Column) -> DataFrame:
     )
 
 
-def quarantine_rows(status: DataFrame, docs: DataFrame) -> DataFrame:
-    """The quarantined documents with their dataset, path and body, ready to write aside."""
-    bad = status.filter(F.col("status") == QUARANTINED).select("dataset", "source_file")
-    return bad.join(docs.select("source_file", "body"), "source_file", "left")
+def quarantine_rows(docs: DataFrame, dataset: str, is_good: Column) -> DataFrame:
+    """(dataset, source_file, body) of the documents that fail ``is_good``, ready to write aside.
+
+    A filter over the documents themselves: no join back to the bodies, so the whole
+    document table is never shuffled to recover the few unreadable ones.
+    """
+    return docs.filter(~F.coalesce(is_good, F.lit(False))).select(
+        F.lit(dataset).alias("dataset"), F.col("source_file"), F.col("body")
+    )

@@ -57,8 +57,8 @@ def rebuild_bookings(spark: SparkSession, docs: DataFrame, channel_map: DataFram
     Writes ``{out_root}/quarantine/bookings`` and ``{out_root}/processed/bookings`` (kept
     as it was when the new result is empty) and returns the published table.
     """
-    status = D.split_status(docs, "bookings", D.object_document(F.col("body")))
-    D.quarantine_rows(status, docs).write.mode("overwrite").parquet(f"{out_root}/quarantine/bookings")
+    bad = D.quarantine_rows(docs, "bookings", D.object_document(F.col("body")))
+    bad.write.mode("overwrite").parquet(f"{out_root}/quarantine/bookings")
     table = f"{out_root}/processed/bookings"
     bookings = B.flatten_bookings(docs, channel_map)
     if not overwrite_if_not_empty(bookings, table):
@@ -71,8 +71,8 @@ def rebuild_bookings(spark: SparkSession, docs: DataFrame, channel_map: DataFram
 
 def rebuild_spend(spark: SparkSession, files: DataFrame, out_root: str, keep: str = "first") -> DataFrame:
     """Flatten usable spend files, warn about conflicting amounts, deduplicate and overwrite the table."""
-    status = D.split_status(files, "spend", D.array_of_objects_document(F.col("body")))
-    D.quarantine_rows(status, files).write.mode("overwrite").parquet(f"{out_root}/quarantine/spend")
+    bad = D.quarantine_rows(files, "spend", D.array_of_objects_document(F.col("body")))
+    bad.write.mode("overwrite").parquet(f"{out_root}/quarantine/spend")
     # One row per (channel, date): small next to the rows, and every report below is read from it.
     summary = S.key_summary(S.flatten_spend(files), keep=keep).persist()
     try:
@@ -118,19 +118,20 @@ def corrupt_document_split_job(spark: SparkSession, tables: str) -> DataFrame:
     snaps = read_table(spark, tables, "video_snapshots").withColumn("_kind", snapshot_kind(F.col("source_file")))
     meta = snaps.filter(F.col("_kind") == "metadata")
     engage = snaps.filter(F.col("_kind") == "engagement")
-    parts = [
-        (booking_docs, D.split_status(booking_docs, "bookings", D.object_document(F.col("body")))),
-        (spend_docs, D.split_status(spend_docs, "spend", D.array_of_objects_document(F.col("body")))),
-        (meta, D.split_status(meta, "media_metadata", D.object_document(F.col("body")))),
-        (engage, D.split_status(engage, "media_engagement", D.object_document(F.col("body")))),
+    checks = [
+        (booking_docs, "bookings", D.object_document(F.col("body"))),
+        (spend_docs, "spend", D.array_of_objects_document(F.col("body"))),
+        (meta, "media_metadata", D.object_document(F.col("body"))),
+        (engage, "media_engagement", D.object_document(F.col("body"))),
     ]
     out = new_work_dir(spark, "quarantine")
-    status = parts[0][1].unionByName(parts[1][1]).unionByName(parts[2][1]).unionByName(parts[3][1])
-    status.write.mode("overwrite").parquet(f"{out}/status")
+    status = [D.split_status(docs, name, good) for docs, name, good in checks]
+    status[0].unionByName(status[1]).unionByName(status[2]).unionByName(status[3]) \
+        .write.mode("overwrite").parquet(f"{out}/status")
+    bad = [D.quarantine_rows(docs, name, good) for docs, name, good in checks]
+    bad[0].unionByName(bad[1]).unionByName(bad[2]).unionByName(bad[3]) \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
     written = spark.read.parquet(f"{out}/status")
-    docs = booking_docs.select("source_file", "body").unionByName(spend_docs.select("source_file", "body")) \
-        .unionByName(meta.select("source_file", "body")).unionByName(engage.select("source_file", "body"))
-    D.quarantine_rows(written, docs).write.mode("overwrite").parquet(f"{out}/quarantine")
     return written
 
 

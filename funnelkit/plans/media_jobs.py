@@ -40,8 +40,8 @@ def media_metadata_transform_job(spark: SparkSession, tables: str) -> DataFrame:
     out = new_work_dir(spark, "media")
     snaps = read_table(spark, tables, "video_snapshots")
     meta = MD.snapshots_of_kind(snaps, "metadata")
-    status = D.split_status(meta, "media_metadata", D.object_document(F.col("body")))
-    D.quarantine_rows(status, meta).write.mode("overwrite").parquet(f"{out}/quarantine/media_metadata")
+    bad = D.quarantine_rows(meta, "media_metadata", D.object_document(F.col("body")))
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine/media_metadata")
     table = f"{out}/processed/media_metadata"
     rows = MD.media_metadata(snaps)
     if not overwrite_if_not_empty(rows, table):

@@ -41,6 +41,9 @@ def test_quarantine_split_counts_every_document(spark):
     status = D.split_status(files, "spend", D.array_of_objects_document(files["body"]))
     counts = {r[0]: r[1] for r in status.groupBy("status").count().collect()}
     assert counts == {"good": 2, "quarantined": 3}
+    bad = D.quarantine_rows(files, "spend", D.array_of_objects_document(files["body"]))
+    quarantined = {r.source_file for r in status.filter("status = 'quarantined'").collect()}
+    assert rows_of(bad) == rows_of([("spend", f, b) for f, b in FILES if f in quarantined])
 
 
 def test_raw_scan_round_trips_files(spark, scratch):
