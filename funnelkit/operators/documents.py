@@ -37,6 +37,21 @@ def split_status(docs: DataFrame, dataset: str, is_good: Column) -> DataFrame:
     )
 
 
+def checked_documents(docs: DataFrame, dataset: str, is_good: Column) -> DataFrame:
+    """(dataset, source_file, status, body): every document's status, the body kept only when quarantined.
+
+    Status and quarantine come from one pass over the documents; both columns use the
+    same check, which Spark evaluates once per row.
+    """
+    good = F.coalesce(is_good, F.lit(False))
+    return docs.select(
+        F.lit(dataset).alias("dataset"),
+        F.col("source_file"),
+        F.when(good, F.lit(GOOD)).otherwise(F.lit(QUARANTINED)).alias("status"),
+        F.when(good, F.lit(None).cast("string")).otherwise(F.col("body")).alias("body"),
+    )
+
+
 def quarantine_rows(docs: DataFrame, dataset: str, is_good: Column) -> DataFrame:
     """(dataset, source_file, body) of the documents that fail ``is_good``, ready to write aside.
 

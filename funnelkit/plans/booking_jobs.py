@@ -125,13 +125,13 @@ def corrupt_document_split_job(spark: SparkSession, tables: str) -> DataFrame:
         (engage, "media_engagement", D.object_document(F.col("body"))),
     ]
     out = new_work_dir(spark, "quarantine")
-    status = [D.split_status(docs, name, good) for docs, name, good in checks]
-    status[0].unionByName(status[1]).unionByName(status[2]).unionByName(status[3]) \
-        .write.mode("overwrite").parquet(f"{out}/status")
-    bad = [D.quarantine_rows(docs, name, good) for docs, name, good in checks]
-    bad[0].unionByName(bad[1]).unionByName(bad[2]).unionByName(bad[3]) \
+    checked = [D.checked_documents(docs, name, good) for docs, name, good in checks]
+    checked[0].unionByName(checked[1]).unionByName(checked[2]).unionByName(checked[3]) \
+        .write.mode("overwrite").parquet(f"{out}/checked")
+    written = spark.read.parquet(f"{out}/checked")
+    written.filter(F.col("status") == D.QUARANTINED).select("dataset", "source_file", "body") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
-    written = spark.read.parquet(f"{out}/status")
+    written = written.select("dataset", "source_file", "status")
     return written
 
 

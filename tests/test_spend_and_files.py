@@ -44,6 +44,11 @@ def test_quarantine_split_counts_every_document(spark):
     bad = D.quarantine_rows(files, "spend", D.array_of_objects_document(files["body"]))
     quarantined = {r.source_file for r in status.filter("status = 'quarantined'").collect()}
     assert rows_of(bad) == rows_of([("spend", f, b) for f, b in FILES if f in quarantined])
+    checked = D.checked_documents(files, "spend", D.array_of_objects_document(files["body"]))
+    assert rows_of(checked.select("dataset", "source_file", "status")) == rows_of(status)
+    assert rows_of(checked.filter("status = 'quarantined'")) == rows_of(
+        [("spend", f, "quarantined", b) for f, b in FILES if f in quarantined])
+    assert checked.filter("status = 'good' AND body IS NOT NULL").count() == 0
 
 
 def test_raw_scan_round_trips_files(spark, scratch):
