@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from funnelkit.session import new_work_dir
 
@@ -26,3 +27,9 @@ def written(df: DataFrame, name: str, partition_by: Iterable[str] = ()) -> DataF
     path = new_work_dir(df.sparkSession, name)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key() -> Column:
+    """A key of the columns doc_id and text; rows that are equal in both, nulls too, share it."""
+    part = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))
+    return F.md5(F.concat(part("doc_id"), F.lit(":"), part("text")))
