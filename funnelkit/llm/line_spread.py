@@ -27,14 +27,15 @@ def _kept(lines: Column, removed: Column) -> Column:
 
 
 def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source",
-                          removed_lines: str | None = None) -> DataFrame:
+                          removed_lines: str | None = None, length: str | None = None) -> DataFrame:
     """``docs`` with each line that occurs on ``min_sites`` sites or more left only where it comes first.
 
     The occurrence that stays is the one in the document of least doc_id, so what copies share is
     kept once. Lines are compared without the spaces around them; empty lines stay. A null text
     stays null, a null site counts as one more site, and a document that loses every line keeps
     its row with an empty text. ``removed_lines`` names a column to add with the number of lines
-    taken out. Equal rows are treated alike.
+    taken out, and ``length`` one that holds the text's length in characters and follows changes.
+    Equal rows are treated alike.
 
     Sketches of the sites are built only for lines that occur ``min_sites`` times at least. Where
     a sketch's estimate is too near the threshold to decide, the sites are counted exactly.
@@ -65,10 +66,13 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, site: str
     cuts = cuts.select(F.col("doc").alias(f"{cut}_doc"), F.col("mark").alias(mark), cut)
     out = docs.join(cuts, (F.xxhash64(text) == F.col(mark)) & F.col("doc_id").eqNullSafe(F.col(f"{cut}_doc")), "left")
     clean = F.when(F.col(cut).isNull(), F.col("text")).otherwise(F.array_join(_kept(_lines(text), F.col(cut)), "\n"))
-    columns = [clean.alias(c) if c.lower() == "text" else F.col(f"`{c}`") for c in docs.columns]
+    out = out.select(*[clean.alias(c) if c.lower() == "text" else F.col(f"`{c}`") for c in docs.columns], F.size(cut).alias(cut))
+    if length:
+        kind = docs.schema[length].dataType
+        out = out.withColumn(length, F.when(F.col(cut) > 0, F.length("text").cast(kind)).otherwise(F.col(length)))
     if removed_lines:
-        columns.append(F.coalesce(F.size(cut), F.lit(0)).cast("long").alias(removed_lines))
-    return out.select(*columns)
+        out = out.withColumn(removed_lines, F.greatest(F.coalesce(cut, F.lit(0)), F.lit(0)).cast("long"))
+    return out.drop(cut)
 
 
 def widespread_line_report(spark: SparkSession, tables: str) -> DataFrame:
