@@ -99,17 +99,18 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     return (SMOOTHING + np.log(n / np.maximum(table[:COUNTERS], 1))).astype(np.float32)
 
 
-def _draw_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Random values that the sampling looks up by shingle: two gamma variates (the second as a log) and a uniform one."""
+def _draw_tables() -> tuple[np.ndarray, ...]:
+    """Random values that the sampling looks up by shingle: a gamma variate, its inverse, the log of another one, and a uniform one."""
     rng = np.random.Generator(np.random.PCG64(11))
     scale = rng.gamma(2, 1, _TABLE)
     # 64 keeps the logs positive, so that their bits sort like the numbers.
-    return scale.astype(np.float32), (np.log(rng.gamma(2, 1, _TABLE)) + 64 - scale).astype(np.float32), rng.random(_TABLE, np.float32)
+    log_c = np.log(rng.gamma(2, 1, _TABLE)) + 64 - scale
+    return tuple(x.astype(np.float32) for x in (scale, 1 / scale, log_c, rng.random(_TABLE)))
 
 
 def band_keys(chunk: Chunk, weights: np.ndarray, tables) -> np.ndarray:
     """One row of band keys for each text; texts without words have zeros."""
-    scale, log_c, shift = tables
+    scale, inverse, log_c, shift = tables
     n_texts = len(chunk.offsets) - 1
     out = np.zeros((n_texts, BANDS), np.uint64)
     keys, _ = text_shingles(find_words(chunk, LETTERS, LOWER), n_texts)
@@ -120,18 +121,27 @@ def band_keys(chunk: Chunk, weights: np.ndarray, tables) -> np.ndarray:
     text = (keys >> np.uint64(52)).astype(np.int64)
     log_weight = np.log(repeats * weights[_counter(keys)]).astype(np.float32)
     shingle = mix(keys & np.uint64((1 << 52) - 1))
-    identity = shingle & np.uint64(0xFFFFFFFF)
+    low, identity = shingle.astype(np.uint32), (shingle >> np.uint64(32)).astype(np.uint32)
     firsts, _ = _distinct(text)
-    for band in range(BANDS):
+    odd = (mix(np.arange(1, BANDS * DRAWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
+    for band, factors in enumerate(odd.reshape(BANDS, DRAWS)):
         key = np.full(len(firsts), band + 1, np.uint64)
-        for draw in range(DRAWS):
-            odd = np.uint64(int(mix(np.array([band * DRAWS + draw + 1], np.uint64))[0]) | 1)
-            at = (shingle * odd) >> np.uint64(48)
-            r, b = scale[at], shift[at]
-            step = np.floor(log_weight / r + b)
-            rank = (log_c[at] - r * (step - b)).view(np.uint32).astype(np.uint64)
-            drawn = identity ^ (step.astype(np.int64).astype(np.uint64) * odd >> np.uint64(32))
-            key = mix(key * np.uint64(31) + np.minimum.reduceat((rank << np.uint64(32)) | drawn, firsts) % np.uint64(1 << 32))
+        for factor in factors:
+            at = ((low * factor) >> np.uint32(16)).astype(np.intp)
+            b = shift.take(at)
+            step = inverse.take(at)
+            step *= log_weight
+            step += b
+            np.floor(step, out=step)
+            drawn = step.astype(np.int32).view(np.uint32)
+            drawn *= factor
+            drawn ^= identity
+            step -= b
+            step *= scale.take(at)
+            rank = (log_c.take(at) - step).view(np.uint32).astype(np.uint64)
+            rank <<= np.uint64(32)
+            rank |= drawn
+            key = mix(key * np.uint64(31) + (np.minimum.reduceat(rank, firsts) & np.uint64(0xFFFFFFFF)))
         out[text[firsts], band] = key
     return out
 

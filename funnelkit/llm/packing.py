@@ -8,9 +8,11 @@ sequences without talking to each other; only what is left in unfinished ones mo
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,9 @@ WASTE = 1 / 32
 # Workers whose unfinished sequences one worker of the next round joins.
 FAN_IN = 16
 # Most words whose tokens a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
+# Punctuation that is cut off a word's end before it is looked up.
+ENDINGS = ".,;:!?#$%&*|"
 
 PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary"
 
@@ -53,28 +57,40 @@ def cut(tokens: int) -> list[int]:
     return pieces
 
 
+def _remembered(path: str) -> dict[str, bytes]:
+    """The tokens of words that this process has met; a module of its own keeps them from task to task."""
+    module = sys.modules.setdefault("_tokens_of_words", ModuleType("_tokens_of_words"))
+    return vars(module).setdefault(path, {})
+
+
 def token_reader(path: str):
     """A function from texts to their token ids, as little-endian unsigned 32-bit bytes.
 
-    The tokenizer never joins characters over a space or a line break, so each word between them
-    is tokenised once and then looked up.
+    The tokenizer never joins characters over a space or a line break, nor a letter or digit with
+    punctuation behind it. So each word without such an ending is tokenised once and then looked up.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {}
+    known = _remembered(path)
+
+    def tokenise(words: list[str]) -> dict[str, bytes]:
+        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return {word: np.array(f.ids, "<u4").tobytes() for word, f in zip(words, found, strict=True)}
 
     def read(texts: list[str | None]) -> list[bytes]:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(known))
-        for at in range(0, len(new), 10_000):
-            words = new[at:at + 10_000]
-            for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([known[word] for word in words]) for words in split]
+        new = set().union(*split).difference(known)
+        stems = {word: stem for word in new if (stem := word.rstrip(ENDINGS)) and stem != word and stem[-1].isalnum()}
+        parts = new.difference(stems).union(stems.values(), {word[len(stem):] for word, stem in stems.items()}).difference(known)
+        fresh = tokenise(list(parts))
+        get = lambda part: fresh[part] if part in fresh else known[part]
+        fresh |= {word: get(stem) + get(word[len(stem):]) for word, stem in stems.items()}
+        if len(known) < REMEMBERED_WORDS:
+            known.update(fresh)
+            return [b"".join([known[word] for word in words]) for words in split]
+        return [b"".join([known[word] if word in known else fresh[word] for word in words]) for words in split]
 
     return read
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text worked on at a time, so that the arrays stay small; a longer text is taken whole.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 # Most texts in a chunk, so that a text's index fits into 12 bits.
 CHUNK_TEXTS = 1 << 12
 
