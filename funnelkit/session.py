@@ -6,8 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC day boundaries, adaptive re-planning, and JSON
-# objects with a repeated key read as the last value (as common JSON parsers do).
+# Settings every job relies on: UTC day boundaries, adaptive re-planning, JSON objects with a
+# repeated key read as the last value (as common JSON parsers do), and small batches for
+# Python workers, because a row may hold a long text.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
