@@ -68,6 +68,7 @@ def token_reader(path: str):
 
     The tokenizer never joins characters over a space or a line break, nor a letter or digit with
     punctuation behind it. So each word without such an ending is tokenised once and then looked up.
+    Beyond Latin-1, a letter may be rewritten as several characters, so such endings stay on.
     """
     from tokenizers import Tokenizer
 
@@ -82,7 +83,7 @@ def token_reader(path: str):
     def read(texts: list[str | None]) -> list[bytes]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         new = set().union(*split).difference(known)
-        stems = {word: stem for word in new if (stem := word.rstrip(ENDINGS)) and stem != word and stem[-1].isalnum()}
+        stems = {word: stem for word in new if (stem := word.rstrip(ENDINGS)) and stem != word and stem[-1] < "\u0100" and stem[-1].isalnum()}
         parts = new.difference(stems).union(stems.values(), {word[len(stem):] for word, stem in stems.items()}).difference(known)
         fresh = tokenise(list(parts))
         get = lambda part: fresh[part] if part in fresh else known[part]
