@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.text import ascii_lower
 
 # Standard base64 alphabet with padding, whole string.
-_BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def header_value(headers: Column, name: str) -> Column:

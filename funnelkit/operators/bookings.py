@@ -15,7 +15,6 @@ from funnelkit.functions.channels import TRACKED_CHANNELS, is_tracked
 from funnelkit.functions.text import strip_whitespace
 from funnelkit.functions.times import parse_instant
 from funnelkit.functions.urls import url_id
-from funnelkit.tables import small_side
 
 BOOKING_COLUMNS = [
     "booking_id", "invitee_name", "invitee_email", "channel", "campaign_raw", "event_type_url",
@@ -57,11 +56,10 @@ def _event_type_ids(parsed: DataFrame) -> DataFrame:
 
 
 def attach_mapped_channel(parsed: DataFrame, channel_map: DataFrame) -> DataFrame:
-    """Left-joins the event-type map (broadcast when provably small) as ``mapped_channel``."""
+    """Left-joins the event-type map as ``mapped_channel``."""
     mapping = channel_map.select(
         F.col("event_type_id").alias("_map_id"), F.col("channel").alias("mapped_channel")
     )
-    mapping = small_side(mapping)
     return parsed.join(mapping, parsed["event_type_id"] == mapping["_map_id"], "left").drop("_map_id")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from funnelkit.functions import json as J
 from funnelkit.functions.times import parse_instant
 from funnelkit.sources.raw_files import media_id_from_path, snapshot_kind
-from funnelkit.tables import small_side
 
 EVENTS_PER_PULL = 1000
 
@@ -135,12 +134,15 @@ def media_event_key_profile(events: DataFrame) -> DataFrame:
 
 
 def parse_cursors(cursors: DataFrame) -> DataFrame:
-    """(media_id, cursor) with the cursor text parsed as an instant (null when invalid)."""
-    return cursors.select("media_id", parse_instant(F.col("cursor")).alias("cursor"))
+    """(media_id, cursor) as instants: text is parsed (null when invalid), timestamps stay as they are."""
+    cursor = F.col("cursor")
+    if cursors.schema["cursor"].dataType.typeName() != "timestamp":
+        cursor = parse_instant(cursor)
+    return cursors.select("media_id", cursor.alias("cursor"))
 
 
 def _with_cursor(parsed_events: DataFrame, cursors: DataFrame) -> DataFrame:
-    c = small_side(parse_cursors(cursors).withColumnRenamed("media_id", "_c_media"))
+    c = parse_cursors(cursors).withColumnRenamed("media_id", "_c_media")
     return parsed_events.join(c, parsed_events["media_id"] == c["_c_media"], "left").drop("_c_media")
 
 
@@ -185,13 +187,13 @@ def advance_cursor(new: DataFrame, cursors: DataFrame) -> DataFrame:
 
 
 def media_pull_summary(events: DataFrame, cursors: DataFrame, new: DataFrame,
-                       k: int = EVENTS_PER_PULL) -> DataFrame:
+                       k: int | None = EVENTS_PER_PULL) -> DataFrame:
     """(media_id, new_events, landed_events) for every media in the cursors or the events."""
     tracked = cursors.select("media_id").unionByName(events.select("media_id")).distinct()
     counts = new.groupBy("media_id").agg(F.count(F.lit(1)).alias("_n"))
     out = tracked.join(counts, "media_id", "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
-    return out.select("media_id", n.alias("new_events"), F.least(n, F.lit(k)).cast("bigint").alias("landed_events"))
+    return out.select("media_id", n.alias("new_events"), (n if k is None else F.least(n, F.lit(k))).cast("bigint").alias("landed_events"))
 
 
 def media_visitor_reach_approx(events: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -15,7 +15,7 @@ from funnelkit.functions.times import parse_day
 from funnelkit.operators.documents import array_of_objects
 
 # A spend amount given as text must be a plain decimal number.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 SPEND_COLUMNS = ["date", "channel", "spend", "source_file"]
 

@@ -233,20 +233,17 @@ def rebuild_marts(spark: SparkSession, bookings: DataFrame, spend: DataFrame, le
                   marts_root: str) -> DataFrame:
     """Publish the seven marts under ``marts_root``; report (mart, status, error) for each.
 
-    The daily mart is published first and the trend and performance marts are built
-    from its published copy, so the daily aggregation runs once.
+    Each mart is built from the processed tables alone, so one that fails takes no other with it.
     """
-    def daily_published() -> DataFrame:
-        return spark.read.parquet(f"{marts_root}/daily_calls_booked_by_source")
-
     builders = [
         ("daily_calls_booked_by_source", lambda: M.daily_calls_booked_by_source(bookings)),
         ("cost_per_booking_by_channel", lambda: M.cost_per_booking_by_channel(spend, bookings)),
-        ("bookings_trend_over_time", lambda: M.bookings_trend_over_time(daily_published())),
+        ("bookings_trend_over_time", lambda: M.bookings_trend_over_time(M.daily_calls_booked_by_source(bookings))),
         ("channel_attribution", lambda: M.channel_attribution(bookings, spend)),
         ("booking_volume_by_timeslot", lambda: M.booking_volume_by_timeslot(bookings)),
         ("meeting_load_per_employee", lambda: M.meeting_load_per_employee(bookings)),
-        ("channel_performance_summary", lambda: M.channel_performance_summary(daily_published(), leads)),
+        ("channel_performance_summary", lambda: M.channel_performance_summary(
+            M.daily_calls_booked_by_source(bookings), leads)),
     ]
     return publish(spark, builders, marts_root)
 

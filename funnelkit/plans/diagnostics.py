@@ -14,7 +14,7 @@ from funnelkit.functions.channels import TRACKED_CHANNELS, source_of
 
 # Dotted IPv4 address: four groups of 1 to 3 digits, each at most 255.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9]|0[0-9]{1,2}|00[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 
 def channel_map_coverage(bookings: DataFrame, channel_map: DataFrame) -> DataFrame:

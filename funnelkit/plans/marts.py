@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.channels import source_of
 from funnelkit.functions.times import parse_day, utc_day
-from funnelkit.tables import small_side
 
 MART_NAMES = (
     "daily_calls_booked_by_source",
@@ -28,12 +27,22 @@ MART_NAMES = (
 
 # Money is summed as an exact decimal and only then turned into a double, so the
 # result does not depend on the order in which partitions add up.
-MONEY = "decimal(28,9)"
+MONEY = "decimal(26,9)"
 
 
-def money_sum(amount: Column) -> Column:
-    """Exact sum of amounts, returned as a double; null when every amount is null."""
-    return F.sum(amount.cast(MONEY)).cast("double")
+def money_sum(amount: Column, rows: Column | int = 1, share_of: Column | None = None) -> Column:
+    """Sum of amounts as a double, each counted for ``rows`` or divided by ``share_of``; null when all are null.
+
+    Amounts that a decimal can't hold unchanged (very large ones, or with more than nine
+    decimals) are summed as doubles beside the others, so none stops or bends the sum.
+    """
+    exact = amount.try_cast(MONEY)
+    fits = exact.cast("double") == amount.cast("double")
+    whole, rest = exact * rows, amount.cast("double") * rows
+    if share_of is not None:
+        whole, rest = exact / share_of, amount.cast("double") / share_of
+    parts = [F.sum(F.when(fits, whole)).cast("double"), F.sum(F.when(~F.coalesce(fits, F.lit(False)), rest))]
+    return F.when(F.count(amount) > 0, F.coalesce(parts[0], F.lit(0.0)) + F.coalesce(parts[1], F.lit(0.0)))
 
 
 def _with_day_and_source(bookings: DataFrame) -> DataFrame:
@@ -43,10 +52,8 @@ def _with_day_and_source(bookings: DataFrame) -> DataFrame:
 
 
 def _spend_side(spend: DataFrame) -> DataFrame:
-    """Spend keyed for joining; spend has one row per (channel, date), so it is small and bounded."""
-    return small_side(
-        spend.select(F.col("channel").alias("_s_channel"), F.col("date").alias("_s_date"), F.col("spend"))
-    )
+    """Spend keyed for joining; adaptive execution broadcasts it once its real size proves small."""
+    return spend.select(F.col("channel").alias("_s_channel"), F.col("date").alias("_s_date"), F.col("spend"))
 
 
 def daily_calls_booked_by_source(bookings: DataFrame) -> DataFrame:
@@ -72,8 +79,7 @@ def cost_per_booking_by_channel(spend: DataFrame, bookings: DataFrame) -> DataFr
         per_day, (spend["channel"] == per_day["_b_channel"]) & (spend["date"] == per_day["_day"]), "left"
     )
     totals = weighted.groupBy("channel").agg(
-        F.sum(F.col("spend").cast(MONEY) * F.coalesce(F.col("_n"), F.lit(1)).cast("int")).cast("double")
-        .alias("total_spend")
+        money_sum(F.col("spend"), F.coalesce(F.col("_n"), F.lit(1)).cast("int")).alias("total_spend")
     )
     distinct_ids = _bookings_on_spend_days(spend, keyed)
     out = totals.join(distinct_ids, totals["channel"].eqNullSafe(distinct_ids["_d_channel"]), "left")
@@ -149,12 +155,12 @@ def channel_attribution_split_spend(bookings: DataFrame, spend: DataFrame) -> Da
         s, (per_day["channel"] == s["_s_channel"]) & (per_day["booking_date"] == s["_s_date"]), "inner"
     ).select(
         F.col("channel").alias("_c"), F.col("booking_date").alias("_d"),
-        (F.coalesce(F.col("spend").cast(MONEY), F.lit(0).cast(MONEY)) / F.col("_rows").cast("int")).alias("_share"),
+        "spend", F.col("_rows").cast("int").alias("_rows"),
     )
     joined = b.join(shares, (b["channel"] == shares["_c"]) & (b["booking_date"] == shares["_d"]), "left")
     agg = joined.groupBy("source", F.col("campaign_raw").alias("campaign")).agg(
         F.count("booking_id").alias("bookings"),
-        F.coalesce(F.sum("_share").cast("double"), F.lit(0.0)).alias("total_spend"),
+        F.coalesce(money_sum(F.col("spend"), share_of=F.col("_rows")), F.lit(0.0)).alias("total_spend"),
     )
     return agg.select(
         "source", "campaign", "bookings", F.col("total_spend").cast("double"),

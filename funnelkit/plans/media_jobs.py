@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,52 +92,67 @@ def media_visitor_reach_approx_job(spark: SparkSession, tables: str) -> DataFram
     return MD.media_visitor_reach_approx(_events(spark, tables))
 
 
-def _rename_parts(spark: SparkSession, folder: str, file_name: str) -> None:
-    """Give each partition folder's single output file the raw area's file name."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    files = fs.listFiles(path, True)
-    while files.hasNext():
-        status = files.next()
-        p = status.getPath()
-        if p.getName().startswith("part-"):
-            fs.rename(p, jvm.org.apache.hadoop.fs.Path(p.getParent(), file_name))
+def _move_files(spark: SparkSession, staged: str, raw_root: str, file_name: str) -> dict[str, str]:
+    """Move each media's staged file to its place in the raw area; returns the errors by media.
+
+    A file that is there already comes from the same pull and stays.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    failed = {}
+    for status in fs.globStatus(path(f"{staged}/media_id=*/dt=*/part-*")) or []:
+        day = status.getPath().getParent()
+        media = day.getParent().getName()
+        target = path(f"{raw_root}/{media}/{day.getName()}/{file_name}")
+        try:
+            fs.mkdirs(target.getParent())
+            if not fs.exists(target) and not fs.rename(status.getPath(), target):
+                raise OSError(f"could not move {status.getPath()} to {target}")
+        except Exception as err:
+            log.exception("failed to land %s", media)
+            failed[unquote(media.removeprefix("media_id="))] = f"{type(err).__name__}: {err}"
+    return failed
+
+
+def stored_cursors(spark: SparkSession, cursor_table: str) -> DataFrame:
+    """(media_id, cursor) after all pulls so far."""
+    return spark.read.parquet(f"{cursor_table}/pull=*").groupBy("media_id").agg(F.max("cursor").alias("cursor"))
 
 
 def run_video_pull(spark: SparkSession, events: DataFrame, cursors: DataFrame, raw_root: str,
                    cursor_table: str, report_table: str, as_of: datetime | str,
-                   k: int = MD.EVENTS_PER_PULL) -> DataFrame:
+                   k: int | None = MD.EVENTS_PER_PULL) -> DataFrame:
     """One pull: land each media's newest ``k`` new events as one JSON array file, then move cursors.
 
-    Files go to ``{raw_root}/media_id={id}/dt={day}/events_{HHMMSS}.json``; the new
-    cursors are written only after the files, and the per-media counts are reported.
-    Returns the landed events with their raw keys.
+    Files go to ``{raw_root}/media_id={id}/dt={day}/events_{HHMMSS}.json`` beside those of earlier
+    pulls. New events beyond ``k`` are kept in ``{report_table}/backlog``. Cursors are written last,
+    as a part of their own that ``stored_cursors`` reads with the others; a media whose file could
+    not be landed keeps its cursor and is reported in ``{report_table}/failed``. Returns the landed
+    events with their raw keys.
     """
-    if not isinstance(k, int) or k < 1:
-        raise ValueError("a pull lands a bounded number of events per media; k must be a positive integer")
     moment = as_utc(as_of)
     day, stamp = moment.strftime("%Y-%m-%d"), moment.strftime("%H%M%S")
-    new = MD.new_events(events, cursors).persist()
-    try:
-        landed = MD.newest_events(new, k)
-        raw_key = F.concat(F.lit("raw/video_stats/media_id="), F.col("media_id"),
-                           F.lit(f"/dt={day}/events_{stamp}.json"))
-        landed = landed.withColumn("raw_key", raw_key)
-        landed.write.mode("overwrite").parquet(f"{report_table}/landed")
-        written = spark.read.parquet(f"{report_table}/landed")
-        files = written.groupBy("media_id").agg(
-            F.sort_array(F.collect_list(F.struct("rank", "event"))).alias("_events"))
-        body = F.concat(F.lit("["), F.array_join(F.transform("_events", lambda x: x["event"]), ", "), F.lit("]"))
-        files.select("media_id", F.lit(day).alias("dt"), body.alias("value")) \
-            .write.mode("overwrite").partitionBy("media_id", "dt").text(raw_root)
-        _rename_parts(spark, raw_root, f"events_{stamp}.json")
-        MD.advance_cursor(new, cursors).write.mode("overwrite").parquet(cursor_table)
-        MD.media_pull_summary(events, cursors, new, k).write.mode("overwrite").parquet(f"{report_table}/summary")
-    finally:
-        new.unpersist()
-    return written.drop("event")
+    pull = f"pull={day}T{stamp}"
+    ranked = MD.newest_events(MD.new_events(events, cursors), None)
+    raw_key = F.concat(F.lit("raw/video_stats/media_id="), F.col("media_id"), F.lit(f"/dt={day}/events_{stamp}.json"))
+    ranked.withColumn("raw_key", raw_key).write.mode("overwrite").parquet(f"{report_table}/new/{pull}")
+    new = spark.read.parquet(f"{report_table}/new/{pull}")
+    landed = new if k is None else new.filter(F.col("rank") <= k)
+    if k is not None:
+        new.filter(F.col("rank") > k).drop("raw_key").write.mode("overwrite").parquet(f"{report_table}/backlog/{pull}")
+
+    files = landed.groupBy("media_id").agg(F.sort_array(F.collect_list(F.struct("rank", "event"))).alias("_events"))
+    body = F.concat(F.lit("["), F.array_join(F.transform("_events", lambda x: x["event"]), ", "), F.lit("]"))
+    staged = new_work_dir(spark, "video-files")
+    files.select("media_id", F.lit(day).alias("dt"), body.alias("value")).write.partitionBy("media_id", "dt").text(staged)
+    failed = _move_files(spark, staged, raw_root, f"events_{stamp}.json")
+    spark.createDataFrame(list(failed.items()), "media_id string, error string") \
+        .write.mode("overwrite").parquet(f"{report_table}/failed/{pull}")
+
+    done = new.filter(~F.col("media_id").isin(list(failed))) if failed else new
+    MD.advance_cursor(done, cursors).write.mode("overwrite").parquet(f"{cursor_table}/{pull}")
+    MD.media_pull_summary(events, cursors, new, k).write.mode("overwrite").parquet(f"{report_table}/summary/{pull}")
+    return (landed.filter(~F.col("media_id").isin(list(failed))) if failed else landed).drop("event")
 
 
 def video_pull_run_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_PULL_AS_OF) -> DataFrame:

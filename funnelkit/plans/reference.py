@@ -14,14 +14,12 @@ _SQL_DIR = Path(__file__).with_name("sql")
 
 # Queries over the bookings table, the spend tables, or the landed tables directly.
 _NEEDS_BOOKINGS = {
-    "daily_calls_booked_by_source", "bookings_trend_over_time", "cost_per_booking_by_channel",
-    "cost_per_booking_true_spend", "channel_attribution", "channel_attribution_split_spend",
+    "daily_calls_booked_by_source", "bookings_trend_over_time", "cost_per_booking_true_spend", "channel_attribution_split_spend",
     "booking_volume_by_timeslot", "meeting_load_per_employee", "meeting_load_year_aware",
     "channel_performance_summary", "bookings_transform", "attribute_channel", "utm_quality_profile",
 }
 _NEEDS_SPEND = {
-    "cost_per_booking_by_channel", "cost_per_booking_true_spend", "channel_attribution",
-    "channel_attribution_split_spend", "flatten_spend", "spend_transform", "spend_dedup_keep_last",
+    "cost_per_booking_true_spend", "channel_attribution_split_spend", "flatten_spend", "spend_transform", "spend_dedup_keep_last",
     "spend_conflicts", "spend_dedup_stats", "spend_overlap_profile", "spend_conflict_sample",
 }
 _STANDALONE = {"lead_owner_missing_rate", "dead_letter_routing"}

@@ -7,6 +7,7 @@ described with the tables, not production secrets.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from funnelkit.operators import bookings as B
 from funnelkit.operators import deliveries as DL
 from funnelkit.operators import leads as L
+from funnelkit.operators.bookings import claimed_channel
 from funnelkit.plans import marts as M
 from funnelkit.session import new_work_dir
 from funnelkit.sources import landing
@@ -46,8 +48,17 @@ def _deliveries(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "deliveries")
 
 
-def triaged(deliveries: DataFrame, check_signatures: bool = True) -> DataFrame:
-    return DL.triage(deliveries, crm_key(), booking_key(), check_signatures=check_signatures)
+@dataclass(frozen=True)
+class Signing:
+    """How requests are verified: the two keys, and whether signatures are checked at all."""
+
+    crm: bytes = crm_key()
+    booking: bytes = booking_key()
+    check: bool = True
+
+
+def triaged(deliveries: DataFrame, signing: Signing = Signing()) -> DataFrame:
+    return DL.triage(deliveries, signing.crm, signing.booking, check_signatures=signing.check)
 
 
 def decode_deliveries_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,21 +96,21 @@ def delivery_triage_job(spark: SparkSession, tables: str) -> DataFrame:
     return DL.triage_report(triaged(_deliveries(spark, tables)))
 
 
-def land_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, endpoint: str | None = None) -> DataFrame:
-    """Triage requests, write every outcome, append accepted bodies to the landing log.
+def land_deliveries(spark: SparkSession, deliveries: DataFrame, root: str, endpoint: str | None = None,
+                    signing: Signing = Signing()) -> DataFrame:
+    """Triage requests once, keep every outcome, append accepted bodies to the landing log.
 
-    Writes ``{root}/triage`` and appends to ``{root}/landing`` (partitioned by landing
-    day). Returns the accepted writes as stored in the log.
+    Writes ``{root}/triage`` (with the channel each booking event claims) and appends to
+    ``{root}/landing`` (partitioned by landing day). Returns the log's writes, none if no
+    request was ever accepted.
     """
-    t = triaged(deliveries)
     if endpoint is not None:
-        t = t.filter(F.col("endpoint") == endpoint)
-    DL.triage_report(t).write.mode("overwrite").parquet(f"{root}/triage")
-    hints = DL.ingest_channel_hint(deliveries.filter(F.col("endpoint") == DL.BOOKING))
-    hints.write.mode("overwrite").parquet(f"{root}/channel_hints")
-    accepted = DL.accepted_writes(t)
-    landing.append_writes(accepted, f"{root}/landing")
-    return spark.read.parquet(f"{root}/landing")
+        deliveries = deliveries.filter(F.col("endpoint") == endpoint)
+    t = triaged(deliveries, signing)
+    hint = F.when(F.col("endpoint") == DL.BOOKING, claimed_channel(F.col("v")))
+    t.withColumn("channel_hint", hint).drop("v").write.mode("overwrite").parquet(f"{root}/triage")
+    landing.append_writes(DL.accepted_writes(spark.read.parquet(f"{root}/triage")), f"{root}/landing")
+    return spark.read.schema(landing.LANDING_SCHEMA).parquet(f"{root}/landing")
 
 
 def booking_webhook_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,12 +124,8 @@ def booking_webhook_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
 def crm_webhook_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
     """Land accepted CRM lead events and schedule each one's enrichment 600 s after receipt."""
     root = new_work_dir(spark, "crm-ingest")
-    t = triaged(_deliveries(spark, tables)).filter(F.col("endpoint") == DL.CRM)
-    DL.triage_report(t).write.mode("overwrite").parquet(f"{root}/triage")
-    landing.append_writes(DL.accepted_writes(t), f"{root}/landing")
-    messages = DL.crm_messages(t)
-    messages.select("delivery_id", "lead_id", "raw_key", "ingestion_date", "due_at") \
-        .write.mode("overwrite").parquet(f"{root}/pending")
+    land_deliveries(spark, _deliveries(spark, tables), root, endpoint=DL.CRM)
+    messages = DL.crm_messages(spark.read.parquet(f"{root}/triage"))
     messages.write.mode("overwrite").parquet(f"{root}/messages")
     return spark.read.parquet(f"{root}/messages").select(
         "delivery_id", "lead_id", "raw_key", "ingestion_date", "received_at", "due_at", "body")
@@ -136,8 +143,9 @@ def webhook_to_daily_bookings_job(spark: SparkSession, tables: str) -> DataFrame
     current = landing.current_view(logged)
     docs = current.select(F.col("raw_key").alias("source_file"), "body")
     bookings = B.flatten_bookings(docs, read_table(spark, tables, "channel_map"))
-    overwrite_if_not_empty(bookings, f"{root}/processed/bookings")
-    daily = M.daily_calls_booked_by_source(spark.read.parquet(f"{root}/processed/bookings"))
+    if overwrite_if_not_empty(bookings, f"{root}/processed/bookings"):
+        bookings = spark.read.parquet(f"{root}/processed/bookings")
+    daily = M.daily_calls_booked_by_source(bookings)
     daily.write.mode("overwrite").parquet(f"{root}/marts/daily_calls_booked_by_source")
     return spark.read.parquet(f"{root}/marts/daily_calls_booked_by_source")
 
@@ -154,14 +162,14 @@ def _messages(deliveries: DataFrame) -> DataFrame:
     return DL.crm_messages(triaged(_crm_only(deliveries)))
 
 
-def land_crm(spark: SparkSession, deliveries: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+def land_crm(spark: SparkSession, deliveries: DataFrame, root: str, signing: Signing = Signing()) -> tuple[DataFrame, DataFrame]:
     """Triage CRM requests once and write the accepted ones to ``{root}/crm_accepted``.
 
     Returns the delayed messages and the raw-area writes, both projections of that
     written table, so later steps read narrow columns from Parquet instead of
     decoding and verifying requests again.
     """
-    crm = triaged(_crm_only(deliveries)).filter(F.col("outcome") == DL.ACCEPTED).drop("v")
+    crm = triaged(_crm_only(deliveries), signing).filter(F.col("outcome") == DL.ACCEPTED).drop("v")
     crm.write.mode("overwrite").parquet(f"{root}/crm_accepted")
     accepted = spark.read.parquet(f"{root}/crm_accepted")
     return DL.crm_messages(accepted).drop("body"), DL.accepted_writes(accepted, DL.CRM)
@@ -191,7 +199,7 @@ def lead_owner_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_lead_enrichment(spark: SparkSession, deliveries: DataFrame, owner_records: DataFrame,
                         lead_table: str, outbox: str, pending: str, as_of: datetime | str,
-                        alerts_enabled: bool = True) -> tuple[DataFrame, DataFrame]:
+                        alerts_enabled: bool = True, signing: Signing = Signing()) -> tuple[DataFrame, DataFrame]:
     """One enrichment run: append new leads (insert only) and their alerts, keep pending messages.
 
     The lead table and outbox are folders of ``run=...`` parts. A run compares against
@@ -202,7 +210,7 @@ def run_lead_enrichment(spark: SparkSession, deliveries: DataFrame, owner_record
     """
     run = "run=" + L.processed_at_text(as_of).replace(":", "").replace("+", "p")
     existing = read_drifting_parquet(spark, lead_table).filter(F.col("run") != run[4:]).select("lead_id")
-    messages, writes = land_crm(spark, deliveries, f"{pending}/_landed/{run}")
+    messages, writes = land_crm(spark, deliveries, f"{pending}/_landed/{run}", signing)
     new_leads = L.enrich_new_leads(messages, writes, existing, owner_records, as_of)
     new_leads.write.mode("overwrite").parquet(f"{lead_table}/{run}")
     L.delayed_lead_release(messages, as_of).filter(~F.col("released")).drop("released") \

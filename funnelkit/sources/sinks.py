@@ -30,7 +30,7 @@ def overwrite_if_not_empty(df: DataFrame, path: str) -> bool:
 
 
 def publish(spark: SparkSession, builders: list[tuple[str, Callable[[], DataFrame]]], root: str) -> DataFrame:
-    """Fully replace each named table under ``root`` (even when empty) and register it by name.
+    """Fully replace each named table (even when empty), stored under ``root`` and listed in the catalog.
 
     A failure of one table is recorded and does not stop the others. Returns
     (mart, status, error) in the given order.
@@ -39,10 +39,9 @@ def publish(spark: SparkSession, builders: list[tuple[str, Callable[[], DataFram
     for name, build in builders:
         try:
             path = f"{root.rstrip('/')}/{name}"
-            build().write.mode("overwrite").parquet(path)
-            spark.read.parquet(path).createOrReplaceTempView(name)
+            build().write.mode("overwrite").option("path", path).saveAsTable(name)
             report.append((name, "success", None))
         except Exception as err:
             log.exception("failed to publish %s", name)
-            report.append((name, "failed", f"{type(err).__name__}: {err}"[:2000]))
+            report.append((name, "failed", f"{type(err).__name__}: {err}"))
     return spark.createDataFrame(report, PUBLISH_SCHEMA)

@@ -124,8 +124,9 @@ def enrich_stream(spark: SparkSession, deliveries_stream: DataFrame, root: str,
         if previous is not None:
             candidates = candidates.unionByName(previous.select(*PENDING_SCHEMA.fieldNames()))
         bound = min(clock(), _EPOCH + timedelta(microseconds=max(seen, 0)))
-        due = candidates.filter(F.col("due_at") <= timestamp_literal(bound))
-        candidates.filter(F.col("due_at") > timestamp_literal(bound)).write.mode("overwrite") \
+        # A write received at the due time itself may still come with the next batch.
+        due = candidates.filter(F.col("due_at") < timestamp_literal(bound))
+        candidates.filter(F.col("due_at") >= timestamp_literal(bound)).write.mode("overwrite") \
             .parquet(f"{p['pending']}/batch={batch_id}")
         _enrich(spark, root, due, stored_leads, owner_records, label, clock())
 

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from funnelkit.operators import media as MD
 from funnelkit.streaming.common import latest_version, run_until_caught_up
-from funnelkit.tables import small_side
 
 STATE_SCHEMA = T.StructType([
     T.StructField("media_id", T.StringType()),
@@ -38,7 +37,7 @@ def keep_against_moving_cursor(events: DataFrame, cursors: DataFrame, state: Dat
     pulls = parsed.groupBy("media_id", "pulled_at").agg(F.max("received_at").alias("_pmax"))
     earlier = Window.partitionBy("media_id").orderBy("pulled_at").rowsBetween(Window.unboundedPreceding, -1)
     pulls = pulls.withColumn("_batch_before", F.max("_pmax").over(earlier))
-    base = small_side(MD.parse_cursors(cursors).withColumnRenamed("cursor", "_c0"))
+    base = MD.parse_cursors(cursors).withColumnRenamed("cursor", "_c0")
     pulls = pulls.join(state, "media_id", "left").join(base, "media_id", "left")
     same_pull = F.col("last_pull").isNotNull() & (F.col("pulled_at") <= F.col("last_pull"))
     cursor = F.when(same_pull, F.greatest("_c0", "max_before")).otherwise(

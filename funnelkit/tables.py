@@ -4,55 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-# Tables whose rows are whole documents that every job parses.
-DOCUMENT_TABLES = frozenset({"booking_files", "spend_files", "deliveries", "video_events", "video_snapshots"})
+from funnelkit.session import configure
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``{folder}/{name}.parquet``; document tables are spread.
+    """The table ``name`` stored as ``{folder}/{name}.parquet``.
 
     Also applies the session settings the jobs rely on (UTC days among them), so a job
     started from any session computes the same days.
     """
-    from funnelkit.session import configure
-
     configure(spark)
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in DOCUMENT_TABLES else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its scan has fewer splits than the cluster has cores.
-
-    A small file with one row group is one split, so parsing its documents would run
-    in a single task. Large inputs already have more splits than cores and pass
-    through untouched, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-# Largest estimated size of a side that is broadcast explicitly.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (an upper bound for file scans and their filters)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def small_side(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """``df`` marked for broadcast when its estimated size is at most ``limit_bytes``.
-
-    The check reads plan statistics only, no data. Larger inputs are returned
-    unmarked, so the planner falls back to a shuffled join (and adaptive execution
-    may still broadcast it once the real size is known).
-    """
-    from pyspark.sql import functions as F
-
-    if estimated_bytes(df) <= limit_bytes:
-        return F.broadcast(df)
-    return df
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
