@@ -37,7 +37,7 @@ _BLOCKS = frozenset("""address article aside blockquote body center dd details d
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol option p pre section select summary table
 tbody td tfoot th thead tr ul caption legend""".split())
 # Elements whose content is not text of the page.
-_SILENT = frozenset("head script style noscript template textarea iframe svg math object audio video canvas select button".split())
+_SILENT = frozenset("head title script style noscript template textarea iframe svg math object audio video canvas select button".split())
 _ASIDE = frozenset("nav footer aside form menu dialog".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in class, id and role attributes that name what surrounds an article.

@@ -191,7 +191,7 @@ def pack(docs: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:
     schema = f"{PIECE}, sequence_id bigint, offset bigint"
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = written(docs.mapInArrow(tokenise, schema), "packed")
-    done, workers, level = [], docs.rdd.getNumPartitions(), 0
+    done, workers, level = [], max(docs.rdd.getNumPartitions(), 1), 0
     while True:
         done.append(rows.filter("sequence_id is not null"))
         if level and workers == 1:
