@@ -8,6 +8,7 @@ sequences without talking to each other; only what is left in unfinished ones mo
 from __future__ import annotations
 
 import os
+import struct
 import sys
 import zlib
 from collections import defaultdict
@@ -78,7 +79,7 @@ def token_reader(path: str):
 
     def tokenise(words: list[str]) -> dict[str, bytes]:
         found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: np.array(f.ids, "<u4").tobytes() for word, f in zip(words, found, strict=True)}
+        return {word: struct.pack(f"<{len(ids)}I", *ids) for word, ids in zip(words, (f.ids for f in found), strict=True)}
 
     def read(texts: list[str | None]) -> list[bytes]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
