@@ -13,7 +13,7 @@ def spark():
     session = build_session("local[*]", app="funnelkit-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="funnelkit-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="funnelkit-tests-"))
     yield session
 
 
