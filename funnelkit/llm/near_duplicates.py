@@ -183,8 +183,9 @@ def near_duplicate_classes(docs: DataFrame, name: str = "class_id") -> DataFrame
 
     In every bucket of texts that agree in a band, all are compared with the bucket's least
     text, which then leaves the bucket. This goes on, with four times as many such pivots in each
-    round, while a bucket holds texts of different classes. So no link between classes is missed,
-    and a group of copies is settled after the first rounds without forming its pairs.
+    round, while a bucket holds texts of different classes; texts already in one class aren't
+    compared again. So no link between classes is missed, and a group of copies is settled after
+    the first rounds without forming its pairs.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -203,7 +204,7 @@ def near_duplicate_classes(docs: DataFrame, name: str = "class_id") -> DataFrame
 
     keys = nodes.select("node", F.explode("bands").alias("key")).filter("key <> 0")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    buckets = written(keys.join(shared, "key"), "buckets")
+    buckets = written(keys.join(shared, "key").withColumn("root", F.col("node")), "buckets")
     texts = docs.withColumn("node", F.md5("text")).join(buckets.select("node").distinct(), "node", "left_semi")
     texts = written(texts.groupBy("node").agg(F.first("text").alias("text")), "compared_texts")
 
@@ -214,18 +215,19 @@ def near_duplicate_classes(docs: DataFrame, name: str = "class_id") -> DataFrame
     labels, pivots = None, 1
     while not buckets.isEmpty():
         order = Window.partitionBy("key").orderBy("node")
-        least = (buckets.groupBy("key").agg(F.min("node").alias("a")) if pivots == 1 else
-                 buckets.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= pivots).select("key", F.col("node").alias("a")))
-        pairs = (buckets.join(least, "key").filter("node > a").select("a", F.col("node").alias("b")).distinct()
+        least = (buckets.groupBy("key").agg(F.min("node").alias("a")).withColumn("a_root", F.col("a")) if pivots == 1 else
+                 buckets.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= pivots)
+                 .select("key", F.col("node").alias("a"), F.col("root").alias("a_root")))
+        pairs = (buckets.join(least, "key").filter("node > a and root <> a_root").select("a", F.col("node").alias("b")).distinct()
                  .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
                  .join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a"))
         found = (pairs.select("a", "b", similar("left", "right").alias("similarity")).filter(F.col("similarity") >= SIMILARITY)
                  .select("a", "b"))
         labels = components(found) if labels is None else _merge(labels, found)
-        rest = buckets.join(least.withColumnRenamed("a", "node"), ["key", "node"], "left_anti").join(labels, "node", "left")
+        rest = buckets.drop("root").join(least.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti").join(labels, "node", "left")
         rest = rest.select("key", "node", F.coalesce("root", "node").alias("root"))
         mixed = rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
-        buckets = written(rest.select("key", "node").join(mixed, "key"), "buckets")
+        buckets = written(rest.join(mixed, "key"), "buckets")
         pivots *= 4
     if labels is None:
         return nodes.select("doc_id", F.col("node").alias("text_md5"), F.col("doc_id").alias(name))
