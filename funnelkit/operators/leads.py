@@ -123,6 +123,21 @@ def parse_owner_records(owner_records: DataFrame) -> DataFrame:
     )
 
 
+def fill_missing_owners(leads: DataFrame, owner_records: DataFrame) -> DataFrame:
+    """``leads`` with null or empty owner, email and funnel taken from the owner records, and ``filled``.
+
+    Only non-empty JSON strings of readable records are taken, unchanged; a stored value is never
+    replaced. ``filled`` tells whether the record gave any of the three.
+    """
+    fields = ["lead_owner", "lead_email", "funnel"]
+    parsed = J.with_parsed(owner_records, "body").filter(J.is_object_text(F.col("body"), F.col("v")))
+    records = parsed.select("lead_id", *[J.non_empty(J.string_of(F.col("v"), f"$.{c}")).alias(f"_{c}") for c in fields])
+    joined = leads.join(records, "lead_id", "left")
+    takes = {c: J.non_empty(F.col(c)).isNull() & F.col(f"_{c}").isNotNull() for c in fields}
+    values = [F.when(takes[c], F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in takes else F.col(c) for c in leads.columns]
+    return joined.select(*values, (takes["lead_owner"] | takes["lead_email"] | takes["funnel"]).alias("filled"))
+
+
 def lead_owner_lookup(messages: DataFrame, owner_records: DataFrame) -> DataFrame:
     """(lead_id, lead_owner, lead_email, funnel, found) for every distinct lead among messages."""
     leads = messages.select("lead_id").distinct()

@@ -7,7 +7,7 @@ aggregation, so the media holding most events never lands in a single task whole
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions import json as J
@@ -201,3 +201,37 @@ def media_visitor_reach_approx(events: DataFrame, relative_error: float = 0.01)
     e = _objects(events, "event").withColumn("_visitor", J.string_of(F.col("v"), "$.visitor_key"))
     return e.filter(F.col("_visitor").isNotNull()).groupBy("media_id").agg(
         F.approx_count_distinct("_visitor", relative_error).cast("double").alias("visitors_estimate"))
+
+
+def media_performance(events: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each media's current name, duration and play count beside its distinct events, viewers and mean share watched.
+
+    The newest readable snapshot of each kind gives the current values, even where it lacks one. A
+    viewer counts with the greatest share of the media they watched. Events pulled twice count once,
+    and media known only from unreadable documents have a row too.
+    """
+    def newest(kind: str, *values: Column) -> DataFrame:
+        docs = _objects(snapshots_of_kind(snapshots, kind), "body").select("media_id", "written_at", "source_file", F.struct(*values).alias("s"))
+        return docs.groupBy("media_id").agg(F.max_by("s", F.struct("written_at", "source_file")).alias("s")).select("media_id", "s.*")
+
+    v = F.col("v")
+    plays = J.field(v, "$.stats.play_count")
+    metadata = newest("metadata", J.string_of(v, "$.name").alias("name"), J.number_of(v, "$.duration").alias("duration"))
+    engagement = newest("engagement", F.when(F.schema_of_variant(plays) == "BIGINT", F.try_variant_get(plays, "$", "bigint")).alias("play_count"))
+
+    # One row per event and one per viewer, so that a single pass counts both without gathering a media in one task.
+    fields = media_event_fields(events).select("media_id", F.explode(F.array(
+        F.struct(F.lit(False).alias("is_viewer"), F.col("event_key").alias("key"), F.lit(None).cast("double").alias("viewed")),
+        F.struct(F.lit(True).alias("is_viewer"), F.col("visitor_key").alias("key"), F.col("percent_viewed").alias("viewed")))).alias("e"))
+    distinct = fields.select("media_id", "e.*").filter("key is not null").groupBy("media_id", "is_viewer", "key").agg(F.max("viewed").alias("viewed"))
+    counts = distinct.groupBy("media_id").agg(
+        F.count_if(~F.col("is_viewer")).alias("events"), F.count_if("is_viewer").alias("viewers"), F.avg("viewed").alias("mean_viewed"))
+
+    media = events.select("media_id")
+    for kind in ("metadata", "engagement"):
+        media = media.union(snapshots_of_kind(snapshots, kind).select("media_id"))
+    joined = media.filter("media_id is not null").distinct()
+    for part in (metadata, engagement, counts):
+        joined = joined.join(part, "media_id", "left")
+    return joined.select("media_id", "name", "duration", "play_count", F.coalesce("events", F.lit(0)).alias("events"),
+                         F.coalesce("viewers", F.lit(0)).alias("viewers"), "mean_viewed")

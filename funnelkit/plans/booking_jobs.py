@@ -317,3 +317,17 @@ def spend_pull_run_job(spark: SparkSession, tables: str) -> DataFrame:
     root = new_work_dir(spark, "spend-pull")
     return run_spend_pull(spark, read_table(spark, tables, "spend_files"), read_table(spark, tables, "spend_index"),
                           root, "2025-03-02", "2026-02-28")
+
+
+def spend_provider_files_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed spend files after a pull that fetches the provider's published ones.
+
+    Files landed earlier stay as they were. A listed file that the provider lacks is tried again by the next pull.
+    """
+    root = new_work_dir(spark, "spend-pull")
+    landed = read_table(spark, tables, "spend_files")
+    run_spend_pull(spark, landed, read_table(spark, tables, "spend_index"), root, "2025-03-02", "2026-02-28",
+                   read_table(spark, tables, "spend_provider_files"))
+    fetched = spark.read.schema("source_file string, body string").parquet(f"{root}/spend_files")
+    return landed.select("source_file", "body", F.lit(False).alias("landed_now")).union(
+        fetched.select("source_file", "body", F.lit(True)))

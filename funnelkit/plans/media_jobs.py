@@ -92,6 +92,11 @@ def media_visitor_reach_approx_job(spark: SparkSession, tables: str) -> DataFram
     return MD.media_visitor_reach_approx(_events(spark, tables))
 
 
+def media_performance_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    """What each media is called now, how often it was played and how far its viewers watched."""
+    return MD.media_performance(_events(spark, tables), read_table(spark, tables, "video_snapshots"))
+
+
 def _move_files(spark: SparkSession, staged: str, raw_root: str, file_name: str) -> dict[str, str]:
     """Move each media's staged file to its place in the raw area; returns the errors by media.
 

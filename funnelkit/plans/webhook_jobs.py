@@ -250,3 +250,21 @@ def dead_letter_routing_job(spark: SparkSession, tables: str) -> DataFrame:
 def lead_owner_missing_rate_job(spark: SparkSession, tables: str) -> DataFrame:
     """Share of stored leads without owner and without email."""
     return L.lead_owner_missing_rate(read_table(spark, tables, "stored_leads"))
+
+
+def backfill_lead_owners(leads: DataFrame, owner_records: DataFrame, lead_table: str) -> DataFrame:
+    """Look up missing owners again and replace the table at ``lead_table``; returns the leads with ``filled``.
+
+    The result is written elsewhere first, so ``leads`` may be read from ``lead_table`` itself.
+    """
+    spark, staged = leads.sparkSession, new_work_dir(leads.sparkSession, "owner-backfill")
+    L.fill_missing_owners(leads, owner_records).write.parquet(staged)
+    result = spark.read.parquet(staged)
+    overwrite_if_not_empty(result.drop("filled"), lead_table)
+    return result
+
+
+def lead_owner_backfill_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored leads after a second look-up of missing owners, emails and funnels."""
+    table = new_work_dir(spark, "leads") + "/stored_leads"
+    return backfill_lead_owners(read_table(spark, tables, "stored_leads"), read_table(spark, tables, "owner_records"), table)
