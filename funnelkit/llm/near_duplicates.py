@@ -174,12 +174,13 @@ def weighted_similarity(left: pa.Array, right: pa.Array, weights: np.ndarray) ->
 
 
 def near_duplicate_classes(docs: DataFrame, name: str = "class_id") -> DataFrame:
-    """``docs`` (doc_id, text) as rows (doc_id, text_md5, ``name``): near copies share a class.
+    """``docs`` (doc_id, text) as rows (doc_id, text_md5, ``name``, root): near copies share a class.
 
     A class is a connected component of texts linked by a similarity of 0.8 or more, named by
-    its least doc_id. Equal texts always share a class; null counts as the empty text. Texts
-    without words share a class only with their exact copies. The result has one row for each
-    distinct text.
+    its least doc_id. Where ids are null or repeated, classes can share that name, but never their
+    ``root``, the key of one of their texts. Equal texts always share a class; null counts as the
+    empty text. Texts without words share a class only with their exact copies. The result has one
+    row for each distinct text.
 
     In every bucket of texts that agree in a band, all are compared with the bucket's least
     text, which then leaves the bucket. This goes on, with four times as many such pivots in each
@@ -230,10 +231,10 @@ def near_duplicate_classes(docs: DataFrame, name: str = "class_id") -> DataFrame
         buckets = written(rest.join(mixed, "key"), "buckets")
         pivots *= 4
     if labels is None:
-        return nodes.select("doc_id", F.col("node").alias("text_md5"), F.col("doc_id").alias(name))
+        return nodes.select("doc_id", F.col("node").alias("text_md5"), F.col("doc_id").alias(name), F.col("node").alias("root"))
     placed = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = placed.groupBy("root").agg(F.min("doc_id").alias(name))
-    return placed.join(names, "root").select("doc_id", F.col("node").alias("text_md5"), name)
+    return placed.join(names, "root").select("doc_id", F.col("node").alias("text_md5"), name, "root")
 
 
 def _merge(labels: DataFrame, found: DataFrame) -> DataFrame:
@@ -251,13 +252,14 @@ def _merge(labels: DataFrame, found: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class, unchanged: the one with the least id (of equal rows, one).
 
-    Documents without an id stay only where their whole class has none.
+    Documents without an id stay only where their whole class has none. Different classes each keep
+    a document, also where those have the same id or none.
     """
     text_key, rank = fresh_name(docs, "text_key"), fresh_name(docs, "copy_rank")
-    first = near_duplicate_classes(docs).filter("doc_id <=> class_id").select(
-        F.col("text_md5").alias(text_key), F.col("class_id").alias(rank))
+    first = near_duplicate_classes(docs).filter("doc_id <=> class_id").groupBy("root").agg(
+        F.min("text_md5").alias(text_key), F.first("class_id").alias(rank)).drop("root")
     kept = docs.withColumn(text_key, F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")))).join(first, text_key)
-    return kept.filter(F.col("doc_id").eqNullSafe(F.col(rank))).drop(text_key, rank).dropDuplicates(["doc_id"])
+    return kept.filter(F.col("doc_id").eqNullSafe(F.col(rank))).dropDuplicates([text_key]).drop(text_key, rank)
 
 
 def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -107,6 +107,14 @@ def test_near_copies_share_a_class(spark, odd, empty):
     assert sorted(str(r.doc_id) for r in drop_near_duplicates(odd).collect()) == ["1", "3", "4", "5", "6", "7", "8", "None"]
 
 
+def test_each_class_keeps_a_document_whatever_its_id(spark):
+    texts = [prose(i, 80) for i in range(6)]
+    near = " ".join(texts[0].split()[:-1] + ["changed"])
+    docs = table(spark, [*[(None, t) for t in texts[:3]], (None, near), (None, texts[1]), (7, texts[3]), (7, texts[4]), (7, texts[4]), (8, texts[5]), (None, texts[5])])
+    kept = Counter((r.doc_id, r.text if r.text != near else texts[0]) for r in drop_near_duplicates(docs).collect())
+    assert kept == Counter([*[(None, t) for t in texts[:3]], (7, texts[3]), (7, texts[4]), (8, texts[5])])
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 120)] + [(119, 200), (7, 7), (1, 0), (None, 3)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
