@@ -135,6 +135,14 @@ def test_widespread_lines_stay_once(spark, odd, empty):
     assert same.columns == odd.columns and Counter(same.select("doc_id", "text").collect()) == Counter(odd.select("doc_id", "text").collect())
 
 
+def test_long_lines_stay_once_from_two_sites_on(spark):
+    spaced, short, unspaced, own = prose(70, 50), prose(71, 49), "".join(chr(0x4E00 + i) for i in range(100)), prose(72, 60)
+    # Documents 0 and 12 are of one site, the others of one each.
+    texts = [(0, f"{own}\n{spaced}"), (1, f"{short}\n {spaced}"), (2, f"{short}\n{unspaced}"), (3, f"{unspaced}\nend"), (12, own)]
+    clean = {r.doc_id: r.text for r in drop_widespread_lines(table(spark, texts)).collect()}
+    assert clean == {0: f"{own}\n{spaced}", 1: short, 2: f"{short}\n{unspaced}", 3: "end", 12: own}
+
+
 def test_item_passages_are_found_word_by_word(spark, odd, empty):
     items = {1: prose(50, 40), 2: prose(51, 13), 3: "Short One", 4: None, 5: "...", 6: prose(50, 40), 7: "solo", 8: prose(52, 25)}
     cut = lambda i, a, b: " ".join(items[i].split()[a:b])
