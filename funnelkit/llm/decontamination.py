@@ -35,9 +35,10 @@ def _clean(data: np.ndarray) -> bytes:
 def item_windows(texts: pa.Array) -> pa.Array:
     """Each item's words and the hashes of its shingles, which are as short as the item if need be."""
     words, tokens = [], []
-    for chunk in chunks(texts, 1):
+    # One row at a time, since a chunk can hold several short texts.
+    for chunk in (next(chunks(texts.slice(row, 1))) for row in range(len(texts))):
         found = find_words(chunk, LETTERS, LOWER)
-        words.append([w.decode() for w in _clean(chunk.data).split()] if len(chunk.offsets) == 2 else [])
+        words.append([w.decode() for w in _clean(chunk.data).split()])
         tokens.append(shingles(found, min(SHINGLE, max(len(found.hashes), 1)))[0].view(np.int64))
     return pa.StructArray.from_arrays([pa.array(words, pa.list_(pa.string())), pa.array(tokens, pa.list_(pa.int64()))], ["words", "tokens"])
 

@@ -6,12 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.llm.boosting import fit_trees
 from funnelkit.llm.components import components
-from funnelkit.llm.decontamination import drop_contaminated, item_hits
+from funnelkit.llm.decontamination import drop_contaminated, item_hits, item_windows
 from funnelkit.llm.frames import row_key
 from funnelkit.llm.line_spread import drop_widespread_lines
 from funnelkit.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -171,6 +172,14 @@ def test_item_passages_are_found_word_by_word(spark, odd, empty):
     assert drop_contaminated(odd, bench.limit(0)).count() == len(ODD)
 
 
+def test_items_keep_their_places_beside_empty_ones():
+    texts = [None, None, "", "a", "", "Two words", None, "b", "c", ""]
+    for column in (pa.array(texts), pa.array(["x", *texts]).slice(1)):
+        found = item_windows(column).to_pylist()
+        assert [f["words"] for f in found] == [(t or "").lower().split() for t in texts]
+        assert [len(f["tokens"]) for f in found] == [int(bool(t)) for t in texts]
+
+
 def _plain_spans(text):
     digits = lambda s: re.sub("[^0-9]", "", s)
     luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(d))) % 10 == 0
