@@ -1,8 +1,9 @@
 """Extracts the main text of web pages by rules about their blocks.
 
 A first pass settles the clear blocks by their place in the page, their share of link text, their
-length and their share of stop words. Short blocks that tell too little take, in a second pass,
-the label of the nearest settled block.
+length and their share of stop words. In a page whose language has other stop words, length and
+links decide. Short blocks that tell too little take, in a second pass, the label of the nearest
+settled block.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ al como con del el ella esta este la las lo los más no para pero por que se sin
 LONG_BLOCK = 140
 MOST_LINKS = 0.4
 FEWEST_STOP_WORDS, MANY_STOP_WORDS = 0.05, 0.15
+# A page with a smaller share of stop words is in none of these languages.
+KNOWN_LANGUAGE = 0.1
 
 # Elements that begin and end a block of text.
 _BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption
@@ -53,6 +56,8 @@ _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
+# Characters of scripts that say in one what others say in about three.
+_DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -65,6 +70,8 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    words: int = 0
+    stop_words: int = 0
 
     def verdict(self) -> bool | None:
         """True for main text, False for surroundings, None if the block tells too little."""
@@ -75,12 +82,23 @@ class Block:
             # A paragraph of an article may consist of a link; a list of links outside it may not stay.
             return None if self.region is not None else False
         words = _WORD.findall(self.text.lower())
-        share = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+        self.words, self.stop_words = len(words), sum(w in STOP_WORDS for w in words)
+        share = self.stop_words / max(self.words, 1)
         if length >= LONG_BLOCK:
             return True if share >= FEWEST_STOP_WORDS or self.region is not None else None
         return True if share >= MANY_STOP_WORDS and length >= LONG_BLOCK // 2 else None
 
 
+def _settle_other_languages(blocks: list[Block], verdicts: list[bool | None]) -> None:
+    """Take long undecided blocks for main text if the page as a whole has hardly any known stop words."""
+    if sum(b.stop_words for b in blocks) >= KNOWN_LANGUAGE * sum(b.words for b in blocks):
+        return
+    for i, block in enumerate(blocks):
+        length = len(block.text) + 2 * len(_DENSE.findall(block.text))
+        if verdicts[i] is None and length >= LONG_BLOCK and block.linked <= MOST_LINKS * len(block.text):
+            verdicts[i] = True
+
+
 def _named(attributes: str) -> set[str]:
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
     return {*names.split(), *re.split(r"[^a-z]+", names)} if names else set()
@@ -162,6 +180,7 @@ def main_text(page: str | None) -> str:
     """The main text of a page, one line for each block; empty for a page without any."""
     blocks = find_blocks(page or "")
     verdicts = [b.verdict() for b in blocks]
+    _settle_other_languages(blocks, verdicts)
     # Where the page marks its article, text outside is not part of it.
     marked = any(b.region is not None and not b.outside for b in blocks)
     if marked:

@@ -59,6 +59,17 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+# Made-up paragraphs in languages whose stop words aren't listed.
+@pytest.mark.parametrize("article", [
+    "Весной жители города собираются на берегу реки, чтобы посадить молодые деревья и послушать рассказы старых рыбаков. " * 2,
+    "Wiosną mieszkańcy miasta spotykają się nad rzeką, żeby posadzić młode drzewa oraz posłuchać opowieści starych rybaków. " * 2,
+    "春天，城里的居民聚集在河边，种下小树，听老渔夫讲故事。孩子们在草地上奔跑，大人们准备午餐，直到太阳下山才回家。",
+])
+def test_main_text_in_other_languages(article):
+    page = f"<div><a href=a>Menu</a></div><nav>Nav</nav><div><p>{article}</p><p>{article}</p></div><footer>Foot</footer>"
+    assert main_text(page) == f"{article.strip()}\n{article.strip()}"
+
+
 def test_main_text_of_a_table_and_of_a_very_long_page(spark):
     pages = spark.createDataFrame([(1, "u", "<p>" + "word " * 200_000, "", ""), (1, "u", None, "", "")], PAGES)
     assert sorted(r.n for r in with_main_text(pages).select(F.length("text").alias("n")).collect()) == [0, 999_999]
