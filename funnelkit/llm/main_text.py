@@ -41,6 +41,8 @@ figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol o
 tbody td tfoot th thead tr ul caption legend""".split())
 # Elements whose content is not text of the page.
 _SILENT = frozenset("head title script style noscript template textarea iframe svg math object audio video canvas select button".split())
+# Those of them whose content is raw text, so that without an end tag they reach to the end of the page.
+_RAW = frozenset("title script style textarea iframe".split())
 _ASIDE = frozenset("nav footer aside form menu dialog".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in class, id and role attributes that name what surrounds an article.
@@ -56,6 +58,7 @@ _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
+_SILENT_TAG = re.compile(rf"<(/?)({'|'.join(sorted(_SILENT - _RAW))})(?=[\s/>])[^>]*>", re.I)
 # Characters of scripts that say in one what others say in about three.
 _DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
@@ -99,6 +102,20 @@ def _settle_other_languages(blocks: list[Block], verdicts: list[bool | None]) ->
             verdicts[i] = True
 
 
+def _silent_ends(page: str) -> dict[int, int]:
+    """Where each element without text of the page ends, by where it begins; those never closed are left out."""
+    ends: dict[int, int] = {}
+    begun: dict[str, list[int]] = {}
+    for tag in _SILENT_TAG.finditer(page):
+        begins = begun.setdefault(tag[2].lower(), [])
+        if not tag[1]:
+            if not tag[0].endswith("/>"):
+                begins.append(tag.start())
+        elif begins:
+            ends[begins.pop()] = tag.end()
+    return ends
+
+
 def _named(attributes: str) -> set[str]:
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
     return {*names.split(), *re.split(r"[^a-z]+", names)} if names else set()
@@ -110,6 +127,7 @@ def find_blocks(page: str) -> list[Block]:
     # Each open element: its name, the article around (a number), and whether it is surroundings (2: whatever it holds).
     stack: list[tuple[str, int | None, int]] = [("", None, 0)]
     block, link, articles, at = Block(None, False, False), False, 0, 0
+    ends = _silent_ends(page)
 
     def say(text: str) -> None:
         if text:
@@ -146,8 +164,12 @@ def find_blocks(page: str) -> list[Block]:
         else:
             attributes = found[3] or found[6] or ""
             if name in _SILENT and not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page) if name != "head" else at
+                if name in _RAW:
+                    end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(page, at)
+                    at = end.end() if end else len(page)
+                else:
+                    # Without an end tag, what follows is taken for text of the page.
+                    at = max(ends.get(found.start(), at), at)
                 if name in _BLOCKS:
                     block = next_block()
             elif name == "a":

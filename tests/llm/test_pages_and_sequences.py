@@ -70,6 +70,14 @@ def test_main_text_in_other_languages(article):
     assert main_text(page) == f"{article.strip()}\n{article.strip()}"
 
 
+@pytest.mark.parametrize("name", "button select svg math object audio video canvas noscript template".split())
+def test_unclosed_elements_do_not_hide_the_article(name):
+    closed = f"<{name}>Gone</{name}>"
+    assert main_text(f"<article><{name}><p>{ARTICLE}</p></article>") == ARTICLE.strip()
+    assert main_text(f"<article><{name}><p>{ARTICLE}</p>{closed}<p>End.</p></article>") == f"{ARTICLE.strip()}\nEnd."
+    assert main_text(f"<article><{name}>{closed} gone</{name}><p>{ARTICLE}</p></article>") == ARTICLE.strip()
+
+
 def test_main_text_of_a_table_and_of_a_very_long_page(spark):
     pages = spark.createDataFrame([(1, "u", "<p>" + "word " * 200_000, "", ""), (1, "u", None, "", "")], PAGES)
     assert sorted(r.n for r in with_main_text(pages).select(F.length("text").alias("n")).collect()) == [0, 999_999]
