@@ -30,10 +30,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# A secret's pattern begins at the key word in a setting's name. It takes the rest of the name even without a value,
+# so that no name is read twice.
 _PROPOSED = {
     "email": re.compile(r"\b[\w.+-]{1,64} ?[\[(]?(?:\bat\b|@)[\])]? ?[\w-]{1,63} ?(?:[\[(]?\bdot\b[\])]?|\.) ?[a-z]{2,12}\b", re.I),
     "phone": re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,5}){1,4}(?![\w-])"),
-    "secret": re.compile(r"\b\w{0,32}(?:token|secret|passw|api_?key|access_?key)\w{0,32}\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{6,512})", re.I),
+    "secret": re.compile(r"(?:token|secret|passw|api_?key|access_?key)\w*+(?:\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{6,}+))?", re.I),
     "id": re.compile(r"(?<![\w-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?![\w-])"),
 }
 # Top-level domains and providers of mail, dialling prefixes, and names of settings that hold secrets.
@@ -101,20 +103,48 @@ def _votes(kind: str, value: str, before: str) -> list[int]:
             NO if _LOOK_ALIKE[kind].search(value) else 0]
 
 
+def _name_start(text: str, at: int) -> int:
+    """Where the word around ``at`` begins."""
+    while at and (text[at - 1].isalnum() or text[at - 1] == "_"):
+        at -= 1
+    return at
+
+
+def _free(start: int, end: int, busy: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches from ``start`` to ``end`` that the sorted spans ``busy`` leave."""
+    free = []
+    for low, high in busy:
+        if low >= end:
+            break
+        if low > start:
+            free.append((start, low))
+        start = max(start, high)
+    return free + [(start, end)] * (start < end)
+
+
 def proposed_spans(text: str, taken: list[tuple[int, int, int]]) -> list[dict]:
-    """Further spans that don't touch those ``taken``, each with a code of its kind and votes."""
+    """Further spans that don't touch those ``taken``, each with a code of its kind and votes.
+
+    A secret that holds taken spans is proposed as the stretches between them.
+    """
     found, busy = [], sorted((s, e) for s, _, e in taken)
     starts = np.array([s for s, _ in busy])
     for kind, pattern in _PROPOSED.items():
         for m in pattern.finditer(text):
             start, end = m.span(pattern.groups)
+            if start < 0:
+                continue
             near = int(np.searchsorted(starts, end)) if busy else 0
+            spans = [(start, end)]
             if any(e > start for _, e in busy[max(near - 4, 0):near]):
-                continue
+                if kind != "secret":
+                    continue
+                spans = _free(start, end, busy[max(int(np.searchsorted(starts, start)) - 4, 0):near])
+            name = _name_start(text, m.start()) if kind == "secret" else m.start()
             code = KINDS.index(kind)
-            for vote in _votes(kind, text[start:end], text[max(m.start() - 30, 0):start]):
+            for vote in _votes(kind, text[start:end], text[max(name - 30, 0):start]):
                 code = 3 * code + vote
-            found.append({"start": start, "kind": KINDS.index(kind), "end": end, "code": code})
+            found += [{"start": s, "kind": KINDS.index(kind), "end": e, "code": code} for s, e in spans]
     return found
 
 

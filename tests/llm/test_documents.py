@@ -16,7 +16,7 @@ from funnelkit.llm.decontamination import drop_contaminated, item_hits, item_win
 from funnelkit.llm.frames import row_key
 from funnelkit.llm.line_spread import drop_widespread_lines
 from funnelkit.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from funnelkit.llm.personal_data import estimate_truth, find_personal_data, fixed_spans
+from funnelkit.llm.personal_data import estimate_truth, find_personal_data, fixed_spans, proposed_spans
 from funnelkit.llm.quality import COUNTS, fit_quality_trees, quality_rules, with_statistics
 
 # Columns that the operators use for themselves must not disturb them in the input.
@@ -210,6 +210,16 @@ def test_personal_data_is_found_and_numbers_are_not(spark, odd, empty):
     assert find_personal_data(empty).count() == 0 and find_personal_data(odd).count() == len(ODD)
 
 
+def test_secrets_are_proposed_whole():
+    # Invented secrets and an invented address.
+    value, name = "a1B2c3D4" * 200, "the_very_long_name_of_a_setting_in_some_service"
+    for text in (f"token={value} end", f"x {name}_token = '{value}'", f"secret_{name}: {value}"):
+        assert [text[s["start"]:s["end"]] for s in proposed_spans(text, fixed_spans(text))] == [value]
+    text = f"password={value}&jo@mail.example/{value}"
+    assert [text[s["start"]:s["end"]] for s in proposed_spans(text, fixed_spans(text))] == [f"{value}&", f"/{value}"]
+    assert proposed_spans("token" * 100_000, []) == []
+
+
 def test_estimated_truth_follows_the_reliable_labelers():
     rng = np.random.default_rng(2)
     truth = rng.random(4000) < 0.4
