@@ -29,7 +29,7 @@ RULES = (
 )
 # Share of its score that a host passes on.
 DAMPING = 0.7
-# The spread stops once a round moves less than this share of all trust.
+# The spread goes on at least until a round moves less than this share of all trust.
 TOLERANCE = 0.01
 # Share of distrust in a host's scores from which on it is blocked.
 BLOCKED_FROM = 0.5
@@ -53,14 +53,22 @@ def _domains(host: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
+def _suspect() -> Column:
+    # The margin keeps ties blocked, whichever way their sums are rounded.
+    return F.col("distrust") >= (BLOCKED_FROM - 1e-9) * (F.col("trust") + F.col("distrust"))
+
+
 def host_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Trust and distrust of hosts by personalised PageRank: rows (host, trust, distrust).
 
     ``links`` (source, target, n) counts the links between hosts, ``seeds`` (host, trusted,
     blocked) the pages that rules allow or block. Trust follows the links from trusted seeds.
     Distrust goes against them from blocked seeds, to the hosts that link there. Each adds up to 1
-    at most. A table without links leaves the seeds' own scores.
+    at most. A table without links leaves the seeds' own scores. The spread ends when a round
+    reaches no further host and changes no host's verdict, so distant hosts get their scores too.
     """
+    score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
+    by_host = lambda scores: scores.groupBy("host").agg(score("trust"), score("distrust"))
     forth = links.select(F.lit("trust").alias("kind"), "source", "target", "n")
     back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "n")
     edges = forth.union(back).filter("source <> target").groupBy("kind", "source", "target").agg(F.sum("n").alias("n"))
@@ -71,21 +79,23 @@ def host_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
                                                   F.struct(F.lit("distrust").alias("kind"), F.col("blocked").alias("n"))))).filter("n > 0")
     whole = start.groupBy("kind").agg(F.sum("n").alias("whole"))
     start = written(start.join(whole, "kind").select("kind", "host", ((1 - DAMPING) * F.col("n") / F.col("whole")).alias("score")), "seed_scores")
-    scores = start
+    scores, before = start, None
     while not edges.isEmpty():
         after = scores
         for _ in range(_STEPS):
             passed = after.withColumnRenamed("host", "source").join(edges, ["kind", "source"]).select(
                 "kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
-            after = start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+            after = start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")).filter("score > 0")
         after = written(after, "host_scores")
         moved = after.unionByName(scores.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("d"))
         moved = moved.agg(F.sum(F.abs("d"))).first()[0] or 0
+        verdict = F.xxhash64("host", F.col("trust") > 0, F.col("distrust") > 0, _suspect())
+        state = by_host(after).agg(F.count("*"), F.sum(verdict.cast("decimal(38,0)"))).first()
         scores = after
-        if moved < TOLERANCE:
+        if moved < TOLERANCE and state == before:
             break
-    score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
-    return scores.groupBy("host").agg(score("trust"), score("distrust"))
+        before = state
+    return by_host(scores)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -120,9 +130,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     links = named.union(above).union(above.select("target", "source", "n")).filter("source <> '' and target <> ''")
     scores = host_scores(links, seeds.filter("host <> ''"))
 
-    suspect = F.col("distrust") >= BLOCKED_FROM * (F.col("trust") + F.col("distrust"))
     known = fitting.join(scores, "host", "left").select(
-        "host", F.col("rules").alias("found_rules"), F.when(suspect, "block").otherwise("allow").alias("found_verdict"))
+        "host", F.col("rules").alias("found_rules"), F.when(_suspect(), "block").otherwise("allow").alias("found_verdict"))
     names = {c: fresh_name(pages, c) for c in ("found_rules", "found_verdict", "found_rule")}
     judged = pages.join(known.withColumnsRenamed(names), "host").withColumn(
         names["found_rule"], decided(F.col(names["found_rules"]), F.col("path")))

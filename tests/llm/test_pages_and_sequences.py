@@ -105,6 +105,13 @@ def test_host_scores_follow_and_oppose_links(spark):
     assert scores == {"a": (0.3, 0), "b": (0.21, 0), "c": (0.147, 0), "x": (0, 0.3), "s": (0, 0.21)}
 
 
+def test_distrust_reaches_distant_hosts(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(30)], "source string, target string, n long")
+    seeds = spark.createDataFrame([("h30", 0, 1)], "host string, trusted long, blocked long")
+    scores = {r.host: r.distrust for r in host_scores(links, seeds).collect()}
+    assert scores == {f"h{i}": pytest.approx(0.3 * 0.7 ** (30 - i)) for i in range(31)}
+
+
 def test_hypergeometric_draws_have_the_right_chances(spark):
     draws = spark.range(4000).select(hypergeometric(F.lit(5).cast("long"), F.lit(7).cast("long"), F.lit(20).cast("long"), (F.col("id") + 0.5) / 4000).alias("x"))
     found = Counter(r.x for r in draws.collect())
