@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions import json as J
@@ -153,6 +153,12 @@ def first_message_per_lead(messages: DataFrame) -> DataFrame:
     return first.select("lead_id", F.col("_f.due_at").alias("due_at"), F.col("_f.delivery_id").alias("delivery_id"))
 
 
+def payload_fields(v: Column) -> list[Column]:
+    """Name, status and creation time from an event's parsed body ``v``, null unless it is about a lead object."""
+    is_lead = J.text_of(v, "$.event.object_type") == "lead"
+    return [F.when(is_lead, J.text_of(v, f"$.event.data.{c}")).alias(c) for c in ("display_name", "status_label", "date_created")]
+
+
 def enrich_new_leads(messages: DataFrame, writes: DataFrame, existing_leads: DataFrame,
                      owner_records: DataFrame, as_of: datetime | str) -> DataFrame:
     """The new leads of a run: released, not stored yet, first message per lead, payload and owner.
@@ -165,14 +171,7 @@ def enrich_new_leads(messages: DataFrame, writes: DataFrame, existing_leads: Dat
     first = first_message_per_lead(fresh)
     first = first.join(due.select("delivery_id", "raw_key"), "delivery_id")
     payload = message_payload_join(first.select("delivery_id", "lead_id", "raw_key", "due_at"), writes)
-    v = J.parse(F.col("payload_body"))
-    is_lead = F.col("payload_is_lead")
-    fields = payload.select(
-        "lead_id",
-        F.when(is_lead, J.text_of(v, "$.event.data.display_name")).alias("display_name"),
-        F.when(is_lead, J.text_of(v, "$.event.data.status_label")).alias("status_label"),
-        F.when(is_lead, J.text_of(v, "$.event.data.date_created")).alias("date_created"),
-    )
+    fields = payload.select("lead_id", *payload_fields(J.parse(F.col("payload_body"))))
     owners = parse_owner_records(owner_records).drop("found")
     out = fields.join(owners, "lead_id", "left")
     return out.select(*LEAD_COLUMNS[:-1], F.lit(processed_at_text(as_of)).alias("processed_at"))

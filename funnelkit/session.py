@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive re-planning, JSON objects with a
-# repeated key read as the last value (as common JSON parsers do), and small batches for
-# Python workers, because a row may hold a long text.
+# repeated key read as the last value (as common JSON parsers do), small batches for Python
+# workers, because a row may hold a long text, and the state store that stream timers need.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -6,3 +6,10 @@ replayed after a failure therefore rewrites the same rows, and state (cursors,
 first attempts) is stored as versions keyed by batch id inside the checkpoint
 location, read back as "the newest version before this batch".
 """
+
+import sys
+
+from pyspark.cloudpickle import register_pickle_by_value
+
+# State functions travel with the query, so the package needs no installation on executors.
+register_pickle_by_value(sys.modules[__name__])

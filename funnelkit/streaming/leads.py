@@ -1,146 +1,143 @@
 """Lead enrichment as a stream over webhook deliveries, exactly once per lead.
 
-Each micro-batch lands its accepted CRM events in a log partitioned by receipt day
-and adds its messages to the pending state. It then releases every pending message
-that is due. A message is due once the processing clock has passed ``due_at`` and the
-stream has seen deliveries up to ``due_at`` (deliveries arrive in receipt order), so
-its payload is the one the batch job would pick. Unreleased messages stay in the
-pending state, versioned per batch id in the checkpoint folder, so a batch's work
-grows with its input and the pending messages, not with the stream's history.
-``release_due`` releases on the clock alone; the stream can call it once it has caught
-up (``release_when_idle``), and a scheduler can call it while no input arrives.
+Spark's state store holds one small record for each lead, in partitions by lead id: the message
+that waits, or the mark that the lead is stored. A timer releases the message when it is due, so
+a lead is enriched on time also when no further delivery arrives, and after a restart. Leads
+stored before the stream began are its initial state, so no batch reads the lead table.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+import time
+from collections.abc import Iterator
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from funnelkit.functions.times import timestamp_literal
 from funnelkit.operators import deliveries as DL
 from funnelkit.operators import leads as L
-from funnelkit.sources.drift import read_drifting_parquet
-from funnelkit.sources.landing import LANDING_SCHEMA
-from funnelkit.streaming.common import latest_version, read_or_empty, run_until_caught_up, version_ids
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_PAYLOAD = ["display_name", "status_label", "date_created"]
+_HELD = "stored boolean, due_us long, raw_key string, version array<long>, display_name string, status_label string, date_created string"
+_RELEASED = "lead_id string, display_name string, status_label string, date_created string, released_ms long"
 
-PENDING_SCHEMA = T.StructType([
-    T.StructField("delivery_id", T.LongType()),
-    T.StructField("lead_id", T.StringType()),
-    T.StructField("raw_key", T.StringType()),
-    T.StructField("ingestion_date", T.DateType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("due_at", T.TimestampType()),
-])
 
+class LeadHold(StatefulProcessor):
+    """Holds a lead's first message until it is due, with the newest content of its raw key up to then.
 
-def _paths(root: str) -> dict[str, str]:
-    names = ("landing", "leads", "outbox", "_checkpoint")
-    paths = {name: f"{root}/{name}" for name in names}
-    paths["pending"] = f"{root}/_checkpoint/pending"
-    paths["clock"] = f"{root}/_checkpoint/clock"
-    return paths
-
-
-def _writes_for(spark: SparkSession, landing: str, due: DataFrame) -> DataFrame:
-    """Landed writes on the receipt days of the due messages (a raw key embeds its day)."""
-    days = sorted({r[0] for r in due.select(F.date_format("ingestion_date", "yyyy-MM-dd")).distinct().collect()
-                   if r[0] is not None})
-    log = read_or_empty(spark, landing, T.StructType(LANDING_SCHEMA.fields + [T.StructField("dt", T.StringType())]))
-    return log.filter(F.col("dt").isin(days)).select(*LANDING_SCHEMA.fieldNames())
-
-
-def _existing_leads(spark: SparkSession, leads: str, stored_leads: DataFrame, label: str) -> DataFrame:
-    try:
-        earlier = read_drifting_parquet(spark, leads).filter(F.col("part") != label).select("lead_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return stored_leads.select("lead_id")
-    return stored_leads.select("lead_id").unionByName(earlier)
-
-
-def _enrich(spark: SparkSession, root: str, due: DataFrame, stored_leads: DataFrame, owner_records: DataFrame,
-            label: str, as_of: datetime) -> None:
-    p = _paths(root)
-    writes = _writes_for(spark, p["landing"], due)
-    existing = _existing_leads(spark, p["leads"], stored_leads, label)
-    new = L.enrich_new_leads(due, writes, existing, owner_records, as_of)
-    new.write.mode("overwrite").parquet(f"{p['leads']}/part={label}")
-    written = spark.read.parquet(f"{p['leads']}/part={label}")
-    L.lead_alert_outbox(written).write.mode("overwrite").parquet(f"{p['outbox']}/part={label}")
-
-
-def release_due(spark: SparkSession, root: str, stored_leads: DataFrame, owner_records: DataFrame,
-                label: str, as_of: datetime) -> None:
-    """Release every pending message due at ``as_of``, whatever the stream has seen.
-
-    Writes ``leads/part=<label>`` and ``outbox/part=<label>``; leads stored by other parts
-    are skipped, so repeating a label rebuilds the same rows and a later batch that
-    releases the same messages adds nothing.
+    Deliveries come in order of receipt. A message that is due already when it is read (after an
+    outage, or in a replay) waits ``settle_ms`` longer, so that the rest of the backlog can bring
+    later writes to its key.
     """
-    pending = latest_version(spark, _paths(root)["pending"], 1 << 62)
-    if pending is None:
-        return
-    _enrich(spark, root, L.released(pending, as_of), stored_leads, owner_records, label, as_of)
-
 
-def enrich_stream(spark: SparkSession, deliveries_stream: DataFrame, root: str, stored_leads: DataFrame,
-                  owner_records: DataFrame, crm_key: bytes, booking_key: bytes,
-                  clock=lambda: datetime.now(timezone.utc), release_when_idle: bool = False) -> None:
-    """Run the enrichment stream until it has caught up with the available deliveries.
-
-    With ``release_when_idle``, messages whose due time has passed on the clock are then
-    released although no later delivery has arrived. Use it where the clock tracks the
-    deliveries' receipt times (live capture); a replay of older deliveries leaves it off
-    until its input is complete, so no message is released before its key's later writes.
+    def __init__(self, settle_ms: int):
+        self.settle_ms = settle_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.lead = handle.getValueState("lead", _HELD)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.lead.update((True, None, None, None, None, None, None))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        held = self.lead.get() if self.lead.exists() else None
+        if held is None or not held[0]:
+            before = held
+            for row in sorted(rows, key=lambda r: (r.received_us, r.delivery_id)):
+                version = [row.received_us, row.delivery_id]
+                if held is None:
+                    held = (False, row.due_us, row.raw_key, version, *(row[c] for c in _PAYLOAD))
+                    now = timerValues.getCurrentProcessingTimeInMs()
+                    self.handle.registerTimer(max(-(-row.due_us // 1000), now + self.settle_ms))
+                elif row.raw_key == held[2] and row.received_us <= held[1] and version > list(held[3]):
+                    held = (*held[:3], version, *(row[c] for c in _PAYLOAD))
+            if held is not before:
+                self.lead.update(held)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        held = self.lead.get()
+        self.lead.update((True, None, None, None, None, None, None))
+        yield Row(lead_id=key[0], **dict(zip(_PAYLOAD, held[4:], strict=True)), released_ms=timerValues.getCurrentProcessingTimeInMs())
+
+
+def released_leads(deliveries: DataFrame, stored_leads: DataFrame, crm_key: bytes, booking_key: bytes,
+                   delay_seconds: int = DL.DELAY_SECONDS, settle_seconds: float = 60) -> DataFrame:
+    """A stream of new leads, each once, ``delay_seconds`` after the receipt of its first accepted event."""
+    triaged = DL.triage(deliveries.filter(F.col("endpoint") == DL.CRM), crm_key, booking_key)
+    messages = triaged.filter(F.col("outcome") == DL.ACCEPTED).select(
+        F.col("entity_id").alias("lead_id"), "raw_key", "delivery_id", F.unix_micros("received_at").alias("received_us"),
+        (F.unix_micros("received_at") + delay_seconds * 1_000_000).alias("due_us"), *L.payload_fields(F.col("v")))
+    # After a restart Spark starts no batch, and so no timer, before some source has news; this one always has, and gives no rows.
+    clock = deliveries.sparkSession.readStream.format("rate").load().filter("value < 0")
+    messages = messages.union(clock.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in messages.schema]))
+    known = stored_leads.select("lead_id").filter("lead_id is not null").distinct()
+    return messages.groupBy("lead_id").transformWithState(
+        LeadHold(round(settle_seconds * 1000)), _RELEASED, "append", "processingTime", known.groupBy("lead_id"))
+
+
+def enrich_stream(new_leads: DataFrame, root: str, owner_records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+    """Start storing the leads that ``released_leads`` gives, with owner and alert; runs until it is stopped.
+
+    Each batch writes ``root/leads/part=<batch>`` and ``root/outbox/part=<batch>``, so a batch that is
+    repeated after a failure writes the same rows again. Progress and waiting messages are kept
+    in ``root/_checkpoint``.
     """
-    p = _paths(root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"b{batch_id:012d}"
-        t = DL.triage(batch, crm_key, booking_key).persist()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         try:
-            crm = t.filter(F.col("endpoint") == DL.CRM)
-            (DL.accepted_writes(crm, DL.CRM).withColumn("dt", F.date_format("received_at", "yyyy-MM-dd"))
-             .write.mode("overwrite").partitionBy("dt").parquet(f"{p['landing']}/part={label}"))
-            incoming = DL.crm_messages(crm).select(*PENDING_SCHEMA.fieldNames())
-            incoming.write.mode("overwrite").parquet(f"{p['pending']}/_incoming/batch={batch_id}")
-            batch_seen = t.agg(F.max(F.unix_micros("received_at"))).first()[0]
+            if batch.isEmpty():
+                return
+            processed = F.date_format(F.timestamp_millis("released_ms"), "yyyy-MM-dd'T'HH:mm:ss.SSSxxx")
+            owners = L.parse_owner_records(owner_records).drop("found")
+            leads = batch.withColumn("processed_at", processed).join(owners, "lead_id", "left").select(*L.LEAD_COLUMNS)
+            leads.write.mode("overwrite").parquet(f"{root}/leads/part={batch_id}")
+            written = batch.sparkSession.read.schema(leads.schema).parquet(f"{root}/leads/part={batch_id}")
+            L.lead_alert_outbox(written).write.mode("overwrite").parquet(f"{root}/outbox/part={batch_id}")
         finally:
-            t.unpersist()
-        previous_clock = latest_version(spark, p["clock"], batch_id)
-        seen = max(x for x in [batch_seen, None if previous_clock is None else previous_clock.first()[0], -1]
-                   if x is not None)
-        spark.createDataFrame([(seen,)], "seen_micros bigint").write.mode("overwrite") \
-            .parquet(f"{p['clock']}/batch={batch_id}")
-
-        previous = latest_version(spark, p["pending"], batch_id)
-        candidates = spark.read.parquet(f"{p['pending']}/_incoming/batch={batch_id}")
-        if previous is not None:
-            candidates = candidates.unionByName(previous.select(*PENDING_SCHEMA.fieldNames()))
-        bound = min(clock(), _EPOCH + timedelta(microseconds=max(seen, 0)))
-        # A write received at the due time itself may still come with the next batch.
-        due = candidates.filter(F.col("due_at") < timestamp_literal(bound))
-        candidates.filter(F.col("due_at") >= timestamp_literal(bound)).write.mode("overwrite") \
-            .parquet(f"{p['pending']}/batch={batch_id}")
-        _enrich(spark, root, due, stored_leads, owner_records, label, clock())
-
-    run_until_caught_up(deliveries_stream, handle, p["_checkpoint"] + "/query")
-    ids = version_ids(spark, p["pending"]) if release_when_idle else []
-    if ids:
-        release_due(spark, root, stored_leads, owner_records, f"idle{max(ids):012d}", clock())
+            batch.unpersist()
+
+    return (new_leads.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/_checkpoint")
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
+def read_available(spark: SparkSession, new_leads: DataFrame, root: str, owner_records: DataFrame) -> None:
+    """Take in the deliveries that have arrived, then stop; what isn't due by then waits for the next run."""
+    # Without this setting the timers would keep the query going for as long as messages wait.
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        query = enrich_stream(new_leads, root, owner_records, {"availableNow": True})
+    finally:
+        spark.conf.set(setting, before)
+    query.awaitTermination()
+
+
+def wait_for_batch_after(query: StreamingQuery, seconds: float) -> None:
+    """Wait until a batch without input has begun and ended ``seconds`` or more after the last input, or the query fails."""
+    last_input = None
+    while query.isActive:
+        for progress in query.recentProgress:
+            began = datetime.fromisoformat(progress["timestamp"].replace("Z", "+00:00")).timestamp()
+            if last_input is None or any(s["numInputRows"] for s in progress["sources"] if not s["description"].startswith("Rate")):
+                last_input = began
+            elif began >= last_input + seconds:
+                return
+        time.sleep(0.2)
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def enriched_leads(spark: SparkSession, root: str) -> DataFrame:
-    """All leads the stream has stored, one row per lead."""
-    return spark.read.parquet(f"{root}/leads").select(*L.LEAD_COLUMNS)
+    """All leads the stream has stored, one row per lead; none before the first is due."""
+    return spark.read.schema(", ".join(f"{c} string" for c in L.LEAD_COLUMNS)).parquet(f"{root}/leads/part=*")
 
 
 def alerts(spark: SparkSession, root: str) -> DataFrame:
     """All alerts the stream has queued."""
-    return spark.read.parquet(f"{root}/outbox").select("lead_id", "text")
+    return spark.read.schema("lead_id string, text string").parquet(f"{root}/outbox/part=*")
