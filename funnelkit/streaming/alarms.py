@@ -1,76 +1,54 @@
 """Dead-letter alarm as a stream over the message attempt log.
 
-Per message, Spark's state store keeps the first three distinct attempts (never more),
-through ``applyInPandasWithState``. The moment a message's first three attempts are
-known to have failed it emits one dead letter with the third attempt's time. Each
-micro-batch then adds its dead letters' five-minute window counts to the alarm table,
-stored as a version per batch id, so the work per batch follows the batch's input.
-The attempt log is read in attempt order, as it is written.
+Per message, Spark's state store keeps the first three distinct attempts (never more), in
+partitions by message id, until the message's retention is over. The moment a message's first
+three attempts are known to have failed it emits one dead letter with the third attempt's time.
+Each micro-batch then adds its dead letters' five-minute window counts to the alarm table,
+stored as a version per batch id, so the work per batch follows the batch's input. The attempt
+log is read in attempt order, as it is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from funnelkit.operators import leads as L
 from funnelkit.streaming.common import latest_version, run_until_caught_up, version_ids
 
-_ATTEMPT_COLUMNS = ["message_id", "attempted_at", "succeeded", "error"]
 
-DEAD_LETTER_SCHEMA = T.StructType([
-    T.StructField("message_id", T.StringType()),
-    T.StructField("dead_at", T.TimestampType()),
-])
+class FirstAttempts(StatefulProcessor):
+    """Keeps each message's first ``n`` attempts and reports it once when all of them failed.
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("at_micros", T.ArrayType(T.LongType())),
-    T.StructField("succeeded", T.ArrayType(T.BooleanType())),
-    T.StructField("error", T.ArrayType(T.StringType())),
-    T.StructField("emitted", T.BooleanType()),
-])
+    Repeats of an attempt count once. A message's record goes ``retention_ms`` after its last
+    change, when the queue has dropped the message and no further attempt can follow.
+    """
 
+    def __init__(self, n: int, retention_ms: int):
+        self.n, self.retention_ms = n, retention_ms
 
-def dead_letter_step(n: int = L.DEAD_AFTER_FAILURES):
-    """The per-message state function: keep the first ``n`` attempts, emit a dead letter once.
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", "at array<long>, succeeded array<boolean>, error array<long>", self.retention_ms)
 
-    Built as a closure that uses only pandas, so Spark ships it to the Python workers
-    by value and they need nothing of this package installed.
-    """
-    def step(key, batches, state):
-        import pandas as pd
-
-        frames = [b[["attempted_at", "succeeded", "error"]] for b in batches]
-        rows = pd.concat(frames, ignore_index=True)
-        attempts = pd.DataFrame({
-            "at": pd.to_datetime(rows["attempted_at"], utc=True).astype("int64") // 1000,
-            "succeeded": rows["succeeded"].astype(bool),
-            "error": rows["error"].astype(object).where(rows["error"].notna(), None),
-        })
-        emitted = False
-        if state.exists:
-            at, ok, err, emitted = state.get
-            stored = pd.DataFrame({"at": list(at), "succeeded": list(ok), "error": list(err)})
-            attempts = pd.concat([stored, attempts], ignore_index=True)
-        attempts = attempts.drop_duplicates()
-        attempts = attempts.assign(_e=attempts["error"].notna()).sort_values(
-            ["at", "succeeded", "_e", "error"], na_position="first", kind="mergesort").head(n)
-        dead = (not emitted) and len(attempts) == n and not attempts["succeeded"].any()
-        state.update((attempts["at"].tolist(), attempts["succeeded"].tolist(), attempts["error"].tolist(),
-                      bool(emitted or dead)))
-        if dead:
-            dead_at = pd.to_datetime(int(attempts["at"].iloc[-1]) * 1000, utc=True).tz_localize(None)
-            yield pd.DataFrame({"message_id": [key[0]], "dead_at": [dead_at]})
-
-    return step
-
-
-def dead_letters(attempts_stream: DataFrame) -> DataFrame:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        known = set(zip(*self.first.get(), strict=True)) if self.first.exists() else set()
+        first = sorted(known | {(r.at, r.succeeded, r.error) for r in rows})[:self.n]
+        if set(first) != known:
+            self.first.update(tuple(map(list, zip(*first, strict=True))))
+        failed = lambda attempts: len(attempts) == self.n and not any(a[1] for a in attempts)
+        if failed(first) and not failed(known):
+            yield Row(message_id=key[0], dead_us=first[-1][0])
+
+
+def dead_letters(attempts_stream: DataFrame, retention_days: float = L.DEAD_LETTER_RETENTION_DAYS) -> DataFrame:
     """A stream of (message_id, dead_at): one row per message, when it becomes a dead letter."""
-    return attempts_stream.select(*_ATTEMPT_COLUMNS).groupBy("message_id").applyInPandasWithState(
-        dead_letter_step(), DEAD_LETTER_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    attempts = attempts_stream.select("message_id", F.unix_micros("attempted_at").alias("at"), "succeeded", F.xxhash64("error").alias("error"))
+    step = FirstAttempts(L.DEAD_AFTER_FAILURES, max(round(retention_days * 86_400_000), 1))
+    dead = attempts.groupBy("message_id").transformWithState(step, "message_id string, dead_us long", "append", "processingTime")
+    return dead.select("message_id", F.timestamp_micros("dead_us").alias("dead_at"))
 
 
 def alarm_stream(spark: SparkSession, attempts_stream: DataFrame, root: str, minutes: int = 5) -> None:

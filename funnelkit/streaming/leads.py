@@ -14,11 +14,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from funnelkit.operators import deliveries as DL
 from funnelkit.operators import leads as L
+from funnelkit.streaming.common import start_catching_up
 
 _PAYLOAD = ["display_name", "status_label", "date_created"]
 _HELD = "stored boolean, due_us long, raw_key string, version array<long>, display_name string, status_label string, date_created string"
@@ -80,13 +81,7 @@ def released_leads(deliveries: DataFrame, stored_leads: DataFrame, crm_key: byte
         LeadHold(round(settle_seconds * 1000)), _RELEASED, "append", "processingTime", known.groupBy("lead_id"))
 
 
-def enrich_stream(new_leads: DataFrame, root: str, owner_records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-    """Start storing the leads that ``released_leads`` gives, with owner and alert; runs until it is stopped.
-
-    Each batch writes ``root/leads/part=<batch>`` and ``root/outbox/part=<batch>``, so a batch that is
-    repeated after a failure writes the same rows again. Progress and waiting messages are kept
-    in ``root/_checkpoint``.
-    """
+def _lead_writer(new_leads: DataFrame, root: str, owner_records: DataFrame) -> DataStreamWriter:
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -101,20 +96,22 @@ def enrich_stream(new_leads: DataFrame, root: str, owner_records: DataFrame, tri
         finally:
             batch.unpersist()
 
-    return (new_leads.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/_checkpoint")
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+    return new_leads.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/_checkpoint")
+
+
+def enrich_stream(new_leads: DataFrame, root: str, owner_records: DataFrame, interval: str = "10 seconds") -> StreamingQuery:
+    """Start storing the leads that ``released_leads`` gives, with owner and alert; runs until it is stopped.
+
+    Each batch writes ``root/leads/part=<batch>`` and ``root/outbox/part=<batch>``, so a batch that is
+    repeated after a failure writes the same rows again. Progress and waiting messages are kept
+    in ``root/_checkpoint``.
+    """
+    return _lead_writer(new_leads, root, owner_records).trigger(processingTime=interval).start()
 
 
-def read_available(spark: SparkSession, new_leads: DataFrame, root: str, owner_records: DataFrame) -> None:
+def read_available(new_leads: DataFrame, root: str, owner_records: DataFrame) -> None:
     """Take in the deliveries that have arrived, then stop; what isn't due by then waits for the next run."""
-    # Without this setting the timers would keep the query going for as long as messages wait.
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    try:
-        query = enrich_stream(new_leads, root, owner_records, {"availableNow": True})
-    finally:
-        spark.conf.set(setting, before)
+    query = start_catching_up(_lead_writer(new_leads, root, owner_records), new_leads.sparkSession)
     query.awaitTermination()
 
 
