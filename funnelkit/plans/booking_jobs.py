@@ -18,6 +18,8 @@ from funnelkit.operators import documents as D
 from funnelkit.operators import spend as S
 from funnelkit.plans import marts as M
 from funnelkit.session import new_work_dir
+from funnelkit.sources.files import write_files
+from funnelkit.sources.raw_files import scan_raw_json, snapshot_kind
 from funnelkit.sources.sinks import overwrite_if_not_empty, publish
 from funnelkit.tables import read_table
 
@@ -111,8 +113,6 @@ def corrupt_document_split_job(spark: SparkSession, tables: str) -> DataFrame:
 
     The quarantined documents are also written to a quarantine table.
     """
-    from funnelkit.sources.raw_files import snapshot_kind
-
     booking_docs = read_table(spark, tables, "booking_files")
     spend_docs = read_table(spark, tables, "spend_files")
     snaps = read_table(spark, tables, "video_snapshots").withColumn("_kind", snapshot_kind(F.col("source_file")))
@@ -295,20 +295,22 @@ def spend_pull_plan_for(spark: SparkSession, landed: DataFrame, index_snapshots:
     return S.spend_pull_plan(days, landed, index_snapshots)
 
 
-def run_spend_pull(spark: SparkSession, landed: DataFrame, index_snapshots: DataFrame, raw_root: str,
+def run_spend_pull(spark: SparkSession, landed: DataFrame, index_snapshots: DataFrame, raw_root: str, report: str,
                    first_day: str, last_day: str, published: DataFrame | None = None) -> DataFrame:
-    """Plan the pull and land each 'ingested' day's published file body unmodified.
+    """Plan the pull and land each 'ingested' day's published file under its storage key below ``raw_root``.
 
-    ``published`` holds the provider's files as (file_name, body); without it the plan
-    is written and nothing is landed. An unreadable index counts as nothing published.
+    ``published`` holds the provider's files as (file_name, body); without it nothing is landed. The
+    bodies are written byte for byte. A file that can't be written is listed in ``{report}/failed``,
+    and the other days are done; since it isn't there, the next pull tries it again. Files landed
+    earlier are not touched. An unreadable index counts as nothing published. Returns the plan.
     """
     plan = spend_pull_plan_for(spark, landed, index_snapshots, first_day, last_day)
-    plan.write.mode("overwrite").parquet(f"{raw_root}/_pull_plan")
-    written = spark.read.parquet(f"{raw_root}/_pull_plan")
+    plan.write.mode("overwrite").parquet(f"{report}/plan")
+    written = spark.read.parquet(f"{report}/plan")
     if published is not None:
         fetch = written.filter(F.col("status") == "ingested").join(published, "file_name")
-        fetch.select(S.spend_file_key(F.col("day")).alias("source_file"), F.current_timestamp().alias("landed_at"),
-                     "body").write.mode("append").parquet(f"{raw_root}/spend_files")
+        done = write_files(fetch.select(S.spend_file_key(F.col("day")).alias("source_file"), "body"), raw_root)
+        done.filter("error is not null").write.mode("overwrite").parquet(f"{report}/failed")
     return written
 
 
@@ -316,7 +318,7 @@ def spend_pull_run_job(spark: SparkSession, tables: str) -> DataFrame:
     """Pull status of each day from 2025-03-02 to 2026-02-28 against the landed files and the index."""
     root = new_work_dir(spark, "spend-pull")
     return run_spend_pull(spark, read_table(spark, tables, "spend_files"), read_table(spark, tables, "spend_index"),
-                          root, "2025-03-02", "2026-02-28")
+                          f"{root}/landing", f"{root}/report", "2025-03-02", "2026-02-28")
 
 
 def spend_provider_files_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -326,8 +328,8 @@ def spend_provider_files_job(spark: SparkSession, tables: str) -> DataFrame:
     """
     root = new_work_dir(spark, "spend-pull")
     landed = read_table(spark, tables, "spend_files")
-    run_spend_pull(spark, landed, read_table(spark, tables, "spend_index"), root, "2025-03-02", "2026-02-28",
-                   read_table(spark, tables, "spend_provider_files"))
-    fetched = spark.read.schema("source_file string, body string").parquet(f"{root}/spend_files")
+    run_spend_pull(spark, landed, read_table(spark, tables, "spend_index"), f"{root}/landing", f"{root}/report",
+                   "2025-03-02", "2026-02-28", read_table(spark, tables, "spend_provider_files"))
+    fetched = scan_raw_json(spark, f"{root}/landing")
     return landed.select("source_file", "body", F.lit(False).alias("landed_now")).union(
         fetched.select("source_file", "body", F.lit(True)))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import fnmatch
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelkit.sources.files import list_files
+
 RAW_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("body", T.StringType()),
@@ -43,30 +43,9 @@ def scan_raw_json(spark: SparkSession, root: str, name_glob: str = "*.json") ->
         _relative(F.col("_metadata.file_path"), root).alias("source_file"),
         F.col("value").alias("body"),
     )
-    empty = _empty_files(spark, root, name_glob)
-    if not empty:
-        return docs
-    return docs.unionByName(spark.createDataFrame([(name, "") for name in empty], RAW_DOCUMENT_SCHEMA))
-
-
-def _empty_files(spark: SparkSession, root: str, name_glob: str) -> list[str]:
-    """Relative paths of zero-length matching files, which Spark's file scan skips.
-
-    Uses the file system listing (metadata only, as the scan's own planning does).
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    prefix = fs.makeQualified(base).toUri().getPath().rstrip("/") + "/"
-    out = []
-    files = fs.listFiles(base, True)
-    while files.hasNext():
-        status = files.next()
-        if status.getLen() == 0 and fnmatch.fnmatchcase(status.getPath().getName(), name_glob):
-            path = status.getPath().toUri().getPath()
-            out.append(path[len(prefix):] if path.startswith(prefix) else path)
-    return out
+    # Spark's file scan skips files without content.
+    empty = list_files(spark, root, name_glob).filter("length = 0")
+    return docs.unionByName(empty.select("source_file", F.lit("").alias("body")))
 
 
 def snapshot_kind(source_file: Column) -> Column:
