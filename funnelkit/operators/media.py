@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions import json as J
 from funnelkit.functions.times import parse_instant
+from funnelkit.operators.wide import widened
 from funnelkit.sources.raw_files import media_id_from_path, snapshot_kind
 
 EVENTS_PER_PULL = 1000
@@ -48,47 +49,65 @@ def media_metadata(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _fields_with_text(variant, text):
-    """An object's fields as (key, struct(value: Variant, raw: JSON text)), paired by key.
+_NODE = "array<struct<path:string,value:variant,raw:string>>"
+
+
+def _fields(value: Column, raw: Column, prefix: Column) -> Column:
+    """An object's fields as nodes: path, value as Variant, and its JSON text.
 
     The Variant gives each value's kind; the text, from Spark's JSON reader, keeps
     numbers as the document spells them (``1.0`` stays ``1.0``).
     """
-    values = F.try_variant_get(variant, "$", "map<string,variant>")
-    texts = F.from_json(text, "map<string,string>")
-    return F.map_zip_with(values, texts, lambda _k, value, raw: F.struct(value.alias("value"), raw.alias("raw")))
+    texts = F.from_json(raw, "map<string,string>")
+    fields = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    return F.transform(fields, lambda f: F.struct(
+        F.concat(prefix, f["key"]).alias("path"), f["value"].alias("value"), F.element_at(texts, f["key"]).alias("raw"))).cast(_NODE)
+
+
+def document_leaves(value: Column, body: Column) -> Column:
+    """All leaves of a parsed JSON object as an array of (path, value, raw), path being its keys joined by dots.
+
+    Objects are entered level by level within the row, so documents of any depth take one pass; a
+    document has no more levels than opening braces. Arrays are leaves, and empty objects vanish.
+    """
+    is_object = lambda node: F.coalesce(F.schema_of_variant(node["value"]).startswith("OBJECT"), F.lit(False))
+
+    def enter(found: Column, _: Column) -> Column:
+        deeper = F.transform(F.filter(found["open"], is_object), lambda n: _fields(n["value"], n["raw"], F.concat(n["path"], F.lit("."))))
+        leaves = F.filter(found["open"], lambda n: ~is_object(n))
+        return F.struct(F.flatten(deeper).cast(_NODE).alias("open"), F.concat(found["leaves"], leaves).cast(_NODE).alias("leaves"))
 
+    braces = F.length(body) - F.length(F.replace(body, F.lit("{"), F.lit("")))
+    start = F.struct(_fields(value, body, F.lit("")).alias("open"), F.array().cast(_NODE).alias("leaves"))
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(braces, F.lit(1))), start, enter, lambda found: found["leaves"])
 
-def _leaf_json(value, raw):
-    """JSON text of a leaf: strings quoted from the Variant, other values as written, null as 'null'."""
-    return F.when(J.kind(value) == "STRING", F.to_json(value)).otherwise(F.coalesce(raw, F.lit("null")))
+
+def _engagement_leaves(snapshots: DataFrame) -> DataFrame:
+    docs = _objects(snapshots_of_kind(snapshots, "engagement"), "body")
+    return docs.select("source_file", "media_id", document_leaves(F.col("v"), F.col("body")).alias("leaves"))
 
 
 def engagement_leaf_values(snapshots: DataFrame) -> DataFrame:
-    """(source_file, media_id, path, value_json): one row per leaf of each engagement object.
+    """(source_file, media_id, path, value_json): one row per leaf of each engagement object; JSON null is 'null'."""
+    leaf = _engagement_leaves(snapshots).select("source_file", "media_id", F.inline("leaves"))
+    text = F.when(J.kind(F.col("value")) == "STRING", F.to_json("value")).otherwise(F.coalesce("raw", F.lit("null")))
+    return leaf.select("source_file", "media_id", "path", text.alias("value_json"))
+
+
+def media_engagement(snapshots: DataFrame) -> DataFrame:
+    """One row per readable engagement snapshot, with a text column for every leaf path that any of them has."""
+    values = F.map_from_entries(F.transform("leaves", lambda n: F.struct(n["path"], n["raw"])))
+    return widened(_engagement_leaves(snapshots).select("source_file", "media_id", values.alias("values")), "values")
 
-    Objects are entered level by level with ``explode`` over their fields; arrays are
-    leaves, empty objects vanish and JSON null is the leaf 'null'. The loop runs as
-    many levels as the deepest document has, checked with a cheap emptiness probe.
+
+def media_events(events: DataFrame) -> DataFrame:
+    """One row per readable event, repeats kept, with a column for every top-level key that any event has.
+
+    ``media_id`` and ``pulled_at`` are those of the pull, and ``received_at`` is a time; all other
+    columns hold text.
     """
-    docs = _objects(snapshots_of_kind(snapshots, "engagement"), "body")
-    frontier = docs.select(
-        "source_file", "media_id", F.explode(_fields_with_text(F.col("v"), F.col("body"))).alias("path", "f")
-    ).select("source_file", "media_id", "path", F.col("f.value").alias("value"), F.col("f.raw").alias("raw"))
-    is_object = F.coalesce(F.schema_of_variant(F.col("value")).startswith("OBJECT"), F.lit(False))
-    leaves = None
-    while True:
-        level = frontier.filter(~is_object).select(
-            "source_file", "media_id", "path", _leaf_json(F.col("value"), F.col("raw")).alias("value_json"))
-        leaves = level if leaves is None else leaves.unionByName(level)
-        deeper = frontier.filter(is_object).select(
-            "source_file", "media_id", F.col("path").alias("_parent"),
-            F.explode(_fields_with_text(F.col("value"), F.col("raw"))).alias("_key", "f"),
-        ).select("source_file", "media_id", F.concat_ws(".", "_parent", "_key").alias("path"),
-                 F.col("f.value").alias("value"), F.col("f.raw").alias("raw"))
-        if deeper.isEmpty():
-            return leaves
-        frontier = deeper
+    values = F.from_json(F.col("event"), "map<string,string>").alias("values")
+    return widened(parse_events(events).select("media_id", "pulled_at", "received_at", values), "values")
 
 
 def parse_events(events: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from funnelkit.plans import marts as M
 from funnelkit.session import new_work_dir
 from funnelkit.sources.files import write_files
 from funnelkit.sources.raw_files import scan_raw_json, snapshot_kind
-from funnelkit.sources.sinks import overwrite_if_not_empty, publish
+from funnelkit.sources.sinks import publish, replace_if_not_empty
 from funnelkit.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -61,14 +61,7 @@ def rebuild_bookings(spark: SparkSession, docs: DataFrame, channel_map: DataFram
     """
     bad = D.quarantine_rows(docs, "bookings", D.object_document(F.col("body")))
     bad.write.mode("overwrite").parquet(f"{out_root}/quarantine/bookings")
-    table = f"{out_root}/processed/bookings"
-    bookings = B.flatten_bookings(docs, channel_map)
-    if not overwrite_if_not_empty(bookings, table):
-        try:
-            return spark.read.parquet(table)
-        except Exception:
-            return bookings
-    return spark.read.parquet(table)
+    return replace_if_not_empty(B.flatten_bookings(docs, channel_map), f"{out_root}/processed/bookings")
 
 
 def rebuild_spend(spark: SparkSession, files: DataFrame, out_root: str, keep: str = "first") -> DataFrame:
@@ -84,16 +77,9 @@ def rebuild_spend(spark: SparkSession, files: DataFrame, out_root: str, keep: st
                         sample[0]["total_conflicts"], [(r["channel"], str(r["date"])) for r in sample])
         stats = S.stats_of(summary).first()
         log.info("spend dedup: %s -> %s rows (%s removed)", stats["rows_before"], stats["rows_after"], stats["rows_removed"])
-        table = f"{out_root}/processed/spend"
-        deduped = S.chosen_of(summary)
-        if not overwrite_if_not_empty(deduped, table):
-            try:
-                return spark.read.parquet(table)
-            except Exception:
-                return spark.createDataFrame([], deduped.schema)
+        return replace_if_not_empty(S.chosen_of(summary), f"{out_root}/processed/spend")
     finally:
         summary.unpersist()
-    return spark.read.parquet(table)
 
 
 def bookings_transform_job(spark: SparkSession, tables: str) -> DataFrame:

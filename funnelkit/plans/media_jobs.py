@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from funnelkit.functions.times import as_utc
 from funnelkit.operators import documents as D
 from funnelkit.operators import media as MD
-from funnelkit.session import new_work_dir
+from funnelkit.operators.wide import column_fill
+from funnelkit.session import exact_names, new_work_dir
 from funnelkit.sources.raw_files import scan_by_kind
-from funnelkit.sources.sinks import overwrite_if_not_empty
+from funnelkit.sources.sinks import register, replace_if_not_empty, write_version
 from funnelkit.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -36,18 +37,46 @@ def raw_scan_by_kind_job(spark: SparkSession, tables: str) -> DataFrame:
     return scan_by_kind(read_table(spark, tables, "video_snapshots"))
 
 
+def _quarantine(snapshots: DataFrame, kind: str, out: str) -> None:
+    bad = D.quarantine_rows(MD.snapshots_of_kind(snapshots, kind), f"media_{kind}", D.object_document(F.col("body")))
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine/media_{kind}")
+
+
 def media_metadata_transform_job(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild the media metadata table; unreadable metadata files are quarantined."""
-    out = new_work_dir(spark, "media")
-    snaps = read_table(spark, tables, "video_snapshots")
-    meta = MD.snapshots_of_kind(snaps, "metadata")
-    bad = D.quarantine_rows(meta, "media_metadata", D.object_document(F.col("body")))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine/media_metadata")
-    table = f"{out}/processed/media_metadata"
-    rows = MD.media_metadata(snaps)
-    if not overwrite_if_not_empty(rows, table):
-        return rows
-    return spark.read.parquet(table)
+    out, snapshots = new_work_dir(spark, "media"), read_table(spark, tables, "video_snapshots")
+    _quarantine(snapshots, "metadata", out)
+    return replace_if_not_empty(MD.media_metadata(snapshots), f"{out}/processed/media_metadata")
+
+
+def rebuild_video_tables(spark: SparkSession, snapshots: DataFrame, events: DataFrame, out: str) -> DataFrame:
+    """Rebuild the tables media_metadata, media_engagement and media_events with whatever fields were delivered.
+
+    Each replaces its old version under ``{out}/processed`` and in the catalog; one without rows leaves
+    the old version. Unreadable documents go to ``{out}/quarantine``. Returns each written table's
+    columns with the number of rows that have a value there: (table_name, column_name, table_rows, filled).
+    """
+    for kind in ("metadata", "engagement"):
+        _quarantine(snapshots, kind, out)
+    unreadable = events.filter(~D.object_document(F.col("event")))
+    unreadable.write.mode("overwrite").parquet(f"{out}/quarantine/media_events")
+    builders = {"media_metadata": lambda: MD.media_metadata(snapshots), "media_engagement": lambda: MD.media_engagement(snapshots),
+                "media_events": lambda: MD.media_events(events)}
+    report = f"{out}/report"
+    with exact_names(spark):
+        for name, build in builders.items():
+            table = build()
+            if not table.isEmpty():
+                path = write_version(table, f"{out}/processed/{name}")
+                register(spark, name, path)
+                column_fill(spark.read.parquet(path)).write.mode("overwrite").parquet(f"{report}/table_name={name}")
+    columns = spark.read.schema("column_name string, table_rows long, filled long, table_name string").parquet(report)
+    return columns.select("table_name", "column_name", "table_rows", "filled")
+
+
+def video_tables_rebuild_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild the three video tables and report their columns."""
+    return rebuild_video_tables(spark, read_table(spark, tables, "video_snapshots"), _events(spark, tables), new_work_dir(spark, "video-tables"))
 
 
 def engagement_leaf_values_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelkit.operators import bookings as B
 from funnelkit.operators import deliveries as DL
@@ -21,7 +22,7 @@ from funnelkit.plans import marts as M
 from funnelkit.session import new_work_dir
 from funnelkit.sources import landing
 from funnelkit.sources.drift import read_drifting_parquet
-from funnelkit.sources.sinks import overwrite_if_not_empty
+from funnelkit.sources.sinks import replace_if_not_empty
 from funnelkit.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -143,8 +144,7 @@ def webhook_to_daily_bookings_job(spark: SparkSession, tables: str) -> DataFrame
     current = landing.current_view(logged)
     docs = current.select(F.col("raw_key").alias("source_file"), "body")
     bookings = B.flatten_bookings(docs, read_table(spark, tables, "channel_map"))
-    if overwrite_if_not_empty(bookings, f"{root}/processed/bookings"):
-        bookings = spark.read.parquet(f"{root}/processed/bookings")
+    bookings = replace_if_not_empty(bookings, f"{root}/processed/bookings")
     daily = M.daily_calls_booked_by_source(bookings)
     daily.write.mode("overwrite").parquet(f"{root}/marts/daily_calls_booked_by_source")
     return spark.read.parquet(f"{root}/marts/daily_calls_booked_by_source")
@@ -220,6 +220,15 @@ def run_lead_enrichment(spark: SparkSession, deliveries: DataFrame, owner_record
     return written, spark.read.parquet(f"{outbox}/{run}")
 
 
+def lead_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All parts of the lead table under ``root`` as one table of text columns, registered as ``name``.
+
+    Runs and tools store a column that is null in their part with some other type, or leave it out.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in L.LEAD_COLUMNS])
+    return read_drifting_parquet(spark, root, name, schema)
+
+
 def seed_lead_table(stored_leads: DataFrame, lead_table: str) -> None:
     """Start a lead table from already stored leads, as its first part."""
     stored_leads.select(*L.LEAD_COLUMNS).write.mode("overwrite").parquet(f"{lead_table}/run=seed")
@@ -255,12 +264,12 @@ def lead_owner_missing_rate_job(spark: SparkSession, tables: str) -> DataFrame:
 def backfill_lead_owners(leads: DataFrame, owner_records: DataFrame, lead_table: str) -> DataFrame:
     """Look up missing owners again and replace the table at ``lead_table``; returns the leads with ``filled``.
 
-    The result is written elsewhere first, so ``leads`` may be read from ``lead_table`` itself.
+    The old version stays until the new one is complete, so ``leads`` may be read from it.
     """
     spark, staged = leads.sparkSession, new_work_dir(leads.sparkSession, "owner-backfill")
     L.fill_missing_owners(leads, owner_records).write.parquet(staged)
     result = spark.read.parquet(staged)
-    overwrite_if_not_empty(result.drop("filled"), lead_table)
+    replace_if_not_empty(result.drop("filled"), lead_table)
     return result
 
 

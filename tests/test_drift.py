@@ -45,3 +45,13 @@ def test_conflicting_types_are_unified(spark, tmp_path):
         ("1", None, None, 1), ("2", None, None, 1), ("3", "x", 1.5, 2), ("4", "y", None, 3),
         ("5", None, 2.0, 4), ("6", None, 2.25, 4),
     ]
+
+
+def test_declared_columns_hold_whatever_the_parts_store(spark, tmp_path):
+    _write(tmp_path / "a.parquet", {"id": pa.array(["1"]), "name": pa.array([None], pa.int32()), "owner": pa.array([None], pa.int32())})
+    _write(tmp_path / "b.parquet", {"id": pa.array(["2", "3"]), "name": pa.array(["007", ""]), "extra": pa.array([1, 2])})
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "name", "owner")])
+    got = read_drifting_parquet(spark, str(tmp_path), "drift_declared", schema)
+    assert got.schema == schema
+    assert rows_of(spark.table("drift_declared")) == [("1", None, None), ("2", "007", None), ("3", "", None)]
+    assert read_drifting_parquet(spark, str(tmp_path / "missing"), schema=schema).count() == 0

@@ -11,7 +11,7 @@ from funnelkit.plans import booking_jobs as bj
 from funnelkit.plans import marts as M
 from funnelkit.plans import media_jobs as mj
 from funnelkit.plans import webhook_jobs as wj
-from funnelkit.sources.sinks import overwrite_if_not_empty
+from funnelkit.sources.sinks import current_table, publish, replace_if_not_empty, write_version
 from tests.conftest import utc
 
 EVENTS = "media_id string, pulled_at timestamp, event string"
@@ -97,10 +97,25 @@ def test_own_keys_and_unchecked_signatures(spark, scratch, data_root):
     assert wj.land_deliveries(spark, requests, f"{scratch}/c", signing=unchecked).count() > checked > 0
 
 
-def test_empty_result_keeps_the_old_table(spark, scratch):
-    assert overwrite_if_not_empty(spark.range(3), f"{scratch}/t")
-    assert not overwrite_if_not_empty(spark.range(0), f"{scratch}/t")
-    assert spark.read.parquet(f"{scratch}/t").count() == 3
+def test_a_new_version_counts_once_it_is_complete_and_has_rows(spark, scratch):
+    table = f"{scratch}/t"
+    assert replace_if_not_empty(spark.range(0), table).count() == 0 and current_table(spark, table) is None
+    assert replace_if_not_empty(spark.range(3), table).count() == 3
+    assert replace_if_not_empty(spark.range(0), table).count() == 3
+    broken = spark.range(8).select(F.when(F.col("id") > 6, F.raise_error(F.lit("made up for the test")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="made up"):
+        write_version(broken, table)
+    assert current_table(spark, table).count() == 3
+    assert replace_if_not_empty(spark.range(4), table).count() == current_table(spark, table).count() == 4
+
+
+def test_a_mart_that_fails_while_writing_keeps_its_old_version(spark, scratch):
+    broken = lambda: spark.range(5).select(F.assert_true(F.col("id") < 3).alias("x"))
+    assert publish(spark, [("kept_mart", lambda: spark.range(5))], scratch).first().status == "success"
+    assert publish(spark, [("kept_mart", broken)], scratch).first().status == "failed"
+    assert spark.table("kept_mart").count() == 5
+    publish(spark, [("kept_mart", lambda: spark.range(0).toDF("other"))], scratch)
+    assert spark.table("kept_mart").columns == ["other"] and spark.table("kept_mart").count() == 0
 
 
 def test_a_final_line_break_is_not_part_of_a_time(spark):

@@ -3,6 +3,7 @@
 from funnelkit.operators.media import media_performance
 from funnelkit.plans.booking_jobs import spend_provider_files_job
 from funnelkit.plans.webhook_jobs import backfill_lead_owners
+from funnelkit.sources.sinks import current_table, write_version
 from tests.conftest import utc
 
 LEADS = ("lead_id string, display_name string, status_label string, date_created string, lead_owner string, "
@@ -35,12 +36,11 @@ def test_missing_owners_are_filled_once_and_stored_ones_stay(spark, scratch):
         ("b", '{"lead_owner": "Bob", "lead_email": "", "funnel": 7}'), ("c", '{"lead_owner": "Cy'), ("e", "{}")],
         "lead_id string, body string")
     table = f"{scratch}/leads"
-    spark.createDataFrame(rows, LEADS).write.parquet(table)
-    first = backfill_lead_owners(spark.read.parquet(table), records, table)
+    write_version(spark.createDataFrame(rows, LEADS), table)
+    first = backfill_lead_owners(current_table(spark, table), records, table)
     expected = {("a", "A", None, None, "Ann", "a@x.example", "kept", "t", True)} | {(*r, False) for r in rows[1:]}
     assert {tuple(r) for r in first.collect()} == expected
-    spark.catalog.refreshByPath(table)
-    again = backfill_lead_owners(spark.read.parquet(table), records, table)
+    again = backfill_lead_owners(current_table(spark, table), records, table)
     assert {tuple(r) for r in again.collect()} == {(*r[:-1], False) for r in expected}
 
 
