@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
-from urllib.parse import unquote
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelkit.functions import json as J
 from funnelkit.functions.times import as_utc
 from funnelkit.operators import documents as D
 from funnelkit.operators import media as MD
 from funnelkit.operators.wide import column_fill
 from funnelkit.session import exact_names, new_work_dir
+from funnelkit.sources.files import path_exists, write_array_files
 from funnelkit.sources.raw_files import scan_by_kind
 from funnelkit.sources.sinks import register, replace_if_not_empty, write_version
 from funnelkit.tables import read_table
@@ -126,31 +128,13 @@ def media_performance_summary_job(spark: SparkSession, tables: str) -> DataFrame
     return MD.media_performance(_events(spark, tables), read_table(spark, tables, "video_snapshots"))
 
 
-def _move_files(spark: SparkSession, staged: str, raw_root: str, file_name: str) -> dict[str, str]:
-    """Move each media's staged file to its place in the raw area; returns the errors by media.
-
-    A file that is there already comes from the same pull and stays.
-    """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = path(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    failed = {}
-    for status in fs.globStatus(path(f"{staged}/media_id=*/dt=*/part-*")) or []:
-        day = status.getPath().getParent()
-        media = day.getParent().getName()
-        target = path(f"{raw_root}/{media}/{day.getName()}/{file_name}")
-        try:
-            fs.mkdirs(target.getParent())
-            if not fs.exists(target) and not fs.rename(status.getPath(), target):
-                raise OSError(f"could not move {status.getPath()} to {target}")
-        except Exception as err:
-            log.exception("failed to land %s", media)
-            failed[unquote(media.removeprefix("media_id="))] = f"{type(err).__name__}: {err}"
-    return failed
-
-
 def stored_cursors(spark: SparkSession, cursor_table: str) -> DataFrame:
-    """(media_id, cursor) after all pulls so far."""
-    return spark.read.parquet(f"{cursor_table}/pull=*").groupBy("media_id").agg(F.max("cursor").alias("cursor"))
+    """(media_id, cursor) after all pulls so far; none before the first."""
+    schema = "media_id string, cursor timestamp"
+    if not path_exists(spark, cursor_table):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).parquet(f"{cursor_table}/pull=*")
+    return stored.groupBy("media_id").agg(F.max("cursor").alias("cursor"))
 
 
 def run_video_pull(spark: SparkSession, events: DataFrame, cursors: DataFrame, raw_root: str,
@@ -162,31 +146,65 @@ def run_video_pull(spark: SparkSession, events: DataFrame, cursors: DataFrame, r
     pulls. New events beyond ``k`` are kept in ``{report_table}/backlog``. Cursors are written last,
     as a part of their own that ``stored_cursors`` reads with the others; a media whose file could
     not be landed keeps its cursor and is reported in ``{report_table}/failed``. Returns the landed
-    events with their raw keys.
+    events with their raw keys; without a limit they have no rank. Repeating a finished pull
+    changes nothing.
     """
     moment = as_utc(as_of)
     day, stamp = moment.strftime("%Y-%m-%d"), moment.strftime("%H%M%S")
     pull = f"pull={day}T{stamp}"
-    ranked = MD.newest_events(MD.new_events(events, cursors), None)
-    raw_key = F.concat(F.lit("raw/video_stats/media_id="), F.col("media_id"), F.lit(f"/dt={day}/events_{stamp}.json"))
-    ranked.withColumn("raw_key", raw_key).write.mode("overwrite").parquet(f"{report_table}/new/{pull}")
+    landed_part = f"{report_table}/landed/{pull}"
+    if path_exists(spark, f"{cursor_table}/{pull}/_SUCCESS"):
+        return spark.read.parquet(landed_part)
+
+    # A media's order of landing: newest first, then by event key, with a number that tells equal events apart.
+    event_key = J.string_of(F.col("v"), "$.event_key")
+    place = F.struct((-F.coalesce(F.unix_micros("received_at"), F.lit(-(1 << 62)))).alias("newest"), event_key.isNull().alias("keyless"),
+                     event_key.alias("event_key"), F.monotonically_increasing_id().alias("number"))
+    name = F.concat(F.lit("media_id="), "media_id", F.lit(f"/dt={day}/events_{stamp}.json"))
+    MD.new_events(events, cursors).select("media_id", event_key.alias("event_key"), "received_at", "event", place.alias("place"), name.alias("source_file")) \
+        .write.mode("overwrite").parquet(f"{report_table}/new/{pull}")
     new = spark.read.parquet(f"{report_table}/new/{pull}")
-    landed = new if k is None else new.filter(F.col("rank") <= k)
+    landed = new.withColumn("rank", F.lit(None).cast("int"))
     if k is not None:
-        new.filter(F.col("rank") > k).drop("raw_key").write.mode("overwrite").parquet(f"{report_table}/backlog/{pull}")
-
-    files = landed.groupBy("media_id").agg(F.sort_array(F.collect_list(F.struct("rank", "event"))).alias("_events"))
-    body = F.concat(F.lit("["), F.array_join(F.transform("_events", lambda x: x["event"]), ", "), F.lit("]"))
-    staged = new_work_dir(spark, "video-files")
-    files.select("media_id", F.lit(day).alias("dt"), body.alias("value")).write.partitionBy("media_id", "dt").text(staged)
-    failed = _move_files(spark, staged, raw_root, f"events_{stamp}.json")
-    spark.createDataFrame(list(failed.items()), "media_id string, error string") \
-        .write.mode("overwrite").parquet(f"{report_table}/failed/{pull}")
-
-    done = new.filter(~F.col("media_id").isin(list(failed))) if failed else new
-    MD.advance_cursor(done, cursors).write.mode("overwrite").parquet(f"{cursor_table}/{pull}")
+        # Each task keeps k events of a media at most; what lies behind the last one that landed is the backlog.
+        landed = new.withColumn("rank", F.row_number().over(Window.partitionBy("media_id").orderBy("place"))).filter(F.col("rank") <= k)
+        last = landed.filter(F.col("rank") == k).select("media_id", F.col("place").alias("last"))
+        new.join(last, "media_id").filter("place > last").drop("place", "last", "source_file") \
+            .write.mode("overwrite").parquet(f"{report_table}/backlog/{pull}")
+
+    files = write_array_files(landed.withColumnRenamed("event", "body"), raw_root, "place")
+    failed = files.filter("error is not null").select("source_file", F.regexp_extract("source_file", "^media_id=(.*)/dt=", 1).alias("media_id"), "error")
+    failed.select("media_id", "error").write.mode("overwrite").parquet(f"{report_table}/failed/{pull}")
+    (landed.join(failed, "source_file", "left_anti").withColumn("raw_key", F.concat(F.lit("raw/video_stats/"), "source_file"))
+     .select("media_id", "rank", "event_key", "received_at", "raw_key").write.mode("overwrite").parquet(landed_part))
     MD.media_pull_summary(events, cursors, new, k).write.mode("overwrite").parquet(f"{report_table}/summary/{pull}")
-    return (landed.filter(~F.col("media_id").isin(list(failed))) if failed else landed).drop("event")
+    MD.advance_cursor(new.join(failed, "source_file", "left_anti").select("media_id", "received_at"), cursors) \
+        .write.mode("overwrite").parquet(f"{cursor_table}/{pull}")
+    return spark.read.parquet(landed_part)
+
+
+def run_monthly_pulls(spark: SparkSession, events: DataFrame, raw_root: str, cursor_table: str, report_table: str) -> DataFrame:
+    """Pull the whole history month by month, each pull from the cursors that the last one stored.
+
+    An event belongs to the pull on the first day of the month after its ``pulled_at``. Returns what
+    each pull landed for each media: (media_id, run_date, raw_key, events, cursor).
+    """
+    month = F.add_months(F.trunc("pulled_at", "month"), 1)
+    reports = []
+    for (day,) in events.select(month.alias("day")).distinct().orderBy("day").collect():
+        landed = run_video_pull(spark, events.filter(month == F.lit(day)), stored_cursors(spark, cursor_table), raw_root,
+                                cursor_table, report_table, day.isoformat(), k=None)
+        after = spark.read.parquet(f"{cursor_table}/pull={day}T000000").select("media_id", "cursor")
+        counts = landed.groupBy("media_id", "raw_key").agg(F.count("*").alias("events"))
+        reports.append(counts.join(after, "media_id", "left").select("media_id", F.lit(day).alias("run_date"), "raw_key", "events", "cursor"))
+    empty = spark.createDataFrame([], "media_id string, run_date date, raw_key string, events long, cursor timestamp")
+    return reduce(DataFrame.union, reports, empty)
+
+
+def repeated_video_pulls_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Backload the history of video events by monthly pulls into an empty landing area."""
+    root = new_work_dir(spark, "video-history")
+    return run_monthly_pulls(spark, _events(spark, tables), f"{root}/raw/video_stats", f"{root}/cursors", f"{root}/report")
 
 
 def video_pull_run_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_PULL_AS_OF) -> DataFrame:

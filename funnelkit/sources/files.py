@@ -10,6 +10,7 @@ from __future__ import annotations
 import fnmatch
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -26,6 +27,31 @@ def storage_uri(spark: SparkSession, folder: str) -> str:
     return f"{scheme}:{rest}" if rest.startswith("//") else f"{scheme}://{rest}"
 
 
+def path_exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is a file or folder ``name``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+class _NewFile:
+    """A file below ``base`` that appears under its name once it is finished, with its folders."""
+
+    def __init__(self, storage: pafs.FileSystem, base: str, name: str):
+        if ".." in name.split("/"):
+            raise ValueError("the name leads out of the folder")
+        folder, _, last = f"{base}/{name}".rpartition("/")
+        storage.create_dir(folder, recursive=True)
+        self.storage, self.path, self.part = storage, f"{folder}/{last}", f"{folder}/.{last}.{uuid.uuid4().hex}"
+        self.out = storage.open_output_stream(self.part)
+
+    def write(self, text: str) -> None:
+        self.out.write(text.encode())
+
+    def finish(self) -> None:
+        self.out.close()
+        self.storage.move(self.part, self.path)
+
+
 def write_files(files: DataFrame, root: str) -> DataFrame:
     """Write each row (source_file, body) as the file ``root/source_file`` with exactly the body's UTF-8 bytes.
 
@@ -33,8 +59,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     the same again. A file that can't be written doesn't stop the others. Returns
     (source_file, error) as recorded, error being null for written files.
     """
-    spark = files.sparkSession
-    uri = storage_uri(spark, root)
+    uri = storage_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = pafs.FileSystem.from_uri(uri)
@@ -42,22 +67,50 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
             errors = []
             for name, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 try:
-                    if ".." in name.split("/"):
-                        raise ValueError("the name leads out of the folder")
-                    folder, _, last = f"{base}/{name}".rpartition("/")
-                    storage.create_dir(folder, recursive=True)
-                    part = f"{folder}/.{last}.{uuid.uuid4().hex}"
-                    with storage.open_output_stream(part) as out:
-                        out.write((body or "").encode())
-                    storage.move(part, f"{folder}/{last}")
+                    file = _NewFile(storage, base, name)
+                    file.write(body or "")
+                    file.finish()
                     errors.append(None)
                 except Exception as err:
                     errors.append(f"{type(err).__name__}: {err}")
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(errors, pa.string())], ["source_file", "error"])
 
-    report = new_work_dir(spark, "written-files")
-    files.select("source_file", "body").mapInArrow(write, "source_file string, error string").write.parquet(report)
-    return spark.read.parquet(report)
+    return _recorded(files.select("source_file", "body").mapInArrow(write, "source_file string, error string"))
+
+
+def write_array_files(items: DataFrame, root: str, order: str) -> DataFrame:
+    """Write the rows (source_file, body) of each file as one JSON array, sorted by the column ``order``.
+
+    Otherwise like ``write_files``. A task writes a file item by item and never holds it whole. Returns
+    (source_file, items, error).
+    """
+    uri = storage_uri(items.sparkSession, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = pafs.FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for name, group in groupby(rows, key=lambda row: row[0]):
+            count, error = 0, None
+            try:
+                file = _NewFile(storage, base, name)
+                for _, body in group:
+                    file.write((", " if count else "[") + body)
+                    count += 1
+                file.write("]")
+                file.finish()
+            except Exception as err:
+                error = f"{type(err).__name__}: {err}"
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([count]), pa.array([error], pa.string())], ["source_file", "items", "error"])
+
+    ordered = items.repartition("source_file").sortWithinPartitions("source_file", order).select("source_file", "body")
+    return _recorded(ordered.mapInArrow(write, "source_file string, items long, error string"))
+
+
+def _recorded(report: DataFrame) -> DataFrame:
+    """``report`` written down, which runs the tasks behind it once."""
+    path = new_work_dir(report.sparkSession, "written-files")
+    report.write.parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
 
 
 def list_files(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:

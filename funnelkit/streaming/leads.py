@@ -14,12 +14,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from funnelkit.operators import deliveries as DL
 from funnelkit.operators import leads as L
-from funnelkit.streaming.common import start_catching_up
+from funnelkit.streaming.common import read_or_empty, start_catching_up
 
 _PAYLOAD = ["display_name", "status_label", "date_created"]
 _HELD = "stored boolean, due_us long, raw_key string, version array<long>, display_name string, status_label string, date_created string"
@@ -130,11 +131,15 @@ def wait_for_batch_after(query: StreamingQuery, seconds: float) -> None:
         raise query.exception()
 
 
+def _text_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return read_or_empty(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+
+
 def enriched_leads(spark: SparkSession, root: str) -> DataFrame:
     """All leads the stream has stored, one row per lead; none before the first is due."""
-    return spark.read.schema(", ".join(f"{c} string" for c in L.LEAD_COLUMNS)).parquet(f"{root}/leads/part=*")
+    return _text_table(spark, f"{root}/leads", L.LEAD_COLUMNS)
 
 
 def alerts(spark: SparkSession, root: str) -> DataFrame:
     """All alerts the stream has queued."""
-    return spark.read.schema("lead_id string, text string").parquet(f"{root}/outbox/part=*")
+    return _text_table(spark, f"{root}/outbox", ["lead_id", "text"])

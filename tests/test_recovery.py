@@ -43,6 +43,20 @@ def test_second_pull_keeps_files_and_lands_only_newer_events(spark, scratch):
     assert dict(mj.stored_cursors(spark, places[1]).filter("media_id = 'a'").collect())["a"].day == 9
 
 
+def test_monthly_pulls_start_from_stored_cursors(spark, scratch):
+    event = lambda media, pulled, at, key: (media, utc(2025, pulled, 3), json.dumps({"received_at": at and f"2025-{at}T00:00:00Z", "event_key": key}))
+    rows = [event("a", 1, "01-02", "x"), event("a", 1, "01-02", "x"), event("a", 2, "01-02", "x"), event("a", 2, "01-01", "old"),
+            event("a", 3, "02-05", "y"), event("a", 3, None, "z"), event("b", 2, None, "n"), ("b", utc(2025, 1, 1), "broken")]
+    places = [f"{scratch}/{x}" for x in ("raw", "cursors", "report")]
+    pulls = lambda: {(r.media_id, r.run_date.month): (r.events, r.cursor and (r.cursor.month, r.cursor.day))
+                     for r in mj.run_monthly_pulls(spark, spark.createDataFrame(rows, EVENTS), *places).collect()}
+    expected = {("a", 2): (2, (1, 2)), ("a", 4): (2, (2, 5)), ("b", 3): (1, None)}
+    assert pulls() == expected
+    files = _files(spark, places[0])
+    assert files == {"a/dt=2025-02-01/events_000000.json": 2, "a/dt=2025-04-01/events_000000.json": 2, "b/dt=2025-03-01/events_000000.json": 1}
+    assert pulls() == expected and _files(spark, places[0]) == files
+
+
 def test_a_media_that_cannot_be_landed_leaves_the_others_done(spark, scratch):
     places = [f"{scratch}/{x}" for x in ("raw", "cursors", "report")]
     # A file where a folder should be keeps the media's events from landing.
