@@ -45,14 +45,18 @@ _SILENT = frozenset("head title script style noscript template textarea iframe s
 _RAW = frozenset("title script style textarea iframe".split())
 _ASIDE = frozenset("nav footer aside form menu dialog".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in class, id and role attributes that name what surrounds an article.
+# Names in class, id and role attributes for what surrounds an article.
 _SURROUNDINGS = frozenset("""ad ads adbox advert advertisement advertising adsense alert banner breadcrumb breadcrumbs byline-share
 captcha consent contentinfo cookie cookies copyright disclaimer footer gdpr legal login masthead menu modal nav navbar navigation
 newsletter notice notification overlay pager pagination paywall popup promo promoted promotion search share sharing sidebar signup
 skip social sponsor sponsored subscribe subscription toolbar topbar widget""".split())
 # The same for what readers or other articles say; an article inside is not the main one.
 _OTHER_VOICES = frozenset("""comment comments commentlist discussion disqus replies reply respond responses reviews related recommended
-recommendation recommendations teaser teasers trending""".split())
+recommendation recommendations teaser teasers trending related-articles related-posts related-stories""".split())
+# What may follow the noun in a compound name (nav-left), and what makes a name speak of something else (has-sidebar).
+_SUFFIXES = frozenset("""area bar block bottom box button buttons column container content group inner left links list main outer
+panel right row section slot top unit wrap wrapper zone""".split())
+_STATES = frozenset("has is no not with without".split())
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<!--|<[!?/][^>]*>""")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -68,7 +72,8 @@ class Block:
     """A run of text between two block elements."""
 
     region: int | None
-    outside: bool
+    # 0 in the open, 1 where a name or a header says that it's surroundings, 2 where that is sure.
+    outside: int
     heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -78,8 +83,10 @@ class Block:
 
     def verdict(self) -> bool | None:
         """True for main text, False for surroundings, None if the block tells too little."""
-        if self.outside:
-            return False
+        return False if self.outside else self.judged_by_text()
+
+    def judged_by_text(self) -> bool | None:
+        """The verdict without regard to the block's place."""
         length = len(self.text)
         if self.linked > MOST_LINKS * length and not self.heading:
             # A paragraph of an article may consist of a link; a list of links outside it may not stay.
@@ -117,16 +124,27 @@ def _silent_ends(page: str) -> dict[int, int]:
 
 
 def _named(attributes: str) -> set[str]:
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return {*names.split(), *re.split(r"[^a-z]+", names)} if names else set()
+    """The names in an element's attributes: each as a whole, and the noun that a compound one ends in."""
+    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split()
+    found = set(names)
+    for name in names:
+        words = re.findall("[a-z]+", name)
+        while len(words) > 1 and words[-1] in _SUFFIXES:
+            words.pop()
+        if words and words[0] not in _STATES:
+            found.add(words[-1])
+    return found
+
 
+def find_blocks(page: str, heed_names: bool = True) -> list[Block]:
+    """The page's blocks that hold text, in order, each with the article it stands in.
 
-def find_blocks(page: str) -> list[Block]:
-    """The page's blocks that hold text, in order, each with the article it stands in."""
+    Without ``heed_names``, names in attributes don't make an element surroundings.
+    """
     blocks: list[Block] = []
     # Each open element: its name, the article around (a number), and whether it is surroundings (2: whatever it holds).
     stack: list[tuple[str, int | None, int]] = [("", None, 0)]
-    block, link, articles, at = Block(None, False, False), False, 0, 0
+    block, link, articles, at = Block(None, 0, False), False, 0, 0
     ends = _silent_ends(page)
 
     def say(text: str) -> None:
@@ -141,7 +159,7 @@ def find_blocks(page: str) -> list[Block]:
             if block.text:
                 blocks.append(block)
         _, region, outside = stack[-1]
-        return Block(region, outside > 0, heading)
+        return Block(region, outside, heading)
 
     while found := _TAG.search(page, at):
         say(page[at:found.start()])
@@ -188,7 +206,7 @@ def find_blocks(page: str) -> list[Block]:
                     outside = 0
                 elif name in _ASIDE or names & _OTHER_VOICES or _HIDDEN.search(attributes):
                     outside = 2
-                elif names & _SURROUNDINGS or (name == "header" and region is None):
+                elif (heed_names and names & _SURROUNDINGS) or (name == "header" and region is None):
                     outside = max(outside, 1)
                 if name not in _VOID:
                     stack.append((name, region, outside))
@@ -201,6 +219,10 @@ def find_blocks(page: str) -> list[Block]:
 def main_text(page: str | None) -> str:
     """The main text of a page, one line for each block; empty for a page without any."""
     blocks = find_blocks(page or "")
+    length = lambda places: sum(len(b.text) for b in blocks if b.outside in places and b.judged_by_text())
+    if length((1,)) > length((0,)):
+        # Names that would take most of the page's text away are misunderstood.
+        blocks = find_blocks(page or "", heed_names=False)
     verdicts = [b.verdict() for b in blocks]
     _settle_other_languages(blocks, verdicts)
     # Where the page marks its article, text outside is not part of it.
@@ -210,7 +232,8 @@ def main_text(page: str | None) -> str:
     kept = []
     for region in dict.fromkeys(b.region for b in blocks):
         own = [i for i, b in enumerate(blocks) if b.region == region]
-        settled = [i for i in own if verdicts[i] is not None and not (region is not None and blocks[i].outside)]
+        # What stands in a menu or footer says nothing about the text beside it.
+        settled = [i for i in own if verdicts[i] is not None and not blocks[i].outside]
         for i in own:
             verdict = verdicts[i]
             if verdict is None:

@@ -8,12 +8,10 @@ sequences without talking to each other; only what is left in unfinished ones mo
 from __future__ import annotations
 
 import os
-import struct
-import sys
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from types import ModuleType
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.frames import written
+from funnelkit.llm.words import byte_set, chunks, find_words
 from funnelkit.tables import read_table
 
 CAPACITY = 4096
@@ -37,6 +36,7 @@ FAN_IN = 16
 REMEMBERED_WORDS = 500_000
 # Punctuation that is cut off a word's end before it is looked up.
 ENDINGS = ".,;:!?#$%&*|"
+_IN_WORD = ~byte_set((0x0A, 0x0A), (0x20, 0x20))
 
 PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary"
 
@@ -58,43 +58,53 @@ def cut(tokens: int) -> list[int]:
     return pieces
 
 
-def _remembered(path: str) -> dict[str, bytes]:
-    """The tokens of words that this process has met; a module of its own keeps them from task to task."""
-    module = sys.modules.setdefault("_tokens_of_words", ModuleType("_tokens_of_words"))
-    return vars(module).setdefault(path, {})
-
-
-def token_reader(path: str):
-    """A function from texts to their token ids, as little-endian unsigned 32-bit bytes.
+class TokenReader:
+    """Turns texts into the ids that the tokenizer at ``path`` gives, special tokens included.
 
     The tokenizer never joins characters over a space or a line break, nor a letter or digit with
-    punctuation behind it. So each word without such an ending is tokenised once and then looked up.
-    Beyond Latin-1, a letter may be rewritten as several characters, so such endings stay on.
+    punctuation behind it. So each distinct word without such an ending is tokenised once and
+    then looked up by its hash. Beyond Latin-1, a letter may be rewritten as several characters, so
+    such endings stay on. The table of words lives as long as the reader, and starts anew when full.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known = _remembered(path)
-
-    def tokenise(words: list[str]) -> dict[str, bytes]:
-        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: struct.pack(f"<{len(ids)}I", *ids) for word, ids in zip(words, (f.ids for f in found), strict=True)}
-
-    def read(texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split).difference(known)
-        stems = {word: stem for word in new if (stem := word.rstrip(ENDINGS)) and stem != word and stem[-1] < "\u0100" and stem[-1].isalnum()}
-        parts = new.difference(stems).union(stems.values(), {word[len(stem):] for word, stem in stems.items()}).difference(known)
-        fresh = tokenise(list(parts))
-        get = lambda part: fresh[part] if part in fresh else known[part]
-        fresh |= {word: get(stem) + get(word[len(stem):]) for word, stem in stems.items()}
-        if len(known) < REMEMBERED_WORDS:
-            known.update(fresh)
-            return [b"".join([known[word] for word in words]) for words in split]
-        return [b"".join([known[word] if word in known else fresh[word] for word in words]) for words in split]
 
-    return read
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[int, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        stems = {word: stem for word in words if (stem := word.rstrip(ENDINGS)) and stem != word and stem[-1] < "\u0100" and stem[-1].isalnum()}
+        parts = list({part for word in words for part in ((stems[word], word[len(stems[word]):]) if word in stems else (word,))})
+        found = {part: e.ids for part, e in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True)}
+        lists = [found[stems[word]] + found[word[len(stems[word]):]] if word in stems else found[word] for word in words]
+        self.numbers.update(zip(hashes, range(len(self.numbers), len(self.numbers) + len(hashes)), strict=True))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(lists), np.uint32))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, lists), np.int64)))
+
+    def read(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit bytes; a null text has none."""
+        for chunk in chunks(texts):
+            if len(self.numbers) > REMEMBERED_WORDS:
+                self._forget()
+            words = find_words(chunk, _IN_WORD)
+            hashes, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+            hashes = hashes.tolist()
+            new = [i for i, h in enumerate(hashes) if h not in self.numbers]
+            if new:
+                spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
+                data = chunk.data.tobytes()
+                self._learn([hashes[i] for i in new], [data[a:b].decode() for a, b in spans])
+            number = np.fromiter(map(self.numbers.__getitem__, hashes), np.int64, len(hashes))[place]
+            begin, length = self.ends[number], self.ends[number + 1] - self.ends[number]
+            after = np.append(0, np.cumsum(length))
+            ids = self.ids[np.repeat(begin - after[:-1], length) + np.arange(after[-1])].astype("<u4").tobytes()
+            bounds = (4 * after[np.searchsorted(words.text, np.arange(len(chunk.offsets)))]).tolist()
+            yield from (ids[a:b] for a, b in zip(bounds, bounds[1:]))
 
 
 class _Filler:
@@ -154,12 +164,12 @@ def pack(docs: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:
     path = os.fspath(tokenizer)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, filler = token_reader(path), _Filler(0)
+        reader, filler = TokenReader(path), _Filler(0)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                for doc_id, ids in zip(part.column(0).to_pylist(), read(part.column(1).to_pylist()), strict=True):
+                for doc_id, ids in zip(part.column(0).to_pylist(), reader.read(part.column(1)), strict=True):
                     ids = memoryview(ids + end)
                     start = 0
                     for length in cut(len(ids) // 4):

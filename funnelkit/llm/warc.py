@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +37,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     page_id are all responses. A null html is an empty payload.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    uri = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    for character in ("\r", "\n", " "):
-        uri = F.replace(uri, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    uri = escaped(F.coalesce(F.col("url").cast("string"), F.lit("")))
     pages = pages.select(F.col("page_id").cast("long"), uri.alias("uri"), html.alias("html"), base32_sha1(html).alias("digest"))
     kept = pages.groupBy("digest").agg(F.max("page_id").alias("kept"))
     pages = pages.join(kept, "digest")
@@ -61,7 +62,16 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
 
 def _field(name: str) -> Column:
-    return F.nullif(F.regexp_extract("header", f"(?im)^{name}: *(.*?) *\r?$", 1), F.lit(""))
+    """A field of the header, whose lines end in CR LF and in nothing else."""
+    return F.nullif(F.regexp_extract("header", rf"(?is)(?:\A|\r\n){name}: *(.*?) *(?:\r\n|\z)", 1), F.lit(""))
+
+
+def escaped(uri: Column) -> Column:
+    """``uri`` with every control character and every kind of space or line break as percent escapes."""
+    odd = [chr(c) for c in range(0x3001) if not chr(c).isprintable() and unicodedata.category(chr(c)) != "Cn" or chr(c).isspace()]
+    escapes = F.create_map(*[F.lit(x) for c in odd for x in (c, quote(c))])
+    spelled = F.array_join(F.transform(F.split(uri, ""), lambda c: F.coalesce(F.try_element_at(escapes, c), c)), "")
+    return F.when(uri.rlike(r"[\p{C}\p{Z}]"), spelled).otherwise(uri)
 
 
 def _candidates(spark: SparkSession, folder: str, with_payload: bool) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
@@ -37,6 +38,15 @@ def test_archives_give_back_every_payload(spark, scratch, split):
     assert rows[3].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_no_address_hides_a_page(spark, scratch):
+    odd = [chr(c) for c in [*range(0x21), *range(0x7F, 0xA1), 0x1680, *range(0x2000, 0x2010), *range(0x2028, 0x2030), 0x205F, 0x3000, 0xFEFF]]
+    urls = [f"http://x/{c}{end}Content-Length:5{c}{end}WARC-Type: revisit" for c in odd for end in ("", "\r\n")]
+    write_archives(spark.createDataFrame([(i, u, f"page {i}", "", "") for i, u in enumerate(urls)], PAGES), scratch)
+    rows = {r.page_id: r for r in read_archives(spark, scratch).collect()}
+    assert {i: r.payload for i, r in rows.items()} == {i: f"page {i}" for i in range(len(urls))}
+    assert {unquote(r.url) == urls[i] for i, r in rows.items()} == {True}
+
+
 def test_empty_archives(spark, scratch):
     write_archives(spark.createDataFrame([], PAGES), scratch)
     assert read_archives(spark, scratch).count() == 0
@@ -54,6 +64,11 @@ ARTICLE = "This is the text of an article, and it is long enough to be the main
      f"{ARTICLE.strip()}\nEnd."),
     (f"<body class='has-sidebar'><div id='cookie-notice'>{ARTICLE}</div><div><h2>Head</h2><p>{ARTICLE}</p><p>Tail.</p></div>"
      "<ul><li><a href=a>More</a></li></ul>", f"Head\n{ARTICLE.strip()}\nTail."),
+    (f"<div class='content has-sidebar'><p>{ARTICLE}</p></div><div class='site-footer'>{ARTICLE[:90]}</div>", ARTICLE.strip()),
+    (f"<article><p>{ARTICLE}</p><section id='legal-history'><p>Law.</p></section><section id=related-work><p>{ARTICLE}</p></section></article>",
+     f"{ARTICLE.strip()}\nLaw.\n{ARTICLE.strip()}"),
+    ("<div><p>It rained today.</p></div><footer>Copyright</footer>", "It rained today."),
+    (f"<div class=legal><h2>Law</h2><p>{ARTICLE}</p></div><div class=banner>Buy</div>", f"Law\n{ARTICLE.strip()}\nBuy"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
@@ -150,12 +165,11 @@ def test_cuts_cover_a_document_and_waste_little():
 def test_sequences_give_back_every_token(spark):
     from tokenizers import Tokenizer
 
-    texts = [None, "", "Hello, World!\n\nDon't  stop.", "É́. İ. x²! <|endoftext|>.", "word. " * 9000, *[f"text {i} " * (i * 7 % 300) for i in range(150)]]
+    texts = [None, "", "Hello, World!\n\nDon't  stop.", "É́. İ. x²! <|endoftext|>.", "<|endoftext|>", "a<|startoftext|>b, <|endoftext|", "word. " * 9000, *[f"text {i} " * (i * 7 % 300) for i in range(150)]]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(5)
     pieces = pack(docs, TOKENS, with_ids=True)
     packed = {r.sequence_id: r.ids for r in sequences(pieces).collect()}
     tokenizer = Tokenizer.from_file(TOKENS)
-    tokenizer.encode_special_tokens = True
     found, used = defaultdict(dict), Counter()
     for r in pieces.collect():
         ids = packed[r.sequence_id][r.offset:r.offset + r.length]
