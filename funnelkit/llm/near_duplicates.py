@@ -9,10 +9,11 @@ a band are compared, and the exact weighted similarity decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +32,10 @@ COUNTERS = 1 << 18
 # would weigh so little that a few changed words outweigh them.
 SMOOTHING = 24.0
 
+# Texts and bytes of text in a block of a bucket, on average; a task compares two blocks at a time.
+BLOCK_TEXTS, BLOCK_BYTES = 512, 1 << 21
+
+_COLUMNS = 1 << 11
 _TABLE = 1 << 16
 _BLOCK = 1 << 12
 
@@ -173,6 +178,40 @@ def weighted_similarity(left: pa.Array, right: pa.Array, weights: np.ndarray) ->
     return out
 
 
+def joined_texts(texts: list[str], weights: np.ndarray) -> np.ndarray:
+    """For each text the index of the first one that it is joined with by links of the required similarity.
+
+    All pairs are compared at once: the weight that two texts share is a product of two rows of a
+    matrix. A shingle's second occurrence in a text is a column of its own, and a shingle that one
+    text alone has needs none.
+    """
+    n = len(texts)
+    chunk = next(chunks(pa.array(texts, pa.large_string()), 1 << 62))
+    keys, text = text_shingles(find_words(chunk, LETTERS, LOWER), n)
+    begin, repeats = _distinct(keys)
+    weight = weights[_counter(keys)].astype(float)
+    total = np.bincount(text, weight, n)
+    occurrence = np.arange(len(keys)) - np.repeat(begin, repeats)
+    column = np.unique(mix((keys & np.uint64((1 << 52) - 1)) + (occurrence.astype(np.uint64) << np.uint64(52))), return_inverse=True)[1]
+    common = np.bincount(column)[column] > 1 if len(column) else np.zeros(0, bool)
+    order = np.flatnonzero(common)[np.argsort(column[common], kind="stable")]
+    column = np.unique(column[order], return_inverse=True)[1]
+    shared = np.zeros((n, n))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, (low, low + _COLUMNS)))
+        held = np.zeros((n, _COLUMNS))
+        held[text[order[part]], column[part] - low] = np.sqrt(weight[order[part]])
+        shared += held @ held.T
+    linked = shared >= (SIMILARITY - 1e-12) * np.maximum(total[:, None] + total - shared, 1e-9)
+    np.fill_diagonal(linked, True)
+    first = np.arange(n)
+    while True:
+        least = np.where(linked, first, n).min(axis=1)
+        if (least == first).all():
+            return first
+        first = least
+
+
 def near_duplicate_classes(docs: DataFrame, name: str = "class_id") -> DataFrame:
     """``docs`` (doc_id, text) as rows (doc_id, text_md5, ``name``, root): near copies share a class.
 
@@ -182,11 +221,10 @@ def near_duplicate_classes(docs: DataFrame, name: str = "class_id") -> DataFrame
     empty text. Texts without words share a class only with their exact copies. The result has one
     row for each distinct text.
 
-    In every bucket of texts that agree in a band, all are compared with the bucket's least
-    text, which then leaves the bucket. This goes on, with four times as many such pivots in each
-    round, while a bucket holds texts of different classes; texts already in one class aren't
-    compared again. So no link between classes is missed, and a group of copies is settled after
-    the first rounds without forming its pairs.
+    In every bucket of texts that agree in a band, all are first compared with the bucket's least
+    text, which settles groups of copies without forming their pairs. In buckets that then still
+    hold texts of different classes, every text is compared with every other, so no link between
+    classes is missed. Large buckets are cut into blocks, and tasks compare block with block.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -204,8 +242,8 @@ def near_duplicate_classes(docs: DataFrame, name: str = "class_id") -> DataFrame
     nodes = written(sampled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "sampled_texts")
 
     keys = nodes.select("node", F.explode("bands").alias("key")).filter("key <> 0")
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    buckets = written(keys.join(shared, "key").withColumn("root", F.col("node")), "buckets")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a")).filter("n > 1").select("key", "a")
+    buckets = written(keys.join(shared, "key"), "buckets")
     texts = docs.withColumn("node", F.md5("text")).join(buckets.select("node").distinct(), "node", "left_semi")
     texts = written(texts.groupBy("node").agg(F.first("text").alias("text")), "compared_texts")
 
@@ -213,42 +251,47 @@ def near_duplicate_classes(docs: DataFrame, name: str = "class_id") -> DataFrame
         return pa.array(weighted_similarity(left, right, weights.value))
 
     similar = F.arrow_udf(alike, T.DoubleType()).asNondeterministic()
-    labels, pivots = None, 1
-    while not buckets.isEmpty():
-        order = Window.partitionBy("key").orderBy("node")
-        least = (buckets.groupBy("key").agg(F.min("node").alias("a")).withColumn("a_root", F.col("a")) if pivots == 1 else
-                 buckets.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= pivots)
-                 .select("key", F.col("node").alias("a"), F.col("root").alias("a_root")))
-        pairs = (buckets.join(least, "key").filter("node > a and root <> a_root").select("a", F.col("node").alias("b")).distinct()
-                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-                 .join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a"))
-        found = (pairs.select("a", "b", similar("left", "right").alias("similarity")).filter(F.col("similarity") >= SIMILARITY)
-                 .select("a", "b"))
-        labels = components(found) if labels is None else _merge(labels, found)
-        rest = buckets.drop("root").join(least.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti").join(labels, "node", "left")
-        rest = rest.select("key", "node", F.coalesce("root", "node").alias("root"))
-        mixed = rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
-        buckets = written(rest.join(mixed, "key"), "buckets")
-        pivots *= 4
-    if labels is None:
-        return nodes.select("doc_id", F.col("node").alias("text_md5"), F.col("doc_id").alias(name), F.col("node").alias("root"))
+    pairs = (buckets.filter("node > a").select("a", F.col("node").alias("b")).distinct()
+             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a"))
+    first = written(pairs.select("a", "b", similar("left", "right").alias("similarity")).filter(F.col("similarity") >= SIMILARITY)
+                    .select("a", "b"), "links")
+    labels = components(first)
+
+    placed = buckets.select("key", "node").join(labels, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    size = texts.select("node", F.octet_length("text").alias("bytes"))
+    mixed = placed.join(size, "node").groupBy("key").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    # Two texts are settled by the first comparison.
+    mixed = mixed.filter("low <> high and n > 2").select("key", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    spread = (placed.join(mixed, "key").select("key", "node", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+              .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        found: list[tuple[str, str]] = []
+        for _, group in groupby(rows, key=lambda row: row[0]):
+            members = list(group)
+            joined = joined_texts([text for *_, text in members], weights.value).tolist()
+            found += [(members[j][1], members[i][1]) for i, j in enumerate(joined) if i != j]
+            if len(found) > 10_000:
+                yield links(found)
+                found = []
+        yield links(found)
+
+    def links(found: list[tuple[str, str]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.string()) for i in (0, 1)], ["a", "b"])
+
+    blocks = spread.join(texts, "node").select("group", "node", "text").repartition("group").sortWithinPartitions("group")
+    more = written(blocks.mapInArrow(compare, "a string, b string"), "links")
+    if not more.isEmpty():
+        labels = components(more.union(labels.select("root", "node")))
     placed = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = placed.groupBy("root").agg(F.min("doc_id").alias(name))
     return placed.join(names, "root").select("doc_id", F.col("node").alias("text_md5"), name, "root")
 
 
-def _merge(labels: DataFrame, found: DataFrame) -> DataFrame:
-    """``labels`` (node, root) with the classes joined that the new links (a, b) connect."""
-    found = written(found, "links")
-    ends = [found.join(labels.withColumnsRenamed({"node": end, "root": f"{end}_root"}), end, "left")
-            .select("a", "b", F.coalesce(f"{end}_root", end).alias(f"{end}_root")) for end in ("a", "b")]
-    moves = components(ends[0].join(ends[1], ["a", "b"]).select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
-    moves = moves.toDF("root", "new_root")
-    moved = labels.join(moves, "root", "left").select("node", F.coalesce("new_root", "root").alias("root"))
-    alone = moves.toDF("node", "root").join(labels, "node", "left_anti")
-    return written(moved.union(alone).distinct(), "labels")
-
-
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class, unchanged: the one with the least id (of equal rows, one).
 

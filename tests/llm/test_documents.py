@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from funnelkit.llm import near_duplicates
 from funnelkit.llm.boosting import fit_trees
 from funnelkit.llm.components import components
 from funnelkit.llm.decontamination import drop_contaminated, item_hits, item_windows
@@ -88,6 +89,36 @@ def test_quality_rules_on_held_out_documents(spark, odd, empty):
     assert sorted(str(r.doc_id) for r in quality_rules(odd, labels.limit(0)).collect()) == ["4", "4", "6", "None"]
 
 
+@pytest.mark.parametrize("block_texts", [4, 512])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    texts = []
+    for _ in range(6):
+        # Copies whose similarity to each other lies on both sides of the limit.
+        base = [word() for _ in range(120)]
+        for _ in range(25):
+            copy = list(base)
+            for at in draw.sample(range(120), draw.randrange(4)):
+                copy[at] = word()
+            texts.append(" ".join(copy + ["again and again"] * draw.randrange(3)))
+    texts += ["", " ! ", "one", "one two", "one, TWO"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    weights = near_duplicates.shingle_weights(docs)
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i)]
+    similar = near_duplicates.weighted_similarity(*(pa.array([texts[p[k]] for p in pairs]) for k in (0, 1)), weights)
+    least = list(range(len(texts)))
+    for _ in texts:
+        for (i, j), s in zip(pairs, similar):
+            if s >= near_duplicates.SIMILARITY or texts[i] == texts[j]:
+                least[i] = least[j] = min(least[i], least[j])
+    assert 12 < len(set(least)) < 140
+    classes = near_duplicate_classes(docs).collect()
+    assert len(classes) == len(set(texts))
+    assert [r.class_id for r in classes] == [least[r.doc_id] for r in classes]
+
+
 def test_near_copies_share_a_class(spark, odd, empty):
     texts = []
     for group in range(12):
