@@ -8,6 +8,7 @@ sequences without talking to each other; only what is left in unfinished ones mo
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -15,12 +16,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.frames import written
-from funnelkit.llm.words import byte_set, chunks, find_words
+from funnelkit.llm.words import LOWER, byte_set, chunks, find_words
 from funnelkit.tables import read_table
 
 CAPACITY = 4096
@@ -32,11 +34,13 @@ MOST_PIECES = 256
 WASTE = 1 / 32
 # Workers whose unfinished sequences one worker of the next round joins.
 FAN_IN = 16
-# Most words whose tokens a worker remembers.
-REMEMBERED_WORDS = 500_000
-# Punctuation that is cut off a word's end before it is looked up.
-ENDINGS = ".,;:!?#$%&*|"
+# Most parts of words whose tokens a task remembers.
+REMEMBERED_PARTS = 300_000
 _IN_WORD = ~byte_set((0x0A, 0x0A), (0x20, 0x20))
+# ASCII letters are 1, and ASCII characters that never share a token with them are 2.
+_KIND = np.zeros(256, np.uint8)
+_KIND[byte_set((0x21, 0x26), (0x28, 0x40), (0x5B, 0x60), (0x7B, 0x7E))] = 2
+_KIND[byte_set((0x41, 0x5A), (0x61, 0x7A))] = 1
 
 PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary"
 
@@ -61,51 +65,58 @@ def cut(tokens: int) -> list[int]:
 class TokenReader:
     """Turns texts into the ids that the tokenizer at ``path`` gives, special tokens included.
 
-    The tokenizer never joins characters over a space or a line break, nor a letter or digit with
-    punctuation behind it. So each distinct word without such an ending is tokenised once and
-    then looked up by its hash. Beyond Latin-1, a letter may be rewritten as several characters, so
-    such endings stay on. The table of words lives as long as the reader, and starts anew when full.
+    The tokenizer never joins characters over a space or a line break, nor an ASCII letter with ASCII
+    punctuation (but for apostrophes) or a digit, and ignores the case of letters. So each
+    distinct part between such places is tokenised once and then looked up by its hash. Texts that
+    hold a special token are tokenised whole. The table of parts lives as long as the reader, and
+    starts anew when full.
     """
 
     def __init__(self, path: str):
+        # A task has one core, so threads of the tokenizer's own only cost time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self._forget()
 
     def _forget(self) -> None:
         self.numbers: dict[int, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        stems = {word: stem for word in words if (stem := word.rstrip(ENDINGS)) and stem != word and stem[-1] < "\u0100" and stem[-1].isalnum()}
-        parts = list({part for word in words for part in ((stems[word], word[len(stems[word]):]) if word in stems else (word,))})
-        found = {part: e.ids for part, e in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True)}
-        lists = [found[stems[word]] + found[word[len(stems[word]):]] if word in stems else found[word] for word in words]
+    def _learn(self, hashes: list[int], parts: list[str]) -> None:
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         self.numbers.update(zip(hashes, range(len(self.numbers), len(self.numbers) + len(hashes)), strict=True))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(lists), np.uint32))
         self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, lists), np.int64)))
 
-    def read(self, texts: pa.Array) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit bytes; a null text has none."""
+    def _read_parts(self, texts: pa.Array) -> Iterator[bytes]:
         for chunk in chunks(texts):
-            if len(self.numbers) > REMEMBERED_WORDS:
+            if len(self.numbers) > REMEMBERED_PARTS:
                 self._forget()
-            words = find_words(chunk, _IN_WORD)
-            hashes, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+            kind = _KIND[chunk.data]
+            parts = find_words(chunk, _IN_WORD, LOWER, np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1)
+            hashes, first, place = np.unique(parts.hashes, return_index=True, return_inverse=True)
             hashes = hashes.tolist()
             new = [i for i, h in enumerate(hashes) if h not in self.numbers]
             if new:
-                spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
+                spans = zip(parts.starts[first[new]].tolist(), parts.ends[first[new]].tolist(), strict=True)
                 data = chunk.data.tobytes()
                 self._learn([hashes[i] for i in new], [data[a:b].decode() for a, b in spans])
             number = np.fromiter(map(self.numbers.__getitem__, hashes), np.int64, len(hashes))[place]
             begin, length = self.ends[number], self.ends[number + 1] - self.ends[number]
             after = np.append(0, np.cumsum(length))
             ids = self.ids[np.repeat(begin - after[:-1], length) + np.arange(after[-1])].astype("<u4").tobytes()
-            bounds = (4 * after[np.searchsorted(words.text, np.arange(len(chunk.offsets)))]).tolist()
+            bounds = (4 * after[np.searchsorted(parts.text, np.arange(len(chunk.offsets)))]).tolist()
             yield from (ids[a:b] for a, b in zip(bounds, bounds[1:]))
 
+    def read(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit bytes; a null text has none."""
+        whole = pc.fill_null(pc.match_substring_regex(texts, self.special), False) if self.special else pa.array([False] * len(texts))
+        for at, (ids, special) in enumerate(zip(self._read_parts(texts), whole.to_pylist(), strict=True)):
+            yield np.array(self.tokenizer.encode(texts[at].as_py(), add_special_tokens=False).ids, "<u4").tobytes() if special else ids
+
 
 class _Filler:
     """Fills sequences class by class and numbers them within this task and round."""

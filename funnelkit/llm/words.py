@@ -91,11 +91,14 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def find_words(chunk: Chunk, is_word: np.ndarray, fold: np.ndarray | None = None) -> Words:
-    """The maximal runs of ``is_word`` bytes in each text, hashed after ``fold`` maps each byte."""
+def find_words(chunk: Chunk, is_word: np.ndarray, fold: np.ndarray | None = None, cuts: np.ndarray | None = None) -> Words:
+    """The maximal runs of ``is_word`` bytes in each text, hashed after ``fold`` maps each byte.
+
+    A run is also cut before each byte that ``cuts`` names.
+    """
     data, offsets = chunk.data, chunk.offsets
     inside = is_word[data]
-    edge = offsets[1:-1]
+    edge = offsets[1:-1] if cuts is None else np.append(offsets[1:-1], cuts)
     edge = edge[(edge > 0) & (edge < len(data))]
     after = np.zeros(len(data) + 1, bool)
     after[1:] = inside

@@ -165,7 +165,7 @@ def test_cuts_cover_a_document_and_waste_little():
 def test_sequences_give_back_every_token(spark):
     from tokenizers import Tokenizer
 
-    texts = [None, "", "Hello, World!\n\nDon't  stop.", "É́. İ. x²! <|endoftext|>.", "<|endoftext|>", "a<|startoftext|>b, <|endoftext|", "word. " * 9000, *[f"text {i} " * (i * 7 % 300) for i in range(150)]]
+    texts = [None, "", "Hello, World!\n\nDon't  stop.", "É́. İ. x²! <|endoftext|>.", "It's 'tis DON'T l'été, dogs'. a1b2 x-y=\u0338z –!a\t(b)\r\n", "<|endoftext|>", "a<|startoftext|>b, <|endoftext|", "word. " * 9000, *[f"text {i} " * (i * 7 % 300) for i in range(150)]]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(5)
     pieces = pack(docs, TOKENS, with_ids=True)
     packed = {r.sequence_id: r.ids for r in sequences(pieces).collect()}
