@@ -16,7 +16,7 @@ _SQL_DIR = Path(__file__).with_name("sql")
 _NEEDS_BOOKINGS = {
     "daily_calls_booked_by_source", "bookings_trend_over_time", "cost_per_booking_true_spend", "channel_attribution_split_spend",
     "booking_volume_by_timeslot", "meeting_load_per_employee", "meeting_load_year_aware",
-    "channel_performance_summary", "bookings_transform", "attribute_channel", "utm_quality_profile",
+    "bookings_transform", "attribute_channel", "utm_quality_profile",
 }
 _NEEDS_SPEND = {
     "cost_per_booking_true_spend", "channel_attribution_split_spend", "flatten_spend", "spend_transform", "spend_dedup_keep_last",
