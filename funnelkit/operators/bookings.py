@@ -43,9 +43,9 @@ def claimed_channel(v: Column, channels: tuple[str, ...] = TRACKED_CHANNELS) ->
     )
 
 
-def parse_booking_documents(docs: DataFrame) -> DataFrame:
-    """Booking documents that are JSON objects, with their parsed Variant as ``v``."""
-    parsed = J.with_parsed(docs.select("source_file", "body"), "body")
+def parse_booking_documents(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Booking documents that are JSON objects, with their parsed Variant as ``v`` and the columns named in ``carry``."""
+    parsed = J.with_parsed(docs.select("source_file", "body", *carry), "body")
     return parsed.filter(J.is_object_text(F.col("body"), F.col("v"))).drop("body")
 
 
@@ -73,14 +73,15 @@ def attribute_channel(docs: DataFrame, channel_map: DataFrame,
     )
 
 
-def flatten_bookings(docs: DataFrame, channel_map: DataFrame,
-                     channels: tuple[str, ...] = TRACKED_CHANNELS) -> DataFrame:
+def flatten_bookings(docs: DataFrame, channel_map: DataFrame, channels: tuple[str, ...] = TRACKED_CHANNELS,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """The processed bookings table: one row per object document, never deduplicated.
 
     ``docs`` has ``source_file`` and ``body``. Ids are the last URL path segment, the host
-    is the first event membership, and times are strict ISO-8601 converted to UTC.
+    is the first event membership, and times are strict ISO-8601 converted to UTC. Columns of
+    ``docs`` named in ``carry`` come last.
     """
-    mapped = attach_mapped_channel(_event_type_ids(parse_booking_documents(docs)), channel_map)
+    mapped = attach_mapped_channel(_event_type_ids(parse_booking_documents(docs, carry)), channel_map)
     v = F.col("v")
     host = "$.payload.scheduled_event.event_memberships[0]"
     return mapped.select(
@@ -101,4 +102,18 @@ def flatten_bookings(docs: DataFrame, channel_map: DataFrame,
         J.text_of(v, "$.payload.status").alias("status"),
         F.try_variant_get(v, "$.payload.rescheduled", "boolean").alias("rescheduled"),
         F.col("source_file"),
+        *carry,
     )
+
+
+def latest_states(rows: DataFrame) -> DataFrame:
+    """Each booking's row from the file landed last, the greater ``source_file`` deciding ties.
+
+    ``rows`` has booking_id, landed_at and source_file among its columns. Rows without a booking id
+    are left out. The greatest row is a grouped maximum, so a booking that landed often is
+    reduced before the shuffle.
+    """
+    rest = [c for c in rows.columns if c not in ("booking_id", "landed_at", "source_file")]
+    latest = rows.filter("booking_id is not null").groupBy("booking_id").agg(
+        F.max(F.struct("landed_at", "source_file", *rest)).alias("latest"))
+    return latest.select("booking_id", "latest.*")

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators import bookings as B
 from funnelkit.operators import documents as D
+from funnelkit.operators import meetings as MT
 from funnelkit.operators import spend as S
 from funnelkit.plans import marts as M
 from funnelkit.session import new_work_dir
 from funnelkit.sources.files import write_files
 from funnelkit.sources.raw_files import scan_raw_json, snapshot_kind
 from funnelkit.sources.sinks import publish, replace_if_not_empty
-from funnelkit.tables import read_table
+from funnelkit.tables import read_table, written
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +39,6 @@ def _spend_rows(spark: SparkSession, tables: str) -> DataFrame:
     return S.flatten_spend(read_table(spark, tables, "spend_files"))
 
 
-def _written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written once under a fresh work folder and read back.
-
-    A mart that reads one input in two branches would otherwise parse its documents
-    in each branch, because the branches prune different columns and share no
-    exchange. The written copy is parsed once and starts a short lineage.
-    """
-    path = new_work_dir(spark, name)
-    frame.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 # Processed tables -----------------------------------------------------------------
 
 
@@ -169,13 +158,13 @@ def daily_calls_booked_by_source_job(spark: SparkSession, tables: str) -> DataFr
 
 def cost_per_booking_by_channel_job(spark: SparkSession, tables: str) -> DataFrame:
     """Spend, distinct bookings and cost per booking per spend channel."""
-    bookings = _written(spark, _bookings(spark, tables).select("channel", "booked_at", "booking_id"), "channel-cost")
-    return M.cost_per_booking_by_channel(_written(spark, _spend(spark, tables), "channel-cost-spend"), bookings)
+    bookings = written(_bookings(spark, tables).select("channel", "booked_at", "booking_id"), "channel-cost")
+    return M.cost_per_booking_by_channel(written(_spend(spark, tables), "channel-cost-spend"), bookings)
 
 
 def cost_per_booking_true_spend_job(spark: SparkSession, tables: str) -> DataFrame:
     """Channel cost with each day's spend counted once."""
-    return M.cost_per_booking_true_spend(_written(spark, _spend(spark, tables), "true-spend"), _bookings(spark, tables))
+    return M.cost_per_booking_true_spend(written(_spend(spark, tables), "true-spend"), _bookings(spark, tables))
 
 
 def bookings_trend_over_time_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -191,7 +180,7 @@ def channel_attribution_job(spark: SparkSession, tables: str) -> DataFrame:
 def channel_attribution_split_spend_job(spark: SparkSession, tables: str) -> DataFrame:
     """Campaign attribution with each day's spend split across its bookings."""
     bookings = _bookings(spark, tables).select("channel", "booked_at", "booking_id", "campaign_raw")
-    return M.channel_attribution_split_spend(_written(spark, bookings, "split-spend"), _spend(spark, tables))
+    return M.channel_attribution_split_spend(written(bookings, "split-spend"), _spend(spark, tables))
 
 
 def booking_volume_by_timeslot_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -215,6 +204,28 @@ def channel_performance_summary_job(spark: SparkSession, tables: str) -> DataFra
     return M.channel_performance_summary(daily, read_table(spark, tables, "stored_leads"))
 
 
+def booking_outcomes_by_source_job(spark: SparkSession, tables: str) -> DataFrame:
+    """How many booked calls of each source still stand, were canceled or rescheduled."""
+    rows = B.flatten_bookings(read_table(spark, tables, "booking_files"), read_table(spark, tables, "channel_map"), carry=("landed_at",))
+    return M.booking_outcomes_by_source(B.latest_states(rows.select("booking_id", "landed_at", "source_file", "channel", "status", "rescheduled")))
+
+
+def daily_funnel_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Spend, leads and bookings of each day, and what a lead and a booking cost."""
+    return M.daily_funnel_summary(_spend(spark, tables), read_table(spark, tables, "stored_leads"), _bookings(spark, tables))
+
+
+def spend_booking_lag_job(spark: SparkSession, tables: str, first_day: str = "2025-03-01", last_day: str = "2026-02-28") -> DataFrame:
+    """How each channel's daily spend goes along with its bookings 0 to 14 days later."""
+    daily = M.daily_calls_booked_by_source(_bookings(spark, tables))
+    return M.spend_booking_lag(_spend(spark, tables), daily, first_day, last_day)
+
+
+def host_double_bookings_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The times at which hosts have two meetings or more at once."""
+    return MT.double_bookings(written(MT.host_meetings(read_table(spark, tables, "booking_files")), "host-meetings"))
+
+
 def rebuild_marts(spark: SparkSession, bookings: DataFrame, spend: DataFrame, leads: DataFrame,
                   marts_root: str) -> DataFrame:
     """Publish the seven marts under ``marts_root``; report (mart, status, error) for each.

@@ -221,3 +221,54 @@ def channel_performance_summary(daily: DataFrame, leads: DataFrame) -> DataFrame
         F.col("source").alias("channel"), "booking_date", "bookings",
         F.coalesce(F.col("leads_created"), F.lit(0)).cast("bigint").alias("leads_created"),
     )
+
+
+def booking_outcomes_by_source(bookings: DataFrame) -> DataFrame:
+    """(source, bookings, canceled, rescheduled, standing, canceled_share), each booking given once in its latest state.
+
+    A rescheduled booking may be canceled too. A null status or flag counts as neither.
+    """
+    counts = bookings.groupBy(source_of(F.col("channel")).alias("source")).agg(
+        F.count("*").alias("bookings"), F.count_if(F.col("status") == "canceled").alias("canceled"),
+        F.count_if("rescheduled").alias("rescheduled"))
+    return counts.withColumn("standing", F.col("bookings") - F.col("canceled")) \
+        .withColumn("canceled_share", F.col("canceled") / F.col("bookings"))
+
+
+def daily_funnel_summary(spend: DataFrame, leads: DataFrame, bookings: DataFrame) -> DataFrame:
+    """(day, spend, leads, bookings, cost_per_lead, cost_per_booking) of each day on which anything happened.
+
+    Rows without a valid day share the row of day null, so the totals are those of the three
+    tables. Each table is reduced to a row a day before they meet.
+    """
+    lead_day = parse_day(F.substring("date_created", 1, 10))
+    parts = [
+        spend.groupBy(F.col("date").alias("day")).agg(money_sum(F.col("spend")).alias("spend")),
+        leads.groupBy(lead_day.alias("day")).agg(F.count("*").alias("leads")),
+        bookings.groupBy(utc_day(F.col("booked_at")).alias("day")).agg(F.count("booking_id").alias("bookings")),
+    ]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    days = rows.groupBy("day").agg(F.max("spend").alias("spend"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("leads", "bookings")])
+    return days.withColumn("cost_per_lead", F.try_divide("spend", "leads")).withColumn("cost_per_booking", F.try_divide("spend", "bookings"))
+
+
+def spend_booking_lag(spend: DataFrame, daily: DataFrame, first_day: str, last_day: str, max_lag: int = 14) -> DataFrame:
+    """(channel, lag_days, days, correlation) of a channel's daily spend with its bookings some days later.
+
+    ``daily`` holds bookings by booking_date and source. A day of spend is left out for a lag that leads beyond
+    ``last_day``; a day without bookings counts as 0. The correlation is Pearson's, null where either side never varies.
+    """
+    period = F.col("date").between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))
+    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag)))
+    amounts = spend.filter(period & F.col("channel").isNotNull() & F.col("spend").isNotNull()).select("channel", "date", "spend", lags.alias("lag_days"))
+    amounts = amounts.withColumn("booking_date", F.date_add("date", F.col("lag_days")))
+    booked = daily.select(F.col("source").alias("channel"), "booking_date", "bookings")
+    inside = F.col("booking_date") <= F.to_date(F.lit(last_day))
+    x, y = F.when(inside, F.col("spend").cast("double")), F.when(inside, F.coalesce("bookings", F.lit(0)).cast("double"))
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    # Spark's own corr stops with an error where a side never varies. Rows without x have no y either.
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    return amounts.join(booked, ["channel", "booking_date"], "left").select("channel", "lag_days", x.alias("x"), y.alias("y")) \
+        .groupBy("channel", "lag_days").agg(
+            F.count("x").alias("days"),
+            F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))).alias("correlation"))

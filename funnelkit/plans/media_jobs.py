@@ -13,6 +13,7 @@ from funnelkit.functions import json as J
 from funnelkit.functions.times import as_utc
 from funnelkit.operators import documents as D
 from funnelkit.operators import media as MD
+from funnelkit.operators.viewers import viewer_identities
 from funnelkit.operators.wide import column_fill
 from funnelkit.session import exact_names, new_work_dir
 from funnelkit.sources.files import path_exists, write_array_files
@@ -128,6 +129,11 @@ def media_performance_summary_job(spark: SparkSession, tables: str) -> DataFrame
     return MD.media_performance(_events(spark, tables), read_table(spark, tables, "video_snapshots"))
 
 
+def viewer_identities_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Which visitor keys of the video host belong to one person."""
+    return viewer_identities(_events(spark, tables))
+
+
 def stored_cursors(spark: SparkSession, cursor_table: str) -> DataFrame:
     """(media_id, cursor) after all pulls so far; none before the first."""
     schema = "media_id string, cursor timestamp"

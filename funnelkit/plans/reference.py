@@ -16,13 +16,15 @@ _SQL_DIR = Path(__file__).with_name("sql")
 _NEEDS_BOOKINGS = {
     "daily_calls_booked_by_source", "bookings_trend_over_time", "cost_per_booking_true_spend", "channel_attribution_split_spend",
     "booking_volume_by_timeslot", "meeting_load_per_employee", "meeting_load_year_aware",
-    "bookings_transform", "attribute_channel", "utm_quality_profile",
+    "bookings_transform", "attribute_channel", "utm_quality_profile", "booking_outcomes_by_source", "daily_funnel_summary",
+    "spend_booking_lag",
 }
 _NEEDS_SPEND = {
     "cost_per_booking_true_spend", "channel_attribution_split_spend", "flatten_spend", "spend_transform", "spend_dedup_keep_last",
     "spend_conflicts", "spend_dedup_stats", "spend_overlap_profile", "spend_conflict_sample",
+    "daily_funnel_summary", "spend_booking_lag",
 }
-_STANDALONE = {"lead_owner_missing_rate", "dead_letter_routing"}
+_STANDALONE = {"lead_owner_missing_rate", "dead_letter_routing", "host_double_bookings"}
 
 
 def _read(name: str) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from funnelkit.operators import bookings as B
 from funnelkit.operators import deliveries as DL
 from funnelkit.operators import leads as L
+from funnelkit.operators.lead_history import status_events, status_history
 from funnelkit.operators.bookings import claimed_channel
 from funnelkit.plans import marts as M
 from funnelkit.session import new_work_dir
@@ -251,6 +252,11 @@ def lead_alert_outbox_job(spark: SparkSession, tables: str, as_of: str = DEFAULT
     return _enrichment(spark, tables, as_of)[1]
 
 
+def lead_status_history_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every status that each lead went through, with the time it held."""
+    return status_history(status_events(triaged(_crm_only(_deliveries(spark, tables)))))
+
+
 def dead_letter_routing_job(spark: SparkSession, tables: str) -> DataFrame:
     """Done, retry or dead status of each delayed lead message."""
     return L.dead_letter_routing(read_table(spark, tables, "message_attempts"))

@@ -1,10 +1,10 @@
-"""Reading the landed input tables by name from a folder of Parquet tables."""
+"""Reading landed input tables by name, and tables written on the way through a job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.session import configure
+from funnelkit.session import configure, new_work_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +15,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     configure(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once under a fresh shared work folder and read back.
+
+    What reads it in several branches computes it once, and starts from a short lineage whose
+    files outlive a lost executor.
+    """
+    path = new_work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
