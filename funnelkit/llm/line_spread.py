@@ -75,7 +75,9 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, site: str
 
     place = F.struct(F.col("doc").isNull().alias("last"), "doc", "mark", "at")
     first = often.groupBy(*line_key).agg(F.min(place).alias("first"))
-    extra = often.join(wide.join(first, line_key), line_key).filter(~F.col("first").eqNullSafe(place))
+    # One row a line, whose size is known once written: a small table is broadcast, beside a large one a common line is split.
+    wide = written(wide.join(first, line_key), "wide_lines")
+    extra = often.join(wide, line_key).filter(~F.col("first").eqNullSafe(place))
     cuts = extra.groupBy("doc", "mark").agg(F.sort_array(F.collect_set("at")).alias(cut))
 
     cuts = cuts.select(F.col("doc").alias(f"{cut}_doc"), F.col("mark").alias(mark), cut)
