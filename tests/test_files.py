@@ -26,6 +26,16 @@ def test_files_hold_exactly_their_bodies(spark, scratch):
     assert {tuple(r) for r in scan_raw_json(spark, scratch).collect()} == {(n, b or "") for n, b in rows if n.endswith(".json")}
 
 
+def test_many_small_files_share_a_task(spark, scratch):
+    rows = [(f"dt={i % 3}/_part=1/file {i}.json", f'{{"n": {i}}}\n') for i in range(300)]
+    hidden = [("_temporary/x.json", "1"), (".x.json", "2")]
+    write_files(spark.createDataFrame(rows + hidden, FILES), scratch)
+    found = scan_raw_json(spark, scratch)
+    assert found.rdd.getNumPartitions() == 1
+    assert {tuple(r) for r in found.collect()} == set(rows)
+    assert scan_raw_json(spark, scratch, "file {1,2}.json").count() == 2
+
+
 def test_a_file_that_cannot_be_written_leaves_the_others(spark, scratch):
     write_files(spark.createDataFrame([("raw/a", "a file in the way")], FILES), scratch)
     report = write_files(spark.createDataFrame([("raw/a/x.json", "1"), ("raw/b/x.json", "2"), ("../x.json", "3")], FILES), scratch)
