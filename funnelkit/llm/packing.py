@@ -35,7 +35,9 @@ WASTE = 1 / 32
 # Workers whose unfinished sequences one worker of the next round joins.
 FAN_IN = 16
 # Most parts of words whose tokens a task remembers.
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 600_000
+# Latin, Greek and Cyrillic letters lie below this code point.
+LETTERS_END = 0x500
 _IN_WORD = ~byte_set((0x0A, 0x0A), (0x20, 0x20))
 # ASCII letters are 1, and ASCII characters that never share a token with them are 2.
 _KIND = np.zeros(256, np.uint8)
@@ -70,6 +72,9 @@ class TokenReader:
     distinct part between such places is tokenised once and then looked up by its hash. Texts that
     hold a special token are tokenised whole. The table of parts lives as long as the reader, and
     starts anew when full.
+
+    A part of letters alone is a single word to the tokenizer, which changes each letter on its own.
+    Such parts go straight to its model, without the patterns that look for words.
     """
 
     def __init__(self, path: str):
@@ -78,34 +83,50 @@ class TokenReader:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        plain = {c: self.tokenizer.normalizer.normalize_str(c) for c in map(chr, range(LETTERS_END)) if c.isalpha()}
+        plain = {c: n for c, n in plain.items() if len(n) == 1 and n.isalpha()}
+        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(n)[0][0] for c, n in plain.items()}
+        self.is_word = re.compile(f"[{''.join(plain)}]+").fullmatch
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[int, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, hashes: list[int], parts: list[str]) -> None:
-        lists = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        self.numbers.update(zip(hashes, range(len(self.numbers), len(self.numbers) + len(hashes)), strict=True))
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(lists), np.uint32))
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, lists), np.int64)))
+        # Sorted hashes of the known parts, and where the ids of each begin and how many they are.
+        self.known, self.begin, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _tokenise(self, parts: list[str]) -> list[list[int]]:
+        lists = [[t.id for t in self.model.tokenize(p.translate(self.spelling))] if self.is_word(p) else None for p in parts]
+        others = [i for i, ids in enumerate(lists) if ids is None]
+        if others:
+            for i, found in zip(others, self.tokenizer.encode_batch_fast([parts[i] for i in others], add_special_tokens=False), strict=True):
+                lists[i] = found.ids
+        return lists
+
+    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+        lists = self._tokenise(parts)
+        length = np.fromiter(map(len, lists), np.int64, len(lists))
+        at = np.searchsorted(self.known, hashes)
+        self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(length) - length)
+        self.length = np.insert(self.length, at, length)
+        self.known = np.insert(self.known, at, hashes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, length.sum()))
 
     def _read_parts(self, texts: pa.Array) -> Iterator[bytes]:
         for chunk in chunks(texts):
-            if len(self.numbers) > REMEMBERED_PARTS:
+            if len(self.known) > REMEMBERED_PARTS:
                 self._forget()
             kind = _KIND[chunk.data]
             parts = find_words(chunk, _IN_WORD, LOWER, np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1)
             hashes, first, place = np.unique(parts.hashes, return_index=True, return_inverse=True)
-            hashes = hashes.tolist()
-            new = [i for i, h in enumerate(hashes) if h not in self.numbers]
-            if new:
+            new = np.searchsorted(self.known, hashes, "right") == np.searchsorted(self.known, hashes)
+            if new.any():
                 spans = zip(parts.starts[first[new]].tolist(), parts.ends[first[new]].tolist(), strict=True)
                 data = chunk.data.tobytes()
-                self._learn([hashes[i] for i in new], [data[a:b].decode() for a, b in spans])
-            number = np.fromiter(map(self.numbers.__getitem__, hashes), np.int64, len(hashes))[place]
-            begin, length = self.ends[number], self.ends[number + 1] - self.ends[number]
+                self._learn(hashes[new], [data[a:b].decode() for a, b in spans])
+            number = np.searchsorted(self.known, hashes)[place]
+            begin, length = self.begin[number], self.length[number]
             after = np.append(0, np.cumsum(length))
             ids = self.ids[np.repeat(begin - after[:-1], length) + np.arange(after[-1])].astype("<u4").tobytes()
             bounds = (4 * after[np.searchsorted(parts.text, np.arange(len(chunk.offsets)))]).tolist()

@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 from urllib.parse import unquote
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from funnelkit.llm.main_text import main_text, with_main_text
-from funnelkit.llm.packing import CAPACITY, TOKENIZER, cut, pack, sequences
+from funnelkit.llm.packing import CAPACITY, TOKENIZER, TokenReader, cut, pack, sequences
 from funnelkit.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
 from funnelkit.llm.url_trust import host_scores, judge_urls
 from funnelkit.llm.warc import MAGIC, read_archives, write_archives
@@ -162,6 +163,17 @@ def test_cuts_cover_a_document_and_waste_little():
         assert sum(pieces) == n and max(pieces) <= CAPACITY and min(pieces) > 0
 
 
+def test_words_of_letters_need_only_the_model():
+    reader = TokenReader(TOKENS)
+    odd = ["\u0130stanbul ΣΑΣ ſtraße", "e\u0301te\u0301 ŉ ǅ", "it's 12th don'T", "한국어 \u1112\u1161\u11ab 日本語", "ªº µ ΐ ϴ a\u00a0b", None]
+    plain = ["Häuser UND Straßen", "Привет ΚΟΣΜΕ", "the The THE"]
+    wanted = [reader.tokenizer.encode(t or "", add_special_tokens=False).ids for t in odd + plain]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in reader.read(pa.array(odd + plain))] == wanted
+    reader = TokenReader(TOKENS)
+    reader.tokenizer = None
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in reader.read(pa.array(plain))] == wanted[len(odd):]
+
+
 def test_sequences_give_back_every_token(spark):
     from tokenizers import Tokenizer
 
