@@ -29,8 +29,10 @@ def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write each of ``pages`` (page_id, url, html) as a record to uncompressed archives in ``folder``.
+def write_archives(pages: DataFrame, folder: str, compression: str = "none") -> None:
+    """Write each of ``pages`` (page_id, url, html) as a record to archives in ``folder``.
+
+    ``compression`` is ``none``, or ``gzip`` for files that take less room but that a single task each reads.
 
     Of pages with equal payloads, the one with the largest page_id becomes the response, and the
     others become revisits that refer to it and leave the payload out. Pages that share this
@@ -58,7 +60,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     # concat_ws leaves out the fields that are null.
     header = F.concat_ws(BREAK, *[F.concat(F.lit(f"{k}: "), v) for k, v in fields.items()])
     record = F.concat(F.lit(MAGIC), header, F.lit(2 * BREAK), F.when(again, "").otherwise(F.col("html")), F.lit(BREAK))
-    pages.select(record.alias("value")).write.option("lineSep", BREAK).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    pages.select(record.alias("value")).write.option("lineSep", BREAK).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression=compression)
 
 
 def _field(name: str) -> Column:
@@ -109,7 +111,7 @@ def _reachable(breaks: DataFrame) -> DataFrame:
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """The records of the archives in ``folder``.
 
-    Tasks split the files wherever a record could begin, also inside payloads. A record is real if
+    Tasks split uncompressed files wherever a record could begin, also inside payloads. A record is real if
     the chain of lengths from the start of its file leads to it; anything else belongs to the
     payload around it. What follows a damaged length is not reachable and left out.
 
@@ -158,5 +160,5 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
 def archive_report(spark: SparkSession, tables: str) -> DataFrame:
     """Every page as its record in freshly written archives tells it."""
     folder = new_work_dir(spark, "archives")
-    write_archives(read_table(spark, tables, "pages"), folder)
+    write_archives(read_table(spark, tables, "pages"), folder, compression="gzip")
     return read_archives(spark, folder, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

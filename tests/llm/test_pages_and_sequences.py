@@ -16,6 +16,7 @@ from funnelkit.llm.packing import CAPACITY, TOKENIZER, TokenReader, cut, pack, s
 from funnelkit.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
 from funnelkit.llm.url_trust import host_scores, judge_urls
 from funnelkit.llm.warc import MAGIC, read_archives, write_archives
+from funnelkit.sources.files import list_files
 
 PAGES = "page_id long, url string, html string, host string, found_rule string"
 TOKENS = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -39,6 +40,13 @@ def test_archives_give_back_every_payload(spark, scratch, split):
     assert rows[3].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_compressed_archives_take_less_room(spark, scratch):
+    html = "<p>the same words again</p>\r\n" * 2000
+    write_archives(spark.createDataFrame([(i, "http://a.example/", f"{i} {html}", "", "") for i in (1, 2)], PAGES), scratch, compression="gzip")
+    assert sum(r.length for r in list_files(spark, scratch).collect()) < len(html) / 10
+    assert {r.page_id: r.payload for r in read_archives(spark, scratch).collect()} == {i: f"{i} {html}" for i in (1, 2)}
+
+
 def test_no_address_hides_a_page(spark, scratch):
     odd = [chr(c) for c in [*range(0x21), *range(0x7F, 0xA1), 0x1680, *range(0x2000, 0x2010), *range(0x2028, 0x2030), 0x205F, 0x3000, 0xFEFF]]
     urls = [f"http://x/{c}{end}Content-Length:5{c}{end}WARC-Type: revisit" for c in odd for end in ("", "\r\n")]
